@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas as S
 from cinelake.functions import clean, clean_columns, year_key
-from cinelake.operators import metrics, quality
+from cinelake.operators import episodes, metrics, quality
 from cinelake.plans import pipeline, serving, tables
 from cinelake.sources.feeds import load_feed_tables
 
@@ -90,3 +90,81 @@ def gold_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def year_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles, rated titles, mean rating, total votes and mean runtime per year and type."""
     return metrics.year_type_metrics(_gold(spark, tables_dir))
+
+
+def release_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per release year with the change against the year before."""
+    return metrics.release_trend(_gold(spark, tables_dir))
+
+
+def genre_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles, rated titles, mean rating and total votes per genre."""
+    return metrics.genre_metrics(_gold(spark, tables_dir))
+
+
+def decade_genre_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles and mean rating per decade and genre, with decade subtotals and a grand total."""
+    return metrics.decade_genre_rollup(_gold(spark, tables_dir))
+
+
+def genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles and mean rating for each pair of genres appearing together."""
+    return metrics.genre_pair_counts(_gold(spark, tables_dir))
+
+
+def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles and votes per whole-point rating band and title type."""
+    return metrics.rating_distribution(_gold(spark, tables_dir))
+
+
+def unrated_titles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of titles without a rating per release year."""
+    return metrics.unrated_titles_by_year(_gold(spark, tables_dir))
+
+
+def runtime_percentiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact runtime median, 90th percentile and maximum per title type."""
+    return metrics.runtime_percentiles_by_type(_gold(spark, tables_dir))
+
+
+def approx_vote_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate vote-count percentiles per title type."""
+    return metrics.approx_vote_quantiles(_gold(spark, tables_dir))
+
+
+def top_rated_by_type(spark: SparkSession, tables_dir: str, k: int = 10,
+                      min_votes: int = 1000) -> DataFrame:
+    """Top k best-rated titles per title type among those with enough votes."""
+    return metrics.top_rated_by_type(_gold(spark, tables_dir), k, min_votes)
+
+
+# --- series and episodes --------------------------------------------------------
+
+def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: title, episodes, seasons, episode ratings and year span."""
+    return episodes.series_summary(_gold(spark, tables_dir))
+
+
+def season_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean episode rating and votes per series season."""
+    return episodes.season_ratings(_gold(spark, tables_dir))
+
+
+def season_episode_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasons whose episode numbering has gaps."""
+    return episodes.season_episode_gaps(_gold(spark, tables_dir))
+
+
+def episode_numbering_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episode numbers used by more than one episode in a series season."""
+    return episodes.episode_numbering_conflicts(_gold(spark, tables_dir))
+
+
+def orphan_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes whose series key matches no title."""
+    return episodes.orphan_episodes(_gold(spark, tables_dir))
+
+
+def invalid_year_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles whose end year lies before their start year."""
+    return episodes.invalid_year_ranges(_gold(spark, tables_dir))
