@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas as S
 from cinelake.functions import clean, clean_columns, year_key
-from cinelake.operators import episodes, metrics, quality
+import datetime as _dt
+
+from cinelake.operators import changefeed, episodes, lineage, metrics, profiling, quality, sketches
 from cinelake.plans import pipeline, serving, tables
-from cinelake.sources.feeds import load_feed_tables
+from cinelake.sources.feeds import load_feed_tables, read_table
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.gold_candidates(load_feed_tables(spark, tables_dir))
 
 
+def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, f"{tables_dir.rstrip('/')}/{S.RATING_UPDATES_TABLE}.parquet",
+                      S.RATING_UPDATES_SCHEMA)
+
+
 def _silver_written(spark: SparkSession, tables_dir: str) -> str:
     """Run bronze to silver into a fresh silver location; returns the location."""
     silver_root = tables.fresh_dir(spark, "silver")
@@ -168,3 +175,94 @@ def orphan_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_year_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles whose end year lies before their start year."""
     return episodes.invalid_year_ranges(_gold(spark, tables_dir))
+
+
+# --- feed quality ------------------------------------------------------------------
+
+def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs, null markers, blanks, padded values and distinct values per feed column."""
+    return profiling.feed_profile(load_feed_tables(spark, tables_dir))
+
+
+def cast_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed values present but not convertible to their gold type."""
+    return profiling.cast_rejects(load_feed_tables(spark, tables_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows that occur more than once with every raw value equal."""
+    return profiling.exact_duplicate_rows(load_feed_tables(spark, tables_dir))
+
+
+def conflicting_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title keys that come with different values in the same feed."""
+    return profiling.conflicting_key_rows(load_feed_tables(spark, tables_dir))
+
+
+def unmatched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings keys matching no title: the rows the enrichment join drops."""
+    return profiling.unmatched_ratings(load_feed_tables(spark, tables_dir))
+
+
+def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of broken references between the three feeds."""
+    return profiling.referential_integrity_report(load_feed_tables(spark, tables_dir))
+
+
+def episode_root_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each episode's top-level series by following parent links, loops flagged."""
+    return lineage.episode_root_series(load_feed_tables(spark, tables_dir).episodes)
+
+
+def duplicate_title_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of different keys sharing a normalized title, release year and type."""
+    return quality.duplicate_title_candidates(_gold(spark, tables_dir))
+
+
+def stratified_title_sample(spark: SparkSession, tables_dir: str, m: int = 100,
+                            seed: int = 0) -> DataFrame:
+    """Uniform random sample of up to m title keys per title type."""
+    return sketches.stratified_sample(_gold(spark, tables_dir), "titleType", "tconst", m, seed)
+
+
+# --- change feed -------------------------------------------------------------------
+
+def latest_rating_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rating and votes of every title in the change feed."""
+    return changefeed.latest_per_title(_updates(spark, tables_dir))
+
+
+def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates that first landed more than an hour after their event time."""
+    return changefeed.late_updates(_updates(spark, tables_dir))
+
+
+def daily_vote_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes at day end and growth since the previous day with data, per title."""
+    return changefeed.daily_vote_growth(_updates(spark, tables_dir))
+
+
+def trending_titles(spark: SparkSession, tables_dir: str,
+                    as_of: _dt.datetime = _dt.datetime(2024, 12, 31), k: int = 20) -> DataFrame:
+    """Top titles by vote growth over the seven days before ``as_of`` (UTC)."""
+    return changefeed.trending_titles(_updates(spark, tables_dir), as_of, k)
+
+
+def rating_as_of(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    """Each title's rating at the start of every month of ``year`` (UTC)."""
+    return changefeed.rating_as_of(_updates(spark, tables_dir), changefeed.month_starts(year))
+
+
+def rating_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title's rating history with validity intervals."""
+    return changefeed.rating_history(_updates(spark, tables_dir))
+
+
+def approx_distinct_titles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct titles updated per UTC day."""
+    return sketches.approx_distinct_per_day(_updates(spark, tables_dir))
+
+
+def heavy_hitter_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles receiving at least one percent of all rating updates."""
+    return sketches.heavy_hitters(_updates(spark, tables_dir))
