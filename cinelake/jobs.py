@@ -16,8 +16,9 @@ from cinelake.functions import clean, clean_columns, year_key
 import datetime as _dt
 
 from cinelake.operators import changefeed, episodes, lineage, metrics, profiling, quality, sketches
-from cinelake.plans import pipeline, serving, tables
-from cinelake.sources.feeds import load_feed_tables, read_table
+from cinelake.plans import elt, landings, pipeline, serving, tables
+from cinelake.sources import landed
+from cinelake.sources.feeds import infer_types, load_feed_tables, read_table
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                       S.RATING_UPDATES_SCHEMA)
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, f"{tables_dir.rstrip('/')}/{S.FEED_LINES_TABLE}.parquet",
+                      S.FEED_LINES_SCHEMA)
+
+
 def _silver_written(spark: SparkSession, tables_dir: str) -> str:
     """Run bronze to silver into a fresh silver location; returns the location."""
     silver_root = tables.fresh_dir(spark, "silver")
@@ -266,3 +272,56 @@ def approx_distinct_titles_per_day(spark: SparkSession, tables_dir: str) -> Data
 def heavy_hitter_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles receiving at least one percent of all rating updates."""
     return sketches.heavy_hitters(_updates(spark, tables_dir))
+
+
+# --- landings ----------------------------------------------------------------------
+
+def feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence, data rows and go/no-go of every expected feed in every landing."""
+    return landings.feed_audit(_lines(spark, tables_dir))
+
+
+def parse_landed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines of files with a correct header, split into fields."""
+    return landed.parse_lines(_lines(spark, tables_dir))
+
+
+def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Found and expected header and line endings of every landed file."""
+    return landed.file_headers(_lines(spark, tables_dir))
+
+
+def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank, short, long or quote-opened data lines of accepted files."""
+    return landed.malformed_lines(_lines(spark, tables_dir))
+
+
+def scan_optional_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episode lines of every landing as raw columns; landings without the file add nothing."""
+    parsed = landed.parse_lines(_lines(spark, tables_dir))
+    return landed.feed_columns(parsed, S.EPISODE_FILE)
+
+
+def scan_tsv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed ratings lines with each column's type inferred from its text."""
+    parsed = landed.parse_lines(_lines(spark, tables_dir))
+    return infer_types(landed.feed_columns(parsed, S.RATINGS_FILE), S.RATINGS_COLUMNS)
+
+
+def landing_upsert_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed title table after applying every applicable landing in name order."""
+    root = tables.fresh_dir(spark, "landed-titles")
+    landings.apply_landings(spark, _lines(spark, tables_dir), root)
+    return landings.read_keyed_table(spark, root)
+
+
+def landing_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys each applied landing inserts or changes, with the changed columns."""
+    return landings.snapshot_diff(_lines(spark, tables_dir))
+
+
+def run_elt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit, bronze to silver and silver to gold in one job; rows and status per layer."""
+    silver_root = tables.fresh_dir(spark, "silver")
+    gold_root = tables.fresh_dir(spark, "gold")
+    return elt.run_elt(spark, elt.table_feeds(tables_dir), silver_root, gold_root).report

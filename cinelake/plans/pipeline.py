@@ -45,12 +45,13 @@ def silver_rows(feeds: Feeds) -> DataFrame:
     return joined.select(*S.SILVER_STRING_COLUMNS, S.PARTITION_COLUMN)
 
 
-def conform_gold(silver: DataFrame) -> DataFrame:
+def conform_gold(silver: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Project silver onto the gold schema, in gold column order.
 
     Six columns pass unchanged; the others are converted without failing:
     integers round half away from zero, the rating becomes DOUBLE and the adult
-    flag BOOLEAN. Extra columns are dropped; a missing one is an error.
+    flag BOOLEAN. Extra columns are dropped unless named in ``keep``, which
+    are appended; a missing gold column is an error.
     """
     typed = {
         "isAdult": to_boolean("isAdult"),
@@ -65,7 +66,7 @@ def conform_gold(silver: DataFrame) -> DataFrame:
     for field in S.GOLD_SCHEMA.fields:
         expr = typed.get(field.name, F.col(field.name))
         cols.append(expr.cast(field.dataType).alias(field.name))
-    return silver.select(*cols)
+    return silver.select(*cols, *(keep or []))
 
 
 def gold_candidates(feeds: Feeds) -> DataFrame:

@@ -38,7 +38,7 @@ def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in (err.getErrorClass() or "") or "Path does not exist" in str(err)
 
 
@@ -56,7 +56,7 @@ def scan_optional(spark: SparkSession, path: str, schema: T.StructType,
         df.schema  # resolve now so that a missing path surfaces here
         return df
     except AnalysisException as err:
-        if not _is_missing_path(err):
+        if not is_missing_path(err):
             raise
         return spark.createDataFrame([], schema)
 
@@ -97,3 +97,24 @@ def load_feed_files(spark: SparkSession, bronze_dir: str) -> Feeds:
         ratings=scan_tsv(spark, f"{root}/{S.RATINGS_FILE}", S.RATINGS_SCHEMA),
         episodes=scan_optional(spark, f"{root}/{S.EPISODE_FILE}", S.EPISODE_SCHEMA),
     )
+
+
+def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Type string columns from their text, as a header-and-inference TSV read would.
+
+    One distributed aggregation checks, per column, whether every non-NULL
+    value converts to INT, then BIGINT, then DOUBLE, then BOOLEAN; each column
+    takes the first type all its values fit and stays STRING otherwise.
+    """
+    from pyspark.sql import functions as F
+
+    columns = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    candidates = ["int", "bigint", "double", "boolean"]
+    checks = [F.bool_and(F.col(c).isNull() | F.col(c).try_cast(t).isNotNull()).alias(f"{c}\u0001{t}")
+              for c in columns for t in candidates]
+    fits = df.agg(*checks).first().asDict()
+    chosen = {}
+    for c in columns:
+        chosen[c] = next((t for t in candidates if fits[f"{c}\u0001{t}"] is not False), "string")
+    return df.select(*[F.col(f.name).try_cast(chosen[f.name]).alias(f.name) if f.name in chosen
+                       else F.col(f.name) for f in df.schema.fields])
