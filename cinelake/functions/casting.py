@@ -55,3 +55,24 @@ def to_boolean(column: Column | str) -> Column:
     low = F.lower(_col(column))
     return (F.when(low.isin(TRUE_WORDS), F.lit(True))
             .when(low.isin(FALSE_WORDS), F.lit(False)))
+
+
+# DuckDB forms of the conversions above for reference SQL; ``{x}`` is a cleaned value.
+YEAR_KEY_SQL = ("(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+([.][0-9]*)?') "
+                "THEN TRY_CAST(regexp_extract({x}, '^([+-]?[0-9]+)', 1) AS INTEGER) END)")
+INT_SQL = ("(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?') "
+           "THEN TRY_CAST(TRY_CAST({x} AS DECIMAL(38,0)) AS INTEGER) END)")
+DOUBLE_SQL = ("(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?') "
+              "THEN TRY_CAST({x} AS DOUBLE) END)")
+BOOL_SQL = ("(CASE WHEN lower({x}) IN ('1', 'true', 't', 'yes', 'y') THEN true "
+            "WHEN lower({x}) IN ('0', 'false', 'f', 'no', 'n') THEN false END)")
+
+
+def _start_year_cast_sql() -> str:
+    from cinelake.functions.cleaning import clean_sql
+    return (f"SELECT {clean_sql('tconst')} AS tconst, "
+            f"{YEAR_KEY_SQL.format(x=clean_sql('startYear'))} AS startYear FROM title_basics")
+
+
+# Reference SQL (DuckDB): cleaned key and typed partition year per basics row.
+START_YEAR_CAST_SQL = _start_year_cast_sql()

@@ -27,3 +27,19 @@ def clean_columns(df: DataFrame, marker: str = NULL_MARKER) -> DataFrame:
         if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
+
+
+# DuckDB form of ``clean`` for reference SQL; ``{x}`` is the value expression.
+CLEAN_SQL = "(CASE WHEN trim({x}, ' ') = '\\N' THEN NULL ELSE trim({x}, ' ') END)"
+
+
+def clean_sql(x: str) -> str:
+    """Reference-SQL text of ``clean`` applied to expression ``x``."""
+    return CLEAN_SQL.format(x=x)
+
+
+# Reference SQL (DuckDB): the basics feed with every value cleaned.
+CLEAN_FEED_STRINGS_SQL = "SELECT " + ", ".join(
+    f'{clean_sql(chr(34) + c + chr(34))} AS "{c}"'
+    for c in ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult",
+              "startYear", "endYear", "runtimeMinutes", "genres"]) + " FROM title_basics"

@@ -1,8 +1,10 @@
 """History of the rating change feed: dedup, latest values, as-of lookups, growth, SCD2.
 
-Rows sharing an ``update_id`` are redeliveries of one update; they differ
-only in ``landed_at``. "Latest" always means greatest ``event_time``, then
-greatest ``update_id``. Per-title questions are answered with partial
+Rows that share an ``update_id`` and differ only in ``landed_at`` are
+redeliveries of one update; an update is identified by its id together with
+its values, so a reused id with different values stays a separate update.
+"Latest" means greatest ``event_time``, then greatest ``update_id``, then
+the values themselves as a deterministic last resort. Per-title questions are answered with partial
 aggregates (a max over a struct ordered by event time and id), so one
 blockbuster title with a large share of all updates never lands in one task.
 Days and hours are taken in UTC from epoch seconds, independent of the
@@ -33,19 +35,22 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(c) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+ORDER = ["event_time", "update_id", "averageRating", "numVotes"]
+
+
 def _latest(*values: str) -> Column:
     """Struct ordered by (event_time, update_id) carrying ``values``; max() picks the latest."""
     return F.struct(F.col("event_time"), F.col("update_id"), *[F.col(v) for v in values])
 
 
+UPDATE_IDENTITY = ["update_id", "tconst", "averageRating", "numVotes", "event_time"]
+
+
 def dedupe_updates(updates: DataFrame) -> DataFrame:
-    """One row per update_id: its values, first_landed_at and deliveries (row count)."""
-    first = F.min_by(F.struct("tconst", "averageRating", "numVotes", "event_time"), "landed_at")
-    return (updates.groupBy("update_id")
-            .agg(first.alias("u"), F.min("landed_at").alias("first_landed_at"),
-                 F.count(F.lit(1)).cast("int").alias("deliveries"))
-            .select("update_id", "u.tconst", "u.averageRating", "u.numVotes", "u.event_time",
-                    "first_landed_at", "deliveries"))
+    """One row per update: its values, first_landed_at and deliveries (row count)."""
+    return (updates.groupBy(*UPDATE_IDENTITY)
+            .agg(F.min("landed_at").alias("first_landed_at"),
+                 F.count(F.lit(1)).cast("int").alias("deliveries")))
 
 
 def latest_per_title(updates: DataFrame) -> DataFrame:
@@ -60,9 +65,7 @@ def latest_per_title(updates: DataFrame) -> DataFrame:
 
 def late_updates(updates: DataFrame, threshold_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Updates whose first landing came more than ``threshold_seconds`` after their event time."""
-    firsts = (updates.groupBy("update_id")
-              .agg(F.first("tconst").alias("tconst"), F.first("event_time").alias("event_time"),
-                   F.min("landed_at").alias("first_landed_at")))
+    firsts = dedupe_updates(updates)
     delay = (F.unix_micros("first_landed_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (firsts.withColumn("delay_seconds", delay)
             .where(F.col("delay_seconds") > threshold_seconds)
@@ -150,11 +153,9 @@ def rating_history(updates: DataFrame) -> DataFrame:
     buckets; the last update of a bucket takes the first update of the title's
     next non-empty bucket, found on a table of one row per bucket.
     """
-    distinct = (updates.groupBy("update_id")
-                .agg(F.first("tconst").alias("tconst"), F.first("averageRating").alias("averageRating"),
-                     F.first("numVotes").alias("numVotes"), F.first("event_time").alias("event_time")))
+    distinct = updates.select(*UPDATE_IDENTITY).distinct()
     bucketed = distinct.withColumn("bucket", F.floor(F.unix_seconds("event_time") / SECONDS_PER_HOUR))
-    in_bucket = Window.partitionBy("tconst", "bucket").orderBy("event_time", "update_id")
+    in_bucket = Window.partitionBy("tconst", "bucket").orderBy(*ORDER)
     local = bucketed.withColumn("next_time", F.lead("event_time").over(in_bucket))
     firsts = (bucketed.groupBy("tconst", "bucket")
               .agg(F.min(F.struct("event_time", "update_id")).alias("first")))
@@ -167,3 +168,57 @@ def rating_history(updates: DataFrame) -> DataFrame:
         "tconst", "update_id", "averageRating", "numVotes",
         F.col("event_time").alias("valid_from"), valid_to.alias("valid_to"),
         (F.col("next_time").isNull() & F.col("bucket_next_time").isNull()).alias("is_current"))
+
+
+# Reference SQL (DuckDB, session time zone UTC) for the history queries above.
+_UPDATES = """WITH u AS (SELECT update_id, tconst, averageRating, numVotes, event_time,
+  min(landed_at) AS first_landed_at, count(*) AS deliveries FROM rating_updates GROUP BY ALL) """
+_DESC = "event_time DESC, update_id DESC, averageRating DESC NULLS LAST, numVotes DESC NULLS LAST"
+_ASC = "event_time, update_id, averageRating NULLS FIRST, numVotes NULLS FIRST"
+
+LATEST_RATING_PER_TITLE_SQL = _UPDATES + """
+SELECT tconst, averageRating, numVotes, event_time, update_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY """ + _DESC + """) AS rn FROM u)
+WHERE rn = 1"""
+
+LATE_UPDATE_REPORT_SQL = _UPDATES + """
+SELECT update_id, tconst, event_time, first_landed_at,
+       (epoch_us(first_landed_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM u WHERE epoch_us(first_landed_at) - epoch_us(event_time) > 3600 * 1e6"""
+
+DAILY_VOTE_GROWTH_SQL = _UPDATES + """
+, d AS (SELECT tconst, (event_time AT TIME ZONE 'UTC')::DATE AS day, numVotes,
+               row_number() OVER (PARTITION BY tconst, (event_time AT TIME ZONE 'UTC')::DATE
+                                  ORDER BY event_time DESC, update_id DESC, numVotes DESC) AS rn
+        FROM u WHERE numVotes IS NOT NULL)
+SELECT tconst, day, numVotes AS votes_end,
+       numVotes - lag(numVotes) OVER (PARTITION BY tconst ORDER BY day) AS growth
+FROM d WHERE rn = 1"""
+
+TRENDING_TITLES_SQL = _UPDATES + """
+, v AS (SELECT tconst,
+          arg_max(numVotes, (event_time, update_id, numVotes)) FILTER (WHERE event_time <= TIMESTAMPTZ '2024-12-24 00:00:00+00') AS votes_then,
+          arg_max(numVotes, (event_time, update_id, numVotes)) FILTER (WHERE event_time <= TIMESTAMPTZ '2024-12-31 00:00:00+00') AS votes_now
+        FROM u WHERE numVotes IS NOT NULL GROUP BY tconst)
+SELECT row_number() OVER (ORDER BY votes_now - votes_then DESC, tconst)::INTEGER AS rank, tconst,
+       votes_then, votes_now, votes_now - votes_then AS growth
+FROM v WHERE votes_then IS NOT NULL AND votes_now IS NOT NULL
+ORDER BY rank LIMIT 20"""
+
+RATING_AS_OF_SQL = _UPDATES + """
+, m AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-12-01 00:00:00+00',
+                                      INTERVAL 1 MONTH)) AS as_of),
+  j AS (SELECT u.tconst, m.as_of, u.update_id, u.averageRating, u.numVotes,
+               row_number() OVER (PARTITION BY u.tconst, m.as_of ORDER BY """ + _DESC + """) AS rn
+        FROM u JOIN m ON u.event_time <= m.as_of)
+SELECT tconst, as_of, update_id, averageRating, numVotes FROM j WHERE rn = 1"""
+
+RATING_HISTORY_SCD2_SQL = _UPDATES + """
+SELECT tconst, update_id, averageRating, numVotes, event_time AS valid_from,
+       lead(event_time) OVER w AS valid_to, lead(event_time) OVER w IS NULL AS is_current
+FROM u WINDOW w AS (PARTITION BY tconst ORDER BY """ + _ASC + """)"""
+
+HEAVY_HITTER_TITLES_SQL = """
+WITH d AS (SELECT DISTINCT update_id, tconst, averageRating, numVotes, event_time FROM rating_updates),
+     c AS (SELECT tconst, count(*) AS n FROM d GROUP BY tconst)
+SELECT tconst, n::BIGINT AS est_updates FROM c WHERE n >= 0.01 * (SELECT count(*) FROM d)"""

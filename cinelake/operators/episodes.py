@@ -5,6 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.plans.pipeline import GOLD_CANDIDATES_SQL
+
+# Reference SQL (DuckDB) for the reports below, over the candidate gold rows.
+_GOLD = f"WITH gold AS ({GOLD_CANDIDATES_SQL}) "
+
+SERIES_SUMMARY_SQL = _GOLD + """
+, p AS (SELECT parentTconst, count(*)::BIGINT AS episodes, count(DISTINCT seasonNumber)::BIGINT AS seasons,
+               count(averageRating)::BIGINT AS rated_episodes, avg(averageRating) AS mean_episode_rating,
+               min(startYear) AS first_year, max(startYear) AS last_year
+        FROM gold WHERE parentTconst IS NOT NULL GROUP BY 1),
+  t AS (SELECT tconst, min(primaryTitle) AS series_title FROM gold GROUP BY 1)
+SELECT p.parentTconst, t.series_title, episodes, seasons, rated_episodes, mean_episode_rating,
+       first_year, last_year
+FROM p LEFT JOIN t ON t.tconst = p.parentTconst"""
+
+SEASON_RATINGS_SQL = _GOLD + """
+SELECT parentTconst, seasonNumber, count(*)::BIGINT AS episodes, count(averageRating)::BIGINT AS rated_episodes,
+       avg(averageRating) AS mean_rating, sum(numVotes)::BIGINT AS total_votes
+FROM gold WHERE parentTconst IS NOT NULL AND seasonNumber IS NOT NULL GROUP BY 1, 2"""
+
+SEASON_EPISODE_GAPS_SQL = _GOLD + """
+SELECT * FROM (
+  SELECT parentTconst, seasonNumber, count(DISTINCT episodeNumber)::BIGINT AS numbers,
+         min(episodeNumber) AS min_episode, max(episodeNumber) AS max_episode,
+         (max(episodeNumber) - min(episodeNumber) + 1 - count(DISTINCT episodeNumber))::BIGINT AS missing
+  FROM gold WHERE parentTconst IS NOT NULL AND seasonNumber IS NOT NULL AND episodeNumber >= 1
+  GROUP BY 1, 2) WHERE missing > 0"""
+
+EPISODE_NUMBERING_CONFLICTS_SQL = _GOLD + """
+SELECT parentTconst, seasonNumber, episodeNumber, list_sort(list(DISTINCT tconst)) AS tconsts
+FROM gold WHERE parentTconst IS NOT NULL AND seasonNumber IS NOT NULL AND episodeNumber IS NOT NULL
+  AND tconst IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT tconst) >= 2"""
+
+ORPHAN_EPISODES_SQL = _GOLD + """
+SELECT DISTINCT tconst, parentTconst FROM gold g
+WHERE parentTconst IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM gold k WHERE k.tconst = g.parentTconst)"""
+
+INVALID_YEAR_RANGES_SQL = _GOLD + """
+SELECT DISTINCT tconst, startYear, endYear FROM gold
+WHERE startYear IS NOT NULL AND endYear IS NOT NULL AND endYear < startYear"""
+
 
 def series_summary(gold: DataFrame) -> DataFrame:
     """Per parent key: series title, episodes, seasons, episode ratings and year span.

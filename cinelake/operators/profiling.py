@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import clean, to_boolean, to_double, to_int_rounded, year_key
+from cinelake.functions.casting import BOOL_SQL, DOUBLE_SQL, INT_SQL, YEAR_KEY_SQL
+from cinelake.functions.cleaning import clean_sql
+from cinelake.schemas import FEED_TABLES
 from cinelake.sources.feeds import Feeds
 
 # Feed tables and the converter each typed column must pass for gold.
@@ -139,3 +142,78 @@ def referential_integrity_report(feeds: Feeds) -> DataFrame:
               _key_counts(feeds.basics, "tconst", clean("titleType") == "tvEpisode"),
               episode_keys, "left_anti"),
     ])
+
+
+
+def _cells_sql() -> str:
+    parts = []
+    for table, cols in FEED_TABLES.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, \"{c}\" AS value FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def _rejects_sql() -> str:
+    conv = {"bool": BOOL_SQL, "year": YEAR_KEY_SQL, "int": INT_SQL, "double": DOUBLE_SQL}
+    parts = []
+    for table, cols in TYPED_COLUMNS.items():
+        for c, kind in cols.items():
+            v = clean_sql(f'"{c}"')
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, {v} AS value FROM {table} "
+                         f"WHERE {v} IS NOT NULL AND {conv[kind].format(x=v)} IS NULL")
+    return ("SELECT table_name, column_name, value, count(*)::BIGINT AS rows FROM ("
+            + " UNION ALL ".join(parts) + ") GROUP BY 1, 2, 3")
+
+
+def _duplicates_sql() -> str:
+    parts = []
+    for table, cols in FEED_TABLES.items():
+        quoted = ", ".join(f'"{c}"' for c in cols)
+        parts.append(f"SELECT '{table}' AS table_name, [{quoted}] AS fields, count(*)::BIGINT AS copies "
+                     f"FROM {table} GROUP BY ALL HAVING count(*) > 1")
+    return " UNION ALL ".join(parts)
+
+
+def _conflicts_sql() -> str:
+    parts = []
+    for table, cols in FEED_TABLES.items():
+        cleaned = ", ".join(f'{clean_sql(chr(34) + c + chr(34))} AS "{c}"' for c in cols)
+        parts.append(f"SELECT '{table}' AS table_name, tconst, count(DISTINCT ({', '.join(chr(34) + c + chr(34) for c in cols)}))::BIGINT AS versions, "
+                     f"count(*)::BIGINT AS rows FROM (SELECT {cleaned} FROM {table}) GROUP BY tconst "
+                     f"HAVING count(DISTINCT ({', '.join(chr(34) + c + chr(34) for c in cols)})) >= 2")
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB, feeds registered under their table names) for the reports above.
+FEED_PROFILE_SQL = f"""
+SELECT table_name, column_name, count(*)::BIGINT AS rows, count_if(value IS NULL)::BIGINT AS nulls,
+       count_if(value IS NOT NULL AND {clean_sql('value')} IS NULL)::BIGINT AS markers,
+       count_if({clean_sql('value')} = '')::BIGINT AS blanks,
+       count_if(starts_with(value, ' ') OR ends_with(value, ' '))::BIGINT AS padded,
+       count(DISTINCT {clean_sql('value')})::BIGINT AS distinct_values
+FROM ({_cells_sql()}) GROUP BY 1, 2"""
+
+CAST_REJECTS_SQL = _rejects_sql()
+EXACT_DUPLICATE_ROWS_SQL = _duplicates_sql()
+CONFLICTING_KEY_ROWS_SQL = _conflicts_sql()
+
+UNMATCHED_RATINGS_SQL = f"""
+SELECT {clean_sql('r.tconst')} AS tconst, count(*)::BIGINT AS rating_rows FROM title_ratings r
+WHERE NOT EXISTS (SELECT 1 FROM title_basics b WHERE {clean_sql('b.tconst')} = {clean_sql('r.tconst')})
+GROUP BY 1"""
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = f"""
+WITH b AS (SELECT {clean_sql('tconst')} AS k, {clean_sql('titleType')} AS t FROM title_basics),
+     r AS (SELECT {clean_sql('tconst')} AS k FROM title_ratings),
+     e AS (SELECT {clean_sql('tconst')} AS k, {clean_sql('parentTconst')} AS p FROM title_episode)
+SELECT 'rating_without_title' AS check_name,
+       (SELECT count(*) FROM r WHERE k IS NULL OR k NOT IN (SELECT k FROM b WHERE k IS NOT NULL))::BIGINT AS violations
+UNION ALL SELECT 'episode_without_title',
+       (SELECT count(*) FROM e WHERE k IS NULL OR k NOT IN (SELECT k FROM b WHERE k IS NOT NULL))::BIGINT
+UNION ALL SELECT 'parent_without_title',
+       (SELECT count(*) FROM e WHERE p IS NULL OR p NOT IN (SELECT k FROM b WHERE k IS NOT NULL))::BIGINT
+UNION ALL SELECT 'parent_is_episode',
+       (SELECT count(*) FROM e WHERE p IN (SELECT k FROM b WHERE k IS NOT NULL AND t = 'tvEpisode'))::BIGINT
+UNION ALL SELECT 'episode_title_without_row',
+       (SELECT count(*) FROM b WHERE t = 'tvEpisode'
+          AND (k IS NULL OR k NOT IN (SELECT k FROM e WHERE k IS NOT NULL)))::BIGINT"""

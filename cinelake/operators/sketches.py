@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.changefeed import utc_day
+from cinelake.operators.changefeed import UPDATE_IDENTITY, utc_day
 
 
 def approx_distinct_per_day(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -21,12 +21,12 @@ def approx_distinct_per_day(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
 def heavy_hitters(updates: DataFrame, share: float = 0.01) -> DataFrame:
     """Titles holding at least ``share`` of all distinct updates, with their update counts.
 
-    Counts are exact (redeliveries removed by a partial distinct on
-    (update_id, tconst)), which trivially meets any error bound; the total is a
-    single number computed by Spark before the threshold is applied.
+    Counts are exact (redeliveries removed by a partial distinct on the update
+    identity), which meets any error bound; the total is a single number
+    computed by Spark before the threshold is applied.
     """
-    distinct = updates.select("update_id", "tconst").distinct()
-    total = distinct.select("update_id").distinct().count()
+    distinct = updates.select(*UPDATE_IDENTITY).distinct()
+    total = distinct.count()
     counts = distinct.groupBy("tconst").agg(F.count(F.lit(1)).alias("est_updates"))
     return counts.where(F.col("est_updates") >= F.lit(share * total))
 

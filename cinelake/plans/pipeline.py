@@ -20,7 +20,6 @@ from cinelake.functions import (
     clean, clean_columns, to_boolean, to_double, to_int_rounded, year_key,
 )
 from cinelake.operators.enrich import enrich_left
-from cinelake.operators.quality import key_violations
 from cinelake.plans import tables
 from cinelake.sources.feeds import Feeds
 
@@ -150,6 +149,8 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     committed and replaces all previous rows at once; a rejected one is never
     committed, so the previous gold stays served and the violations are returned.
     """
+    from cinelake.operators.quality import key_violations
+
     declare_gold(spark, gold_root)
     version = tables.new_version(gold_root)
     write_partitioned(conform_gold(read_silver(spark, silver_root)), version)
@@ -162,3 +163,48 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     if view_name:
         read_gold(spark, gold_root).createOrReplaceTempView(view_name)
     return GoldLoad(written, violations, accepted, rows, version)
+
+
+def _silver_sql() -> str:
+    from cinelake.functions.casting import YEAR_KEY_SQL
+    from cinelake.functions.cleaning import clean_sql
+
+    def cleaned(table: str, cols: list[str], year: bool = False) -> str:
+        parts = []
+        for c in cols:
+            expr = clean_sql(f'"{c}"')
+            if year and c == S.PARTITION_COLUMN:
+                expr = YEAR_KEY_SQL.format(x=expr)
+            parts.append(f'{expr} AS "{c}"')
+        return f"SELECT {', '.join(parts)} FROM {table}"
+
+    b = cleaned(S.BASICS_TABLE, S.BASICS_COLUMNS, year=True)
+    r = cleaned(S.RATINGS_TABLE, S.RATINGS_COLUMNS)
+    e = cleaned(S.EPISODE_TABLE, S.EPISODE_COLUMNS)
+    cols = ", ".join(
+        [f'b."{c}"' for c in S.SILVER_STRING_COLUMNS if c in S.BASICS_COLUMNS]
+        + [f'r."{c}"' for c in ("averageRating", "numVotes")]
+        + [f'e."{c}"' for c in ("parentTconst", "seasonNumber", "episodeNumber")]
+        + ['b."startYear"'])
+    return (f"SELECT {cols} FROM ({b}) b LEFT JOIN ({r}) r ON b.tconst = r.tconst "
+            f"LEFT JOIN ({e}) e ON b.tconst = e.tconst")
+
+
+def _gold_sql() -> str:
+    from cinelake.functions.casting import BOOL_SQL, DOUBLE_SQL, INT_SQL
+
+    conv = {"isAdult": BOOL_SQL, "averageRating": DOUBLE_SQL, "endYear": INT_SQL,
+            "runtimeMinutes": INT_SQL, "numVotes": INT_SQL, "seasonNumber": INT_SQL,
+            "episodeNumber": INT_SQL}
+    cols = ", ".join(conv[c].format(x=f's."{c}"') + f' AS "{c}"' if c in conv else f's."{c}"'
+                     for c in S.GOLD_COLUMNS)
+    return f"SELECT {cols} FROM ({_silver_sql()}) s"
+
+
+# Reference SQL (DuckDB, feeds registered as views under their table names):
+# silver rows of bronze_to_silver and the candidate gold rows of silver_to_gold.
+SILVER_ROWS_SQL = _silver_sql()
+GOLD_CANDIDATES_SQL = _gold_sql()
+
+BRONZE_TO_SILVER_SQL = SILVER_ROWS_SQL
+SILVER_TO_GOLD_SQL = GOLD_CANDIDATES_SQL

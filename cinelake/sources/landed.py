@@ -99,3 +99,34 @@ def feed_columns(parsed: DataFrame, feed: str) -> DataFrame:
     cols = S.FEED_COLUMNS[feed]
     return (parsed.where(F.col("feed") == feed)
             .select("landing", "line_no", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols)]))
+
+
+# Reference SQL (DuckDB) for the line checks above, over ``feed_lines``.
+_FILES = """WITH l AS (SELECT landing, feed, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM feed_lines),
+  f AS (SELECT landing, feed, max(text) FILTER (WHERE line_no = 1) AS found, bool_and(ends_with(line, chr(13))) AS crlf,
+               CASE feed WHEN 'title.basics.tsv' THEN 'tconst' || chr(9) || 'titleType' || chr(9) || 'primaryTitle' || chr(9)
+                              || 'originalTitle' || chr(9) || 'isAdult' || chr(9) || 'startYear' || chr(9) || 'endYear'
+                              || chr(9) || 'runtimeMinutes' || chr(9) || 'genres'
+                             WHEN 'title.ratings.tsv' THEN 'tconst' || chr(9) || 'averageRating' || chr(9) || 'numVotes'
+                             WHEN 'title.episode.tsv' THEN 'tconst' || chr(9) || 'parentTconst' || chr(9)
+                              || 'seasonNumber' || chr(9) || 'episodeNumber' END AS expected,
+               CASE feed WHEN 'title.basics.tsv' THEN 9 WHEN 'title.ratings.tsv' THEN 3
+                         WHEN 'title.episode.tsv' THEN 4 END AS width
+        FROM l GROUP BY landing, feed),
+  d AS (SELECT l.landing, l.feed, l.line_no, l.text, f.width,
+               len(string_split(l.text, chr(9))) AS n
+        FROM l JOIN f USING (landing, feed) WHERE f.found = f.expected AND l.line_no > 1) """
+
+LANDING_HEADER_CHECK_SQL = _FILES + """
+SELECT landing, feed, found, expected, coalesce(found = expected, false) AS header_ok, crlf FROM f"""
+
+MALFORMED_LINES_SQL = _FILES + """
+SELECT landing, feed, line_no, CASE WHEN text = '' THEN 'blank' WHEN n < width THEN 'short'
+                                    WHEN n > width THEN 'long' WHEN starts_with(text, '"') THEN 'quote' END AS problem
+FROM d WHERE text = '' OR n <> width OR starts_with(text, '"')"""
+
+PARSE_LANDED_FEEDS_SQL = _FILES + """
+SELECT landing, feed, line_no, nullif(string_split(text, chr(9))[1], '') AS tconst,
+       list_transform(range(1, width + 1), lambda i: nullif(string_split(text, chr(9))[i], '')) AS fields,
+       n::INTEGER AS n_fields
+FROM d WHERE text <> ''"""
