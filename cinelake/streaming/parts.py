@@ -1,0 +1,76 @@
+"""Exactly-once micro-batch output as committed parts of a table.
+
+``foreachBatch`` may run a micro-batch again after a failure or restart. Each
+batch's rows are written to a fresh attempt folder and become part of the
+table only through a commit record for that batch id; a batch id already
+committed is skipped. Readers take the first committed attempt of every
+batch, so each batch counts exactly once. Nothing is deleted: folders of
+failed attempts stay unreferenced.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType(), False),
+    T.StructField("attempt", T.StringType(), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+
+class BatchParts:
+    """A table made of committed per-batch parts below ``root``."""
+
+    def __init__(self, root: str, schema: T.StructType):
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_batches"
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        """First committed attempt of every batch id."""
+        try:
+            log = spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+            log.schema
+        except AnalysisException:
+            return spark.createDataFrame([], _COMMIT_SCHEMA)
+        return (log.groupBy("batch")
+                .agg(F.min_by("attempt", "committed_at").alias("attempt"),
+                     F.min("committed_at").alias("committed_at")))
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.commits(spark).where(F.col("batch") == batch_id).limit(1).count() > 0
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Write ``df`` as the part of ``batch_id`` unless that batch is already committed."""
+        spark = df.sparkSession
+        if self.is_committed(spark, batch_id):
+            return False
+        attempt = uuid.uuid4().hex
+        path = f"{self.root}/parts/batch={batch_id}/attempt={attempt}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        (spark.createDataFrame([(batch_id, attempt, now)], _COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").json(self._log))
+        return True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All committed rows, with the ``batch`` id they were written by."""
+        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType()),
+                                                  T.StructField("attempt", T.StringType())])
+        try:
+            rows = spark.read.schema(full).parquet(f"{self.root}/parts")
+            rows.schema
+        except AnalysisException:
+            return spark.createDataFrame([], T.StructType(full.fields[:-1]))
+        chosen = self.commits(spark).select("batch", "attempt")
+        return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
