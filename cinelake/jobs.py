@@ -15,7 +15,9 @@ from cinelake import schemas as S
 from cinelake.functions import clean, clean_columns, year_key
 import datetime as _dt
 
-from cinelake.operators import changefeed, episodes, lineage, metrics, profiling, quality, sketches
+from cinelake.operators import (
+    changefeed, episodes, learning, lineage, metrics, profiling, quality, similarity, sketches,
+)
 from cinelake.plans import elt, landings, pipeline, serving, tables
 from cinelake.sources import landed
 from cinelake.sources.feeds import infer_types, load_feed_tables, read_table
@@ -325,3 +327,20 @@ def run_elt(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver_root = tables.fresh_dir(spark, "silver")
     gold_root = tables.fresh_dir(spark, "gold")
     return elt.run_elt(spark, elt.table_feeds(tables_dir), silver_root, gold_root).report
+
+
+# --- similarity and learning -------------------------------------------------------------
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of same-type, same-year titles whose normalized titles are within two edits."""
+    return similarity.near_duplicate_titles(_gold(spark, tables_dir))
+
+
+def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted ratings of held-out titles from type, year, runtime and genres."""
+    return learning.rating_prediction(_gold(spark, tables_dir))
+
+
+def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of titles with similar type, era, runtime and genres."""
+    return learning.title_clusters(_gold(spark, tables_dir))

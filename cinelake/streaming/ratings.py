@@ -105,7 +105,8 @@ _NULL_LOW = -1.0e300  # orders a missing value below every present one
 def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold new rows of one (title, hour) into its state and emit the revised window.
 
-    Times arrive as epoch microseconds, so nothing depends on time zones.
+    Times arrive as epoch microseconds, so nothing depends on time zones; each
+    batch of rows is folded with vectorized pandas operations.
     """
     tconst, hour = key
     if state.hasTimedOut:
@@ -117,17 +118,23 @@ def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     else:
         ids, max_votes, last_order, last_rating = set(), None, None, None
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            rating = None if pd.isna(row.averageRating) else float(row.averageRating)
-            votes = None if pd.isna(row.numVotes) else int(row.numVotes)
-            ids.add(f"{row.update_id}|{rating}|{votes}|{row.event_us}")
-            if votes is not None:
-                max_votes = votes if max_votes is None else max(max_votes, votes)
-            order = [float(row.event_us), float(row.update_id),
-                     _NULL_LOW if rating is None else rating,
-                     _NULL_LOW if votes is None else float(votes)]
-            if last_order is None or order > last_order:
-                last_order, last_rating = order, rating
+        if pdf.empty:
+            continue
+        rating = pdf["averageRating"].astype("float64")
+        votes = pdf["numVotes"].astype("float64")
+        ident = (pdf["update_id"].astype("int64").astype(str) + "|" + rating.astype(str) + "|"
+                 + votes.astype(str) + "|" + pdf["event_us"].astype("int64").astype(str))
+        ids.update(ident.tolist())
+        if votes.notna().any():
+            batch_max = int(votes.max())
+            max_votes = batch_max if max_votes is None else max(max_votes, batch_max)
+        order = pd.DataFrame({"t": pdf["event_us"].astype("float64"), "u": pdf["update_id"].astype("float64"),
+                              "r": rating.fillna(_NULL_LOW), "v": votes.fillna(_NULL_LOW)})
+        top = order.sort_values(["t", "u", "r", "v"]).iloc[-1]
+        candidate = [float(top["t"]), float(top["u"]), float(top["r"]), float(top["v"])]
+        if last_order is None or candidate > last_order:
+            last_order = candidate
+            last_rating = None if candidate[2] == _NULL_LOW else candidate[2]
     state.update((sorted(ids), max_votes, last_order, last_rating))
     state.setTimeoutTimestamp((int(hour) + 1) * 3600 * 1000)
     yield pd.DataFrame({"tconst": [tconst], "hour": [int(hour)], "updates": [len(ids)],
