@@ -39,7 +39,7 @@ def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def is_missing_path(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in (err.getErrorClass() or "") or "Path does not exist" in str(err)
+    return "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err)
 
 
 def scan_optional(spark: SparkSession, path: str, schema: T.StructType,
