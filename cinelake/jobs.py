@@ -251,7 +251,7 @@ def daily_vote_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_titles(spark: SparkSession, tables_dir: str,
-                    as_of: _dt.datetime = _dt.datetime(2024, 12, 31), k: int = 20) -> DataFrame:
+                    as_of: _dt.datetime = _dt.datetime(2024, 12, 31, tzinfo=_dt.timezone.utc), k: int = 20) -> DataFrame:
     """Top titles by vote growth over the seven days before ``as_of`` (UTC)."""
     return changefeed.trending_titles(_updates(spark, tables_dir), as_of, k)
 

@@ -88,7 +88,7 @@ def daily_vote_growth(updates: DataFrame) -> DataFrame:
 
 def votes_at(instant: _dt.datetime) -> Column:
     """Aggregate: the latest non-NULL vote struct at or before ``instant``."""
-    cond = (F.col("event_time") <= F.lit(instant)) & F.col("numVotes").isNotNull()
+    cond = (F.col("event_time") <= F.lit(utc(instant))) & F.col("numVotes").isNotNull()
     return F.max(F.when(cond, _latest("numVotes")))
 
 
@@ -99,6 +99,7 @@ def trending_titles(updates: DataFrame, as_of: _dt.datetime, k: int = 20,
     Both vote readings come from one grouped pass; the final ordering is a
     distributed top-k (each task keeps k rows).
     """
+    as_of = utc(as_of)
     readings = (updates.where(F.col("event_time") <= F.lit(as_of))
                 .groupBy("tconst")
                 .agg(votes_at(as_of - window).alias("then"), votes_at(as_of).alias("now"))
@@ -112,9 +113,20 @@ def trending_titles(updates: DataFrame, as_of: _dt.datetime, k: int = 20,
                       "tconst", "votes_then", "votes_now", "growth")
 
 
+def utc(instant: _dt.datetime) -> _dt.datetime:
+    """The instant as a UTC-aware datetime; a naive one is taken to be UTC.
+
+    Aware datetimes become timestamp literals independent of the driver's and
+    the session's time zones.
+    """
+    if instant.tzinfo is None:
+        return instant.replace(tzinfo=_dt.timezone.utc)
+    return instant.astimezone(_dt.timezone.utc)
+
+
 def month_starts(year: int) -> list[_dt.datetime]:
-    """00:00 UTC on the first day of each month of ``year`` (naive UTC datetimes)."""
-    return [_dt.datetime(year, m, 1) for m in range(1, 13)]
+    """00:00 UTC on the first day of each month of ``year``."""
+    return [_dt.datetime(year, m, 1, tzinfo=_dt.timezone.utc) for m in range(1, 13)]
 
 
 def rating_as_of(updates: DataFrame, instants: Sequence[_dt.datetime]) -> DataFrame:
@@ -126,7 +138,7 @@ def rating_as_of(updates: DataFrame, instants: Sequence[_dt.datetime]) -> DataFr
     value forward, and each slot is expanded to the instants up to the next
     slot with data.
     """
-    instants = sorted(instants)
+    instants = sorted(utc(t) for t in instants)
     n = len(instants)
     slot = F.lit(n)
     for i in range(n - 1, -1, -1):

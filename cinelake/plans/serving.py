@@ -25,3 +25,14 @@ def filter_years(spark: SparkSession, silver_root: str, first: int, last: int) -
     folders are listed and read.
     """
     return conform_gold(read_silver_years(spark, silver_root, first, last))
+
+
+def _sql() -> tuple[str, str]:
+    from cinelake.plans.pipeline import GOLD_CANDIDATES_SQL, SILVER_ROWS_SQL
+    counts = f"SELECT startYear, count(*)::BIGINT AS rows FROM ({SILVER_ROWS_SQL}) GROUP BY startYear"
+    years = f"SELECT * FROM ({GOLD_CANDIDATES_SQL}) WHERE startYear BETWEEN 2000 AND 2010"
+    return counts, years
+
+
+# Reference SQL (DuckDB): rows per silver year partition, and gold rows released 2000-2010.
+SILVER_YEAR_COUNTS_SQL, TITLES_IN_YEARS_SQL = _sql()

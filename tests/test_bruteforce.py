@@ -223,3 +223,21 @@ def test_rating_prediction_beats_the_mean(spark, request, folder):
     r = pred.agg(F.sqrt(F.avg((F.col("predicted") - F.col("label")) ** 2)).alias("model"),
                  F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("mean")).first()
     assert r.model < r.mean
+
+
+def test_vote_quantiles_are_present_values_near_their_ranks(spark, medium):
+    import math
+    gold = jobs._gold(spark, medium).where(F.col("numVotes").isNotNull())
+    groups = defaultdict(list)
+    for r in gold.select("titleType", "numVotes").collect():
+        groups[r.titleType].append(r.numVotes)
+    got = {r.titleType: r for r in jobs.approx_vote_quantiles(spark, medium).collect()}
+    assert set(got) == set(groups)
+    for t, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[t].n == n
+        for q, v in ((0.5, got[t].p50), (0.9, got[t].p90), (0.99, got[t].p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 0)
