@@ -157,6 +157,25 @@ def rating_as_of(updates: DataFrame, instants: Sequence[_dt.datetime]) -> DataFr
                            "u.update_id", "u.averageRating", "u.numVotes")
 
 
+def hourly_windows(updates: DataFrame) -> DataFrame:
+    """Per title and UTC hour of event time: distinct updates, largest votes, latest rating.
+
+    Redeliveries count once. All three measures are partial aggregates over
+    the update identity, so a hot title's hour is combined across tasks.
+    """
+    hour = F.floor(F.unix_seconds("event_time") / SECONDS_PER_HOUR)
+    distinct = updates.select(*UPDATE_IDENTITY).distinct().withColumn("hour", hour)
+    return (distinct.groupBy("tconst", "hour")
+            .agg(F.count(F.lit(1)).alias("updates"),
+                 F.max("numVotes").alias("max_votes"),
+                 F.max(_latest("averageRating", "numVotes")).alias("u"))
+            .select("tconst",
+                    F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("window_start"),
+                    F.timestamp_seconds((F.col("hour") + 1) * SECONDS_PER_HOUR).alias("window_end"),
+                    "updates", F.col("max_votes").cast("bigint").alias("max_votes"),
+                    F.col("u.averageRating").alias("last_rating")))
+
+
 def rating_history(updates: DataFrame) -> DataFrame:
     """Validity intervals of each title's updates (type-2 history), redeliveries counted once.
 

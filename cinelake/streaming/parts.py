@@ -28,9 +28,10 @@ _COMMIT_SCHEMA = T.StructType([
 class BatchParts:
     """A table made of committed per-batch parts below ``root``."""
 
-    def __init__(self, root: str, schema: T.StructType):
+    def __init__(self, root: str, schema: T.StructType, partition_by: str | None = None):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     @property
     def _log(self) -> str:
@@ -57,20 +58,28 @@ class BatchParts:
             return False
         attempt = uuid.uuid4().hex
         path = f"{self.root}/parts/batch={batch_id}/attempt={attempt}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(path)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         (spark.createDataFrame([(batch_id, attempt, now)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self._log))
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows, with the ``batch`` id they were written by."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType()),
-                                                  T.StructField("attempt", T.StringType())])
+        """All committed rows, with the ``batch`` id they were written by.
+
+        A filter on the partition column prunes the folders that are read.
+        """
+        data = [f for f in self.schema.fields if f.name != self.partition_by]
+        part = [f for f in self.schema.fields if f.name == self.partition_by]
+        full = T.StructType(data + [T.StructField("batch", T.LongType()),
+                                    T.StructField("attempt", T.StringType())] + part)
         try:
             rows = spark.read.schema(full).parquet(f"{self.root}/parts")
             rows.schema
         except AnalysisException:
-            return spark.createDataFrame([], T.StructType(full.fields[:-1]))
+            return spark.createDataFrame([], full).drop("attempt")
         chosen = self.commits(spark).select("batch", "attempt")
         return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")

@@ -8,17 +8,15 @@ depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cinelake import schemas as S
-from cinelake.operators.changefeed import UPDATE_IDENTITY, dedupe_updates, latest_per_title
+from cinelake.operators.changefeed import (
+    UPDATE_IDENTITY, dedupe_updates, hourly_windows, latest_per_title, utc_day,
+)
 from cinelake.streaming.parts import BatchParts
 
 INGEST_SCHEMA = T.StructType([
@@ -96,80 +94,45 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
 
 # --- hourly votes with revisions --------------------------------------------------------
 
-_HOURLY_STATE = ("ids ARRAY<STRING>, max_votes BIGINT, last_order ARRAY<DOUBLE>, "
-                 "last_rating DOUBLE")
-_HOURLY_OUT = "tconst STRING, hour BIGINT, updates BIGINT, max_votes BIGINT, last_rating DOUBLE"
-_NULL_LOW = -1.0e300  # orders a missing value below every present one
-
+SEEN_SCHEMA = T.StructType(INGEST_SCHEMA.fields[:5] + [T.StructField("day", T.DateType())])
 
-def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new rows of one (title, hour) into its state and emit the revised window.
 
-    Times arrive as epoch microseconds, so nothing depends on time zones; each
-    batch of rows is folded with vectorized pandas operations.
-    """
-    tconst, hour = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        ids, max_votes, last_order, last_rating = state.get
-        ids, last_order = set(ids), list(last_order) if last_order is not None else None
-    else:
-        ids, max_votes, last_order, last_rating = set(), None, None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        rating = pdf["averageRating"].astype("float64")
-        votes = pdf["numVotes"].astype("float64")
-        ident = (pdf["update_id"].astype("int64").astype(str) + "|" + rating.astype(str) + "|"
-                 + votes.astype(str) + "|" + pdf["event_us"].astype("int64").astype(str))
-        ids.update(ident.tolist())
-        if votes.notna().any():
-            batch_max = int(votes.max())
-            max_votes = batch_max if max_votes is None else max(max_votes, batch_max)
-        order = pd.DataFrame({"t": pdf["event_us"].astype("float64"), "u": pdf["update_id"].astype("float64"),
-                              "r": rating.fillna(_NULL_LOW), "v": votes.fillna(_NULL_LOW)})
-        top = order.sort_values(["t", "u", "r", "v"]).iloc[-1]
-        candidate = [float(top["t"]), float(top["u"]), float(top["r"]), float(top["v"])]
-        if last_order is None or candidate > last_order:
-            last_order = candidate
-            last_rating = None if candidate[2] == _NULL_LOW else candidate[2]
-    state.update((sorted(ids), max_votes, last_order, last_rating))
-    state.setTimeoutTimestamp((int(hour) + 1) * 3600 * 1000)
-    yield pd.DataFrame({"tconst": [tconst], "hour": [int(hour)], "updates": [len(ids)],
-                        "max_votes": [max_votes], "last_rating": [last_rating]})
-
-
-def hourly_votes(stream: DataFrame, table_root: str, checkpoint: str, lateness: str = "21 days",
+def hourly_votes(stream: DataFrame, table_root: str, checkpoint: str,
                  available_now: bool = False) -> StreamingQuery:
     """Per title and UTC hour: distinct updates, largest votes and the latest rating.
 
-    The state of a window keeps its distinct update identities, so
-    redeliveries count once across batches. Every batch emits the revised
-    rows of the windows it touched; a window's state is dropped once the
-    event-time watermark passes its end plus ``lateness``, and rows that late
-    are not expected.
+    Each batch's distinct updates are appended to a durable table partitioned
+    by event day. The windows the batch touched are then recomputed from that
+    table, reading only the days the batch touched, and emitted as revisions;
+    a late row therefore revises its window whenever it arrives, and
+    redeliveries count once however far apart they land. A batch run again
+    after a failure writes nothing twice.
     """
-    keyed = (stream.withWatermark("event_time", lateness)
-             .select("tconst", F.floor(F.unix_seconds("event_time") / 3600).alias("hour"),
-                     "update_id", "averageRating", "numVotes", "event_time",
-                     F.unix_micros("event_time").alias("event_us")))
-    revised = (keyed.groupBy("tconst", "hour").applyInPandasWithState(
-        _hourly_update, _HOURLY_OUT, _HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-        .select("tconst", F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"),
-                F.timestamp_seconds((F.col("hour") + 1) * 3600).alias("window_end"),
-                "updates", "max_votes", "last_rating"))
-    parts = BatchParts(table_root, HOURLY_SCHEMA)
-    writer = (revised.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: parts.write(df, bid))
-              .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    root = table_root.rstrip("/")
+    seen = BatchParts(f"{root}/_seen", SEEN_SCHEMA, partition_by="day")
+    revisions = BatchParts(f"{root}/revisions", HOURLY_SCHEMA)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        batch = df.select(*UPDATE_IDENTITY).distinct().withColumn("day", utc_day("event_time"))
+        seen.write(batch, batch_id)
+        if revisions.is_committed(spark, batch_id):
+            return
+        days = [r[0] for r in batch.select("day").distinct().collect()]
+        if not days:
+            return
+        touched = batch.select("tconst", F.floor(F.unix_seconds("event_time") / 3600).alias("hour")).distinct()
+        history = (seen.read(spark).where(F.col("day").isin(days))
+                   .withColumn("hour", F.floor(F.unix_seconds("event_time") / 3600))
+                   .join(touched, ["tconst", "hour"], "left_semi"))
+        revisions.write(hourly_windows(history), batch_id)
+
+    return _run(stream, checkpoint, handle, available_now)
 
 
 def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
     """Each window's most recent revision."""
-    parts = BatchParts(table_root, HOURLY_SCHEMA).read(spark)
+    parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HOURLY_SCHEMA).read(spark)
     cols = [f.name for f in HOURLY_SCHEMA.fields]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols[2:]]), "batch")
     return (parts.groupBy("tconst", "window_start").agg(latest.alias("r"))
