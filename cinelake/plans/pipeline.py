@@ -156,8 +156,11 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     write_partitioned(conform_gold(read_silver(spark, silver_root)), version)
     written = spark.read.schema(S.GOLD_SCHEMA).parquet(version).select(*S.GOLD_COLUMNS)
     violations = key_violations(written, [S.GOLD_KEY])
-    accepted = violations.select(S.GOLD_KEY).limit(1).count() == 0
-    rows = written.count()
+    # one pass over the written keys gives both the row count and the violation count
+    per_key = written.groupBy(S.GOLD_KEY).agg(F.count(F.lit(1)).alias("n"))
+    summary = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                          F.count_if(F.col(S.GOLD_KEY).isNull() | (F.col("n") > 1)).alias("bad")).first()
+    rows, accepted = int(summary["rows"]), summary["bad"] == 0
     if accepted:
         tables.commit(spark, gold_root, version, rows=rows)
     if view_name:

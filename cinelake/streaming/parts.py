@@ -45,7 +45,7 @@ class BatchParts:
         except AnalysisException:
             return spark.createDataFrame([], _COMMIT_SCHEMA)
         return (log.groupBy("batch")
-                .agg(F.min_by("attempt", "committed_at").alias("attempt"),
+                .agg(F.min(F.struct("committed_at", "attempt"))["attempt"].alias("attempt"),
                      F.min("committed_at").alias("committed_at")))
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
