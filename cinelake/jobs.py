@@ -107,6 +107,16 @@ def year_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.year_type_metrics(_gold(spark, tables_dir))
 
 
+def runtime_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles and mean rating per title type and ten-minute runtime band."""
+    return metrics.runtime_bands(_gold(spark, tables_dir))
+
+
+def title_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title type: titles, adult and rated shares, mean rating and runtime."""
+    return metrics.title_type_summary(_gold(spark, tables_dir))
+
+
 def release_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles per release year with the change against the year before."""
     return metrics.release_trend(_gold(spark, tables_dir))
