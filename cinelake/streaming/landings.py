@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake import schemas as S
-from cinelake.plans.landings import apply_landings, read_keyed_table
+from cinelake.plans.landings import apply_landings, last_applied, read_keyed_table
 from cinelake.streaming.parts import BatchParts
 
 
@@ -28,12 +28,19 @@ def feed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def _staged(root: str) -> BatchParts:
-    return BatchParts(f"{root.rstrip('/')}/_staged_lines", S.FEED_LINES_SCHEMA)
+    return BatchParts(f"{root.rstrip('/')}/_staged_lines", S.FEED_LINES_SCHEMA, partition_by="landing")
 
 
 def apply_sealed(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
-    """Apply staged landings that are sealed (all of them when ``complete``)."""
+    """Apply staged landings that are sealed (all of them when ``complete``).
+
+    Staged lines are partitioned by landing, so only the folders of landings
+    not applied yet are read.
+    """
+    last = last_applied(spark, f"{root.rstrip('/')}/titles")
     lines = _staged(root).read(spark).drop("batch")
+    if last is not None:
+        lines = lines.where(F.col("landing") > F.lit(last))
     if not complete:
         newest = lines.agg(F.max("landing")).first()[0]
         if newest is None:
