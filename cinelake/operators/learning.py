@@ -61,7 +61,7 @@ def rating_prediction(gold: DataFrame, seed: int = 7) -> DataFrame:
     test = labelled.where(is_test_key())
     model = Pipeline(stages=_feature_stages(scale=False) + [
         GBTRegressor(featuresCol="features_raw", labelCol="averageRating", predictionCol="predicted",
-                     maxDepth=5, maxIter=60, stepSize=0.1, subsamplingRate=0.8, seed=seed),
+                     maxDepth=5, maxIter=30, stepSize=0.15, subsamplingRate=0.8, seed=seed),
     ]).fit(train)
     return model.transform(test).select("tconst", F.col("averageRating").alias("label"),
                                         F.col("predicted").cast("double").alias("predicted"))
