@@ -57,8 +57,12 @@ def _typed(kind: str, value):
     return {"bool": to_boolean, "year": year_key, "int": to_int_rounded, "double": to_double}[kind](value)
 
 
-def cast_rejects(feeds: Feeds) -> DataFrame:
-    """Cleaned values present in a typed column that do not convert, with their row counts."""
+def rejected_values(feeds: Feeds) -> DataFrame:
+    """Quarantine rows: every feed row holding a present value that cannot be typed for gold.
+
+    One row per (row, column) rejection with the table, column, the row's raw
+    key, the raw value and its cleaned form.
+    """
     frames = feed_frames(feeds)
     parts = []
     for table, cols in TYPED_COLUMNS.items():
@@ -66,9 +70,15 @@ def cast_rejects(feeds: Feeds) -> DataFrame:
         for col, kind in cols.items():
             value = clean(col)
             parts.append(df.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                                   F.col("tconst").alias("raw_tconst"), F.col(col).alias("raw_value"),
                                    value.alias("value"))
                          .where(F.col("value").isNotNull() & _typed(kind, F.col("value")).isNull()))
-    return (_union(parts).groupBy("table_name", "column_name", "value")
+    return _union(parts)
+
+
+def cast_rejects(feeds: Feeds) -> DataFrame:
+    """Cleaned values present in a typed column that do not convert, with their row counts."""
+    return (rejected_values(feeds).groupBy("table_name", "column_name", "value")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 

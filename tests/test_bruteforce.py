@@ -209,6 +209,9 @@ def test_rerun_applies_no_landing_twice(spark, medium, tmp_path):
     assert sorted(tuple(r) for r in landings.read_keyed_table(spark, root).collect()) == before
     skipped = [k for k, v in first.items() if v == "skipped"]
     assert skipped and all(second[k] == "skipped" for k in skipped)
+    quarantined = {(r.landing, r.feed) for r in landings.read_quarantine(spark, root).collect()}
+    from cinelake.sources.landed import rejected_files
+    assert quarantined == {(r.landing, r.feed) for r in rejected_files(lines).collect()}
 
 
 @pytest.mark.parametrize("folder", ["medium", "odd"])
