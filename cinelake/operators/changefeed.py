@@ -253,3 +253,50 @@ HEAVY_HITTER_TITLES_SQL = """
 WITH d AS (SELECT DISTINCT update_id, tconst, averageRating, numVotes, event_time FROM rating_updates),
      c AS (SELECT tconst, count(*) AS n FROM d GROUP BY tconst)
 SELECT tconst, n::BIGINT AS est_updates FROM c WHERE n >= 0.01 * (SELECT count(*) FROM d)"""
+
+
+def _identity_match(left: DataFrame, right: DataFrame) -> Column:
+    """Null-safe equality of the update identity between two frames."""
+    cond = None
+    for c in UPDATE_IDENTITY:
+        eq = left[c].eqNullSafe(right[c])
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def history_updates(history: DataFrame) -> DataFrame:
+    """The updates a history table was built from (one row per history row)."""
+    return history.select("update_id", "tconst", "averageRating", "numVotes",
+                          F.col("valid_from").alias("event_time"))
+
+
+def revise_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """History rows that are new or change when ``updates`` arrive, late ones included.
+
+    Updates already in the history (redeliveries) change nothing. For each
+    title with new updates, rows from its last update before the earliest new
+    event onward are rebuilt together with the new updates; earlier rows keep
+    their intervals, because their successors are unchanged.
+    """
+    known = history_updates(history)
+    new = updates.select(*UPDATE_IDENTITY).distinct()
+    new = new.join(known, _identity_match(new, known), "left_anti")
+    firsts = new.groupBy("tconst").agg(F.min("event_time").alias("first_new"))
+    affected = history.join(firsts, "tconst")
+    cuts = (affected.where(F.col("valid_from") < F.col("first_new"))
+            .groupBy("tconst").agg(F.max("valid_from").alias("cut")))
+    suffix = (affected.join(cuts, "tconst", "left")
+              .where(F.col("cut").isNull() | (F.col("valid_from") >= F.col("cut"))))
+    rebuilt = history_updates(suffix.select(*history.columns)).unionByName(new)
+    return rating_history(rebuilt)
+
+
+def apply_revisions(history: DataFrame, revised: DataFrame) -> DataFrame:
+    """The history with revised rows replacing their older versions."""
+    keys = revised.select(*[F.col(c).alias(f"r_{c}") for c in
+                            ["update_id", "tconst", "averageRating", "numVotes", "valid_from"]])
+    cond = None
+    for c in ["update_id", "tconst", "averageRating", "numVotes", "valid_from"]:
+        eq = history[c].eqNullSafe(keys[f"r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return history.join(keys, cond, "left_anti").unionByName(revised)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelake import schemas as S
 from cinelake.operators.changefeed import (
-    UPDATE_IDENTITY, dedupe_updates, hourly_windows, latest_per_title, utc_day,
+    UPDATE_IDENTITY, dedupe_updates, hourly_windows, latest_per_title, revise_history, utc_day,
 )
 from cinelake.streaming.parts import BatchParts
 
@@ -158,3 +158,42 @@ def hourly_counts_with_watermark(stream: DataFrame, output: str, checkpoint: str
     writer = (counted.writeStream.outputMode("append").format("parquet")
               .option("path", output).option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+# --- incrementally maintained rating history ---------------------------------------------
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("tconst", T.StringType()), T.StructField("update_id", T.LongType()),
+    T.StructField("averageRating", T.DoubleType()), T.StructField("numVotes", T.LongType()),
+    T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
+    T.StructField("is_current", T.BooleanType()),
+])
+
+
+def read_history(spark: SparkSession, table_root: str) -> DataFrame:
+    """The history table: every row in its most recent revision."""
+    parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HISTORY_SCHEMA).read(spark)
+    ident = ["tconst", "update_id", "averageRating", "numVotes", "valid_from"]
+    latest = F.max_by(F.struct("valid_to", "is_current"), "batch")
+    return (parts.groupBy(*ident).agg(latest.alias("r"))
+            .select(*[f.name if f.name in ident else F.col(f"r.{f.name}").alias(f.name)
+                      for f in HISTORY_SCHEMA.fields]))
+
+
+def maintain_history(stream: DataFrame, table_root: str, checkpoint: str,
+                     available_now: bool = False) -> StreamingQuery:
+    """Keep each title's rating history with validity intervals up to date as updates stream in.
+
+    Each batch writes only the rows it adds or revises (see
+    ``operators.changefeed.revise_history``); a late update revises its
+    predecessor's interval. A batch run again after a failure writes nothing twice.
+    """
+    parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HISTORY_SCHEMA)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if parts.is_committed(spark, batch_id):
+            return
+        parts.write(revise_history(read_history(spark, table_root), df), batch_id)
+
+    return _run(stream, checkpoint, handle, available_now)

@@ -79,3 +79,17 @@ def test_hourly_votes_count_late_rows_and_redeliveries_once(spark, tmp_path):
             for (t, s), w in windows.items()}
     got = {tuple(r) for r in ratings.read_hourly(spark, table).collect()}
     assert got == want
+
+
+def test_history_maintained_incrementally_equals_the_batch_history(spark, tmp_path):
+    from cinelake.operators.changefeed import apply_revisions, rating_history, revise_history
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.maintain_history(s, t, c, True))
+    want = {tuple(r) for r in rating_history(spark.createDataFrame(rows, S.RATING_UPDATES_SCHEMA)).collect()}
+    assert {tuple(r) for r in ratings.read_history(spark, table).collect()} == want
+    # the same through the batch revision helpers, feeding the late rows last
+    ordered = sorted(rows, key=lambda r: r[5])
+    first = spark.createDataFrame(ordered[:20], S.RATING_UPDATES_SCHEMA)
+    history = rating_history(first)
+    rest = spark.createDataFrame(ordered[20:], S.RATING_UPDATES_SCHEMA)
+    merged = apply_revisions(history, revise_history(history, rest))
+    assert {tuple(r) for r in merged.collect()} == want
