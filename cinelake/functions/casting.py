@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Partition-key syntax: optional sign, ASCII digits, optionally a dot and more digits.
-YEAR_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+# \z anchors at the very end (Java's $ would also accept a trailing line break).
+YEAR_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # Gold number syntax: optional sign, digits with optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Accepted spellings of the adult flag, compared case-insensitively.
 TRUE_WORDS = ["1", "true", "t", "yes", "y"]
 FALSE_WORDS = ["0", "false", "f", "no", "n"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelake import jobs
 from cinelake import schemas as S
+from cinelake.functions import normalize_title
 from cinelake.operators import lineage, sketches
 from cinelake.plans import landings
 from cinelake.sources.feeds import read_table
@@ -76,8 +77,7 @@ def test_near_duplicates_match_all_pairs_comparison(spark, medium):
     gold = jobs._gold(spark, medium)
     rows = (gold.where((F.col("titleType") != "tvEpisode") & F.col("startYear").isNotNull()
                        & F.col("primaryTitle").isNotNull() & F.col("tconst").isNotNull())
-            .select("tconst", "titleType", "startYear",
-                    F.regexp_replace(F.trim(F.lower("primaryTitle"), F.lit(" ")), " {2,}", " ").alias("n"))
+            .select("tconst", "titleType", "startYear", normalize_title("primaryTitle").alias("n"))
             .distinct().collect())
     blocks = defaultdict(list)
     for r in rows:

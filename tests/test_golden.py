@@ -62,7 +62,7 @@ def test_repeated_side_key_multiplies_rows(spark, feeds):
 
 @pytest.mark.parametrize("raw, want", [
     ("2004.7", 2004), ("-3.9", -3), ("+12", 12), ("1999.", 1999), (".5", None), ("1e3", None),
-    ("n/a", None), ("", None), ("99999999999", None), ("2147483647", 2147483647),
+    ("n/a", None), ("", None), ("99999999999", None), ("2147483647", 2147483647), ("2004\n", None),
 ])
 def test_year_key(spark, raw, want):
     assert spark.range(1).select(year_key(F.lit(raw))).first()[0] == want
@@ -71,6 +71,7 @@ def test_year_key(spark, raw, want):
 @pytest.mark.parametrize("raw, want", [
     ("2.5", 3), ("-2.5", -3), ("1.4", 1), ("1e2", 100), ("1E2", 100), ("2147483648", None),
     ("abc", None), ("", None), ("1_000", None), ("0x1F", None), ("7,5", None), ("-0.5", -1),
+    ("12\n", None), ("\t12", None),
 ])
 def test_int_rounding(spark, raw, want):
     assert spark.range(1).select(to_int_rounded(F.lit(raw))).first()[0] == want
@@ -100,3 +101,23 @@ def test_cleaning_is_idempotent_and_only_strips_spaces(spark, values):
         assert r.once == r.twice
         stripped = r.v.strip(" ")
         assert r.once == (None if stripped == M else stripped)
+
+
+def test_title_normalization_uses_the_simple_lower_case_mapping(spark):
+    from cinelake.functions import normalize_title
+    # made-up titles: Greek capitals with a final sigma, a dotted capital I, inner space runs
+    df = spark.createDataFrame([("  ΟΔΥΣΣΕΑΣ  ",), ("İstanbul   Nights",), ("Ärger  Im Haus",)], "t string")
+    got = [r[0] for r in df.select(normalize_title("t")).collect()]
+    assert got == ["οδυσσεασ", "istanbul nights", "ärger im haus"]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, feeds):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        relaxed = {tuple(r) for r in gold_candidates(feeds).collect()}
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = {tuple(r) for r in gold_candidates(feeds).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert relaxed == strict == EXPECTED_GOLD
