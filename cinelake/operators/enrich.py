@@ -5,18 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def enrich_left(base: DataFrame, sides: Sequence[DataFrame], on: str | list[str]) -> DataFrame:
     """Left equi-join each side onto ``base`` in turn, keeping one copy of the key.
 
     Every base row survives; a repeated side key multiplies rows, a NULL key
-    never matches and side rows with no base row vanish. No hint is given:
-    both sides grow with the base, so Catalyst and adaptive execution choose
-    between broadcast and sort-merge from the sizes they see, and chained
-    joins on the same key reuse one hash partitioning.
+    never matches and side rows with no base row vanish. Base rows with a
+    NULL key bypass the joins (their side columns are NULL), so they are never
+    shuffled to a single join partition however many there are. No hint is
+    given: both sides grow with the base, so Catalyst and adaptive execution
+    choose between broadcast and sort-merge from the sizes they see, split
+    skewed partitions, and chained joins on the same key reuse one hash
+    partitioning.
     """
-    out = base
+    keys = [on] if isinstance(on, str) else list(on)
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    keyed = base.where(has_key)
+    unkeyed = base.where(~has_key)
+    out = keyed
     for side in sides:
-        out = out.join(side, on=on, how="left")
-    return out
+        # side rows with a NULL key can never match, so they are dropped before the shuffle
+        out = out.join(side.where(has_key), on=on, how="left")
+    return out.unionByName(unkeyed, allowMissingColumns=True)
