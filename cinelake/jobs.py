@@ -79,7 +79,7 @@ def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write silver and expose it as the ``imdb_titles_silver`` view."""
+    """Write silver and expose every silver column as the ``titles_silver`` view."""
     return serving.serving_view(spark, "titles_silver", _silver_written(spark, tables_dir))
 
 
