@@ -75,7 +75,7 @@ def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write silver, type it into gold, publish it if the key holds; returns the candidate rows."""
     silver_root = _silver_written(spark, tables_dir)
     gold_root = tables.fresh_dir(spark, "gold")
-    return pipeline.silver_to_gold(spark, silver_root, gold_root).candidates
+    return pipeline.silver_to_gold(spark, silver_root, gold_root, view_name="titles_gold").candidates
 
 
 def silver_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +336,8 @@ def run_elt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit, bronze to silver and silver to gold in one job; rows and status per layer."""
     silver_root = tables.fresh_dir(spark, "silver")
     gold_root = tables.fresh_dir(spark, "gold")
-    return elt.run_elt(spark, elt.table_feeds(tables_dir), silver_root, gold_root).report
+    return elt.run_elt(spark, elt.table_feeds(tables_dir), silver_root, gold_root,
+                       gold_view="titles_gold").report
 
 
 # --- similarity and learning -------------------------------------------------------------

@@ -79,12 +79,13 @@ def _read(spark: SparkSession, src: FeedSource) -> DataFrame | None:
 
 
 def run_elt(spark: SparkSession, sources: list[FeedSource], silver_root: str,
-            gold_root: str) -> RunResult:
+            gold_root: str, gold_view: str | None = None) -> RunResult:
     """Audit the feeds, write silver, then publish or reject gold.
 
     A missing required feed stops the run before anything is written and the
     failure names every missing one. Silver is replaced as a whole; gold is
-    published only when its key holds, otherwise the previous gold stays served.
+    published only when its key holds, otherwise the previous gold stays served
+    (and, with ``gold_view``, the catalog view of that name keeps pointing at it).
     """
     frames: dict[str, DataFrame | None] = {src.layer: _read(spark, src) for src in sources}
     rows: list[tuple] = []
@@ -103,7 +104,7 @@ def run_elt(spark: SparkSession, sources: list[FeedSource], silver_root: str,
     feeds = Feeds(frames["basics"], frames["ratings"], frames["episodes"])
     silver = pipeline.bronze_to_silver(spark, feeds, silver_root)
     rows.append(("silver", silver.count(), True))
-    load = pipeline.silver_to_gold(spark, silver_root, gold_root)
+    load = pipeline.silver_to_gold(spark, silver_root, gold_root, view_name=gold_view)
     rows.append(("gold", load.rows, load.accepted))
     failure = None if load.accepted else "gold key check failed: NULL or repeated tconst"
     return RunResult(spark.createDataFrame(rows, REPORT_SCHEMA), failure, load)

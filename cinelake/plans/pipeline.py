@@ -148,6 +148,8 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     what was written (only ``tconst`` is read back). An accepted load is
     committed and replaces all previous rows at once; a rejected one is never
     committed, so the previous gold stays served and the violations are returned.
+    With ``view_name``, the served version is declared as a typed catalog table
+    and the view of that name points at it.
     """
     from cinelake.operators.quality import key_violations
 
@@ -164,7 +166,8 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     if accepted:
         tables.commit(spark, gold_root, version, rows=rows)
     if view_name:
-        read_gold(spark, gold_root).createOrReplaceTempView(view_name)
+        served = tables.current_version(spark, gold_root)
+        tables.register_version(spark, view_name, served, S.GOLD_SCHEMA, S.PARTITION_COLUMN)
     return GoldLoad(written, violations, accepted, rows, version)
 
 

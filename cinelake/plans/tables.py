@@ -78,3 +78,27 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
     """The commit log of ``root``: one row per committed version."""
     return spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMITS}")
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def register_version(spark: SparkSession, name: str, version: str, schema: T.StructType,
+                     partition_by: str | None = None) -> str:
+    """Declare an external Parquet table over one version and point view ``name`` at it.
+
+    The table for a version is created only if absent (its partitions are
+    recovered from the folder names); the view is replaced, so readers of
+    ``name`` switch to the new version at once. Returns the version's table name.
+    """
+    suffix = version.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    table = f"{name}__{suffix}"
+    partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` ({_ddl(schema)}) USING parquet{partitioned} "
+              f"LOCATION '{version}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
+    columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM `{table}`")
+    return table

@@ -29,6 +29,19 @@ def test_silver_then_gold_publishes_when_the_key_holds(spark, tmp_path):
     assert load.accepted and load.rows == 6
     assert {tuple(r) for r in pipeline.read_gold(spark, gold).collect()} == EXPECTED_GOLD
     assert spark.table("gold_titles").count() == 6
+    assert dict(spark.table("gold_titles").dtypes)["isAdult"] == "boolean"
+
+
+def test_gold_view_follows_each_accepted_load(spark, tmp_path):
+    silver, gold = _roots(tmp_path)
+    pipeline.bronze_to_silver(spark, _feeds(spark), silver)
+    pipeline.silver_to_gold(spark, silver, gold, view_name="gold_titles_v")
+    pipeline.bronze_to_silver(spark, _feeds(spark, basics=BASICS[1:]), silver)
+    pipeline.silver_to_gold(spark, silver, gold, view_name="gold_titles_v")
+    assert spark.table("gold_titles_v").count() == 5
+    pipeline.bronze_to_silver(spark, _feeds(spark, ratings=RATINGS + [("tt2", "1.0", "1")]), silver)
+    assert not pipeline.silver_to_gold(spark, silver, gold, view_name="gold_titles_v").accepted
+    assert spark.table("gold_titles_v").count() == 5
 
 
 def test_repeated_key_is_rejected_and_previous_gold_stays(spark, tmp_path):
