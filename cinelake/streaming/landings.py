@@ -1,11 +1,13 @@
 """Streaming ingestion of feed landings into the keyed title table.
 
 Lines of landed files stream in, in any order. Each batch is first staged
-exactly once; landings are then applied in name order once they are sealed:
-a landing is sealed when a later-named landing has begun to arrive (landings
-arrive as dated snapshots) or when the caller declares the stream complete.
-Applying runs the feed audit and header checks, merges the landing into the
-keyed table and records it, so no landing is applied twice across restarts.
+exactly once; a landing is then applied once it is sealed: when a
+later-named landing has begun to arrive (landings arrive as dated
+snapshots) or when the caller declares the stream complete. Applying runs
+the feed audit and header checks, merges the landing into the keyed table
+(a key keeps the row of its latest-named landing, so the order of
+application does not matter) and records it, so no landing is applied twice
+across restarts.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake import schemas as S
-from cinelake.plans.landings import apply_landings, last_applied, read_keyed_table
+from cinelake.plans.landings import apply_landings, applied_landings, read_keyed_table
 from cinelake.streaming.parts import BatchParts
 
 
@@ -37,10 +39,10 @@ def apply_sealed(spark: SparkSession, root: str, complete: bool = False) -> Data
     Staged lines are partitioned by landing, so only the folders of landings
     not applied yet are read.
     """
-    last = last_applied(spark, f"{root.rstrip('/')}/titles")
+    done = [r["landing"] for r in applied_landings(spark, f"{root.rstrip('/')}/titles").collect()]
     lines = _staged(root).read(spark).drop("batch")
-    if last is not None:
-        lines = lines.where(F.col("landing") > F.lit(last))
+    if done:
+        lines = lines.where(~F.col("landing").isin(done))
     if not complete:
         newest = lines.agg(F.max("landing")).first()[0]
         if newest is None:

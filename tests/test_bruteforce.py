@@ -244,3 +244,13 @@ def test_vote_quantiles_are_present_values_near_their_ranks(spark, medium):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 0)
+
+
+def test_landings_applied_in_reverse_order_give_the_same_table(spark, medium, tmp_path):
+    lines = read_table(spark, os.path.join(medium, "feed_lines.parquet"), S.FEED_LINES_SCHEMA)
+    names = sorted(r.landing for r in lines.select("landing").distinct().collect())
+    root = str(tmp_path / "titles")
+    for name in reversed(names):
+        landings.apply_landings(spark, lines.where(F.col("landing") == name), root)
+    got = {tuple(r) for r in landings.read_keyed_table(spark, root).collect()}
+    assert got == {tuple(r) for r in jobs.landing_upsert_gold(spark, medium).collect()}
