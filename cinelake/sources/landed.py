@@ -40,38 +40,51 @@ def feed_width(feed: Column | str) -> Column:
     return out
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per landed file: found header, expected header, header_ok and crlf endings."""
-    found = F.max(F.when(F.col("line_no") == 1, stripped_line()))
+def file_facts(lines: DataFrame) -> DataFrame:
+    """Per landed file, from one aggregation over its lines: the found and expected
+    header, header_ok, whether every line ends in a carriage return, and the
+    number of non-empty data lines."""
+    text = stripped_line()
     return (lines.groupBy("landing", "feed")
-            .agg(found.alias("found"), F.bool_and(F.col("line").endswith("\r")).alias("crlf"))
+            .agg(F.max(F.when(F.col("line_no") == 1, text)).alias("found"),
+                 F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
+                 F.count_if((F.col("line_no") != 1) & (text != "")).alias("data_rows"))
             .withColumn("expected", expected_header("feed"))
-            .withColumn("header_ok", F.coalesce(F.col("found") == F.col("expected"), F.lit(False)))
-            .select("landing", "feed", "found", "expected", "header_ok", "crlf"))
+            .withColumn("header_ok", F.coalesce(F.col("found") == F.col("expected"), F.lit(False))))
+
+
+def file_headers(lines: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Per landed file: found header, expected header, header_ok and crlf endings."""
+    facts = file_facts(lines) if facts is None else facts
+    return facts.select("landing", "feed", "found", "expected", "header_ok", "crlf")
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
+def rejected_files(lines: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Quarantine list: files of known feeds whose header differs from the expected one."""
-    return (file_headers(lines).where(F.col("expected").isNotNull() & ~F.col("header_ok"))
+    return (file_headers(lines, facts).where(F.col("expected").isNotNull() & ~F.col("header_ok"))
             .select("landing", "feed", "found", "expected",
                     F.lit("header differs from the feed's columns").alias("reason")))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines after line 1 of accepted files: landing, feed, line_no, text (CR removed)."""
-    accepted = file_headers(lines).where(F.col("header_ok")).select("landing", "feed")
+def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Lines after line 1 of the given files (default: every accepted file), CR removed.
+
+    ``files`` is a small (landing, feed) table; the lines are semi-joined to it.
+    """
+    if files is None:
+        files = file_facts(lines).where(F.col("header_ok")).select("landing", "feed")
     return (lines.where(F.col("line_no") > 1)
-            .join(accepted, ["landing", "feed"], "left_semi")
+            .join(files, ["landing", "feed"], "left_semi")
             .select("landing", "feed", "line_no", stripped_line().alias("text")))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Non-empty data lines of accepted files split at every tab into the header's width.
 
     Quotes are ordinary characters and nothing is trimmed; an empty field is
     NULL. ``n_fields`` is the count before cutting or padding.
     """
-    body = data_lines(lines).where(F.col("text") != "")
+    body = data_lines(lines, files).where(F.col("text") != "")
     parts = F.split(F.col("text"), "\t", -1)
     max_width = max(len(c) for c in S.FEED_COLUMNS.values())
     padded = F.slice(F.array(*[F.nullif(F.get(parts, i), F.lit("")) for i in range(max_width)]),
