@@ -188,11 +188,11 @@ def rating_history(updates: DataFrame) -> DataFrame:
     bucketed = distinct.withColumn("bucket", F.floor(F.unix_seconds("event_time") / SECONDS_PER_HOUR))
     in_bucket = Window.partitionBy("tconst", "bucket").orderBy(*ORDER)
     local = bucketed.withColumn("next_time", F.lead("event_time").over(in_bucket))
-    firsts = (bucketed.groupBy("tconst", "bucket")
-              .agg(F.min(F.struct("event_time", "update_id")).alias("first")))
+    # grouped on the window's own partitioning, so no further shuffle of the updates
+    firsts = local.groupBy("tconst", "bucket").agg(F.min("event_time").alias("first_time"))
     across = Window.partitionBy("tconst").orderBy("bucket")
     next_first = firsts.select("tconst", "bucket",
-                               F.lead("first.event_time").over(across).alias("bucket_next_time"))
+                               F.lead("first_time").over(across).alias("bucket_next_time"))
     joined = local.join(next_first, ["tconst", "bucket"], "left")
     valid_to = F.coalesce(F.col("next_time"), F.col("bucket_next_time"))
     return joined.select(
