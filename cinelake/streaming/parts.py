@@ -6,6 +6,10 @@ table only through a commit record for that batch id; a batch id already
 committed is skipped. Readers take the first committed attempt of every
 batch, so each batch counts exactly once. Nothing is deleted: folders of
 failed attempts stay unreferenced.
+
+Compaction bounds the cost of reading: the merged rows of all batches up to
+an id are written once as a base version, and readers then take that base
+plus only the parts of later batches.
 """
 
 from __future__ import annotations
@@ -18,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_BASE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("upto", T.LongType(), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType(), False),
     T.StructField("attempt", T.StringType(), False),
@@ -67,19 +76,62 @@ class BatchParts:
          .coalesce(1).write.mode("append").json(self._log))
         return True
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows, with the ``batch`` id they were written by.
+    def base(self, spark: SparkSession) -> tuple[str, int] | None:
+        """Path and last batch id of the newest compacted base, if any."""
+        try:
+            log = spark.read.schema(_BASE_SCHEMA).json(f"{self.root}/_base")
+            newest = log.orderBy(F.col("upto").desc(), F.col("committed_at").desc()).limit(1).collect()
+        except AnalysisException:
+            return None
+        return (newest[0]["path"], newest[0]["upto"]) if newest else None
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The greatest committed batch id."""
+        return self.commits(spark).agg(F.max("batch")).first()[0]
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """All committed rows (batches up to ``upto`` if given), with their ``batch`` id.
 
-        A filter on the partition column prunes the folders that are read.
+        Rows of the compacted base carry the base's last batch id. A filter on
+        the partition column prunes the folders that are read.
         """
         data = [f for f in self.schema.fields if f.name != self.partition_by]
         part = [f for f in self.schema.fields if f.name == self.partition_by]
         full = T.StructType(data + [T.StructField("batch", T.LongType()),
                                     T.StructField("attempt", T.StringType())] + part)
+        out_cols = [f.name for f in self.schema.fields] + ["batch"]
+        base = self.base(spark)
         try:
             rows = spark.read.schema(full).parquet(f"{self.root}/parts")
             rows.schema
+            chosen = self.commits(spark).select("batch", "attempt")
+            rows = rows.join(chosen, ["batch", "attempt"], "left_semi").select(*out_cols)
         except AnalysisException:
-            return spark.createDataFrame([], full).drop("attempt")
-        chosen = self.commits(spark).select("batch", "attempt")
-        return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+            rows = spark.createDataFrame([], full).select(*out_cols)
+        if base is not None:
+            path, base_upto = base
+            rows = rows.where(F.col("batch") > base_upto).unionByName(
+                spark.read.schema(self.schema).parquet(path).withColumn("batch", F.lit(base_upto)))
+        if upto is not None:
+            rows = rows.where(F.col("batch") <= upto)
+        return rows
+
+    def compact(self, spark: SparkSession, merge) -> int | None:
+        """Write ``merge(rows)`` over all batches up to the last committed one as the new base.
+
+        ``merge`` turns rows with a ``batch`` column into the table's merged
+        rows in this table's schema; it must give the same answer on the base
+        plus later parts as on all parts. Returns the last batch id included.
+        """
+        upto = self.last_batch(spark)
+        if upto is None:
+            return None
+        path = f"{self.root}/base/v-{uuid.uuid4().hex}"
+        writer = merge(self.read(spark, upto)).select(*[f.name for f in self.schema.fields]).write
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.mode("errorifexists").parquet(path)
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        (spark.createDataFrame([(path, upto, now)], _BASE_SCHEMA)
+         .coalesce(1).write.mode("append").json(f"{self.root}/_base"))
+        return upto

@@ -64,15 +64,18 @@ def ingest_updates(stream: DataFrame, table_root: str, checkpoint: str,
     return _run(stream, checkpoint, lambda df, bid: parts.write(dedupe_updates(df), bid), available_now)
 
 
-def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
-    """The ingest table: one row per update with its first landing and all its deliveries."""
-    parts = BatchParts(table_root, INGEST_SCHEMA).read(spark)
+def _merge_ingested(parts: DataFrame) -> DataFrame:
     return (parts.groupBy(*UPDATE_IDENTITY)
             .agg(F.min("first_landed_at").alias("first_landed_at"),
                  F.sum("deliveries").cast("int").alias("deliveries"))
             .select(*[f.name for f in INGEST_SCHEMA.fields]))
 
 
+def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
+    """The ingest table: one row per update with its first landing and all its deliveries."""
+    return _merge_ingested(BatchParts(table_root, INGEST_SCHEMA).read(spark))
+
+
 # --- keyed latest rating --------------------------------------------------------------
 
 def track_latest(stream: DataFrame, table_root: str, checkpoint: str,
@@ -92,6 +95,15 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     return latest_per_title(BatchParts(table_root, LATEST_SCHEMA).read(spark))
 
 
+def _latest_revision(parts: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
+    """Per key, the row written by the greatest batch."""
+    rest = [f.name for f in schema.fields if f.name not in key]
+    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), "batch")
+    return (parts.groupBy(*key).agg(latest.alias("r"))
+            .select(*[f.name if f.name in key else F.col(f"r.{f.name}").alias(f.name)
+                      for f in schema.fields]))
+
+
 # --- hourly votes with revisions --------------------------------------------------------
 
 SEEN_SCHEMA = T.StructType(INGEST_SCHEMA.fields[:5] + [T.StructField("day", T.DateType())])
@@ -133,10 +145,7 @@ def hourly_votes(stream: DataFrame, table_root: str, checkpoint: str,
 def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
     """Each window's most recent revision."""
     parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HOURLY_SCHEMA).read(spark)
-    cols = [f.name for f in HOURLY_SCHEMA.fields]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols[2:]]), "batch")
-    return (parts.groupBy("tconst", "window_start").agg(latest.alias("r"))
-            .select("tconst", "window_start", *[F.col(f"r.{c}").alias(c) for c in cols[2:]]))
+    return _latest_revision(parts, ["tconst", "window_start"], HOURLY_SCHEMA)
 
 
 # --- final hourly counts behind a watermark ----------------------------------------------
@@ -170,14 +179,13 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
+_HISTORY_KEY = ["tconst", "update_id", "averageRating", "numVotes", "valid_from"]
+
+
 def read_history(spark: SparkSession, table_root: str) -> DataFrame:
     """The history table: every row in its most recent revision."""
     parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HISTORY_SCHEMA).read(spark)
-    ident = ["tconst", "update_id", "averageRating", "numVotes", "valid_from"]
-    latest = F.max_by(F.struct("valid_to", "is_current"), "batch")
-    return (parts.groupBy(*ident).agg(latest.alias("r"))
-            .select(*[f.name if f.name in ident else F.col(f"r.{f.name}").alias(f.name)
-                      for f in HISTORY_SCHEMA.fields]))
+    return _latest_revision(parts, _HISTORY_KEY, HISTORY_SCHEMA)
 
 
 def maintain_history(stream: DataFrame, table_root: str, checkpoint: str,
@@ -197,3 +205,32 @@ def maintain_history(stream: DataFrame, table_root: str, checkpoint: str,
         parts.write(revise_history(read_history(spark, table_root), df), batch_id)
 
     return _run(stream, checkpoint, handle, available_now)
+
+
+
+# --- compaction -------------------------------------------------------------------------
+
+def compact(spark: SparkSession, table_root: str, kind: str) -> int | None:
+    """Fold the committed batches of a streaming table into a new base version.
+
+    ``kind`` names the table written by ``ingest_updates`` (``ingest``),
+    ``track_latest`` (``latest``), ``hourly_votes`` (``hourly``) or
+    ``maintain_history`` (``history``). Reads afterwards touch the base and
+    later batches only; results are unchanged. Safe while the stream runs:
+    only batches committed before the call are folded. Returns the last
+    batch id folded in.
+    """
+    root = table_root.rstrip("/")
+    if kind == "ingest":
+        return BatchParts(root, INGEST_SCHEMA).compact(spark, _merge_ingested)
+    if kind == "latest":
+        return BatchParts(root, LATEST_SCHEMA).compact(spark, latest_per_title)
+    if kind == "hourly":
+        BatchParts(f"{root}/_seen", SEEN_SCHEMA, partition_by="day").compact(
+            spark, lambda rows: rows.select(*[f.name for f in SEEN_SCHEMA.fields]).distinct())
+        return BatchParts(f"{root}/revisions", HOURLY_SCHEMA).compact(
+            spark, lambda rows: _latest_revision(rows, ["tconst", "window_start"], HOURLY_SCHEMA))
+    if kind == "history":
+        return BatchParts(f"{root}/revisions", HISTORY_SCHEMA).compact(
+            spark, lambda rows: _latest_revision(rows, _HISTORY_KEY, HISTORY_SCHEMA))
+    raise ValueError(f"unknown streaming table kind: {kind}")

@@ -36,20 +36,23 @@ def _stage(spark, rows, folder, cuts):
         spark.createDataFrame(part, S.RATING_UPDATES_SCHEMA).write.parquet(f"{folder}/slice-{i:03d}")
 
 
-def _run_twice(spark, tmp_path, start):
+def _run_twice(spark, tmp_path, start, kind=None):
+    """Run over the first half, stop, optionally compact, then restart over the rest."""
     rows = _made_up_updates()
     source, table, cp = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "cp")
     half = len(rows) // 2
     ordered = sorted(rows, key=lambda r: r[5])
     _stage(spark, ordered[:half], source, [5, 11])
     start(ratings.change_feed_stream(spark, f"{source}/*", 1), table, cp).awaitTermination()
+    if kind:
+        assert ratings.compact(spark, table, kind) is not None
     spark.createDataFrame(ordered[half:], S.RATING_UPDATES_SCHEMA).write.parquet(f"{source}/slice-900")
     start(ratings.change_feed_stream(spark, f"{source}/*", 1), table, cp).awaitTermination()
     return rows, table
 
 
 def test_ingest_holds_each_update_once(spark, tmp_path):
-    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.ingest_updates(s, t, c, True))
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.ingest_updates(s, t, c, True), "ingest")
     want = {tuple(r) for r in dedupe_updates(spark.createDataFrame(rows, S.RATING_UPDATES_SCHEMA)).collect()}
     got = {tuple(r) for r in ratings.read_ingested(spark, table).collect()}
     assert got == want
@@ -57,14 +60,14 @@ def test_ingest_holds_each_update_once(spark, tmp_path):
 
 
 def test_latest_rating_survives_restart(spark, tmp_path):
-    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.track_latest(s, t, c, True))
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.track_latest(s, t, c, True), "latest")
     want = {tuple(r) for r in latest_per_title(spark.createDataFrame(rows, S.RATING_UPDATES_SCHEMA)).collect()}
     assert {tuple(r) for r in ratings.read_latest(spark, table).collect()} == want
 
 
 def test_hourly_votes_count_late_rows_and_redeliveries_once(spark, tmp_path):
     rows, table = _run_twice(spark, tmp_path,
-                             lambda s, t, c: ratings.hourly_votes(s, t, c, available_now=True))
+                             lambda s, t, c: ratings.hourly_votes(s, t, c, available_now=True), "hourly")
     windows = {}
     for uid, title, rating, votes, ev, _ in {r[:5] + (None,) for r in rows}:
         start = ev.replace(minute=0, second=0)
@@ -83,7 +86,8 @@ def test_hourly_votes_count_late_rows_and_redeliveries_once(spark, tmp_path):
 
 def test_history_maintained_incrementally_equals_the_batch_history(spark, tmp_path):
     from cinelake.operators.changefeed import apply_revisions, rating_history, revise_history
-    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.maintain_history(s, t, c, True))
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.maintain_history(s, t, c, True),
+                             "history")
     want = {tuple(r) for r in rating_history(spark.createDataFrame(rows, S.RATING_UPDATES_SCHEMA)).collect()}
     assert {tuple(r) for r in ratings.read_history(spark, table).collect()} == want
     # the same through the batch revision helpers, feeding the late rows last
