@@ -66,11 +66,15 @@ class RunResult:
 def _read(spark: SparkSession, src: FeedSource) -> DataFrame | None:
     """The feed, or None when a required feed is missing (a missing optional one is empty).
 
-    Only a missing path counts as missing; any other read error propagates.
+    A missing path counts as missing, and so does a tab-separated file without
+    a single line (zero bytes): it has no header. A header-only file is
+    present with no rows. Any other read error propagates.
     """
     try:
         if src.fmt == "parquet":
             return spark.read.schema(src.schema).parquet(src.path)
+        if not spark.read.text(src.path).take(1):
+            return None if src.required else spark.createDataFrame([], src.schema)
         return scan_tsv(spark, src.path, src.schema)
     except AnalysisException as err:
         if not is_missing_path(err):

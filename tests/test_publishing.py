@@ -151,3 +151,35 @@ def test_run_elt_from_tsv_files(spark, tmp_path):
                       "silver": (6, True), "gold": (6, True)}
     gold_rows = {r.tconst: r for r in pipeline.read_gold(spark, gold).collect()}
     assert gold_rows["tt3"].parentTconst is None and gold_rows["tt1"].numVotes == 1200
+
+
+def _bronze(tmp_path, files):
+    bronze = tmp_path / "bronze"
+    bronze.mkdir()
+    for name, (cols, rows) in files.items():
+        with open(bronze / name, "w", encoding="utf-8") as fh:
+            if cols is not None:
+                fh.write("\t".join(cols) + "\n")
+                for row in rows:
+                    fh.write("\t".join("" if v is None else v for v in row) + "\n")
+    return str(bronze)
+
+
+def test_zero_byte_required_feed_counts_as_missing(spark, tmp_path):
+    bronze = _bronze(tmp_path, {S.BASICS_FILE: (S.BASICS_COLUMNS, BASICS), S.RATINGS_FILE: (None, [])})
+    silver, gold = _roots(tmp_path)
+    result = elt.run_elt(spark, elt.file_feeds(bronze), silver, gold)
+    assert result.failure == "missing required feeds: ratings"
+    assert tables.current_version(spark, silver) is None  # nothing was written
+
+
+def test_header_only_feeds_are_present_and_empty(spark, tmp_path):
+    bronze = _bronze(tmp_path, {S.BASICS_FILE: (S.BASICS_COLUMNS, BASICS),
+                                S.RATINGS_FILE: (S.RATINGS_COLUMNS, []),
+                                S.EPISODE_FILE: (S.EPISODE_COLUMNS, [])})
+    silver, gold = _roots(tmp_path)
+    result = elt.run_elt(spark, elt.file_feeds(bronze), silver, gold)
+    report = {r.layer: (r.rows, r.ok) for r in result.report.collect()}
+    assert report == {"basics": (6, True), "ratings": (0, True), "episodes": (0, True),
+                      "silver": (6, True), "gold": (6, True)}
+    assert pipeline.read_gold(spark, gold).where(F.col("averageRating").isNotNull()).count() == 0
