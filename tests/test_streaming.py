@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cinelake import schemas as S
 from cinelake.operators.changefeed import dedupe_updates, latest_per_title
 from cinelake.streaming import ratings
@@ -97,3 +99,57 @@ def test_history_maintained_incrementally_equals_the_batch_history(spark, tmp_pa
     rest = spark.createDataFrame(ordered[20:], S.RATING_UPDATES_SCHEMA)
     merged = apply_revisions(history, revise_history(history, rest))
     assert {tuple(r) for r in merged.collect()} == want
+
+
+def test_watermarked_counts_emit_final_windows_and_drop_rows_after_the_watermark(spark, tmp_path):
+    source, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def rows(items):
+        return spark.createDataFrame(
+            [(uid, t, 5.0, 1, ev, ev + dt.timedelta(seconds=1)) for uid, t, ev in items], S.RATING_UPDATES_SCHEMA)
+
+    # made-up updates: two in the 10:00 hour (one redelivered), then time moves on by a day;
+    # each slice arrives in its own run, so the arrival order is fixed
+    slices = [
+        [(1, "tt1", T0), (2, "tt1", T0 + dt.timedelta(minutes=5)), (2, "tt1", T0 + dt.timedelta(minutes=5))],
+        [(3, "tt1", T0 + dt.timedelta(days=1))],
+        [(4, "tt1", T0 + dt.timedelta(minutes=30))],  # arrives after the watermark passed 11:00
+        [(5, "tt1", T0 + dt.timedelta(days=2))],
+    ]
+    for n, items in enumerate(slices):
+        rows(items).write.parquet(f"{source}/s{n}")
+        ratings.hourly_counts_with_watermark(ratings.change_feed_stream(spark, f"{source}/*"), out, cp,
+                                             available_now=True).awaitTermination()
+    got = {(r.tconst, r.window_start, r.updates) for r in spark.read.parquet(out).collect()}
+    assert ("tt1", T0, 2) in got  # final count of the 10:00 window: the late update 4 was dropped
+    assert ("tt1", T0 + dt.timedelta(days=1), 1) in got
+
+
+def test_landing_stream_equals_the_batch_upsert(spark, tmp_path):
+    from cinelake.plans.landings import upsert_landings
+    from cinelake.streaming import landings as landing_stream
+
+    def lines(landing, feed, rows):
+        header = "\t".join(S.FEED_COLUMNS[feed])
+        return [(landing, feed, i + 1, text) for i, text in enumerate([header] + rows)]
+
+    # made-up landings: a title changes, a new title arrives, a landing misses its ratings file
+    b, r = S.BASICS_FILE, S.RATINGS_FILE
+    data = (lines("2025-01-01-00000", b, ["tt1\tmovie\tOne\tOne\t0\t2001\t\\N\t90\tDrama",
+                                         "tt2\tshort\tTwo\tTwo\t0\t2002\t\\N\t10\tComedy"])
+            + lines("2025-01-01-00000", r, ["tt1\t7.0\t10"])
+            + lines("2025-01-08-00001", b, ["tt1\tmovie\tOne (cut)\tOne\t0\t2001\t\\N\t95\tDrama",
+                                           "tt3\tmovie\tThree\tThree\t0\t2003\t\\N\t80\tHorror"])
+            + lines("2025-01-08-00001", r, ["tt3\t6.0\t5"])
+            + lines("2025-01-15-00002", b, ["tt2\tshort\tGone\tGone\t0\t2002\t\\N\t10\tComedy"]))
+    frame = spark.createDataFrame([(i,) + row for i, row in enumerate(data)], S.FEED_LINES_SCHEMA)
+    source, root, cp = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "cp")
+    for n, landing in enumerate(sorted({row[0] for row in data})):
+        frame.where(F.col("landing") == landing).write.parquet(f"{source}/s{n}")
+        landing_stream.ingest_landings(landing_stream.feed_lines_stream(spark, f"{source}/*"), root, cp,
+                                       available_now=True).awaitTermination()
+    landing_stream.apply_sealed(spark, root, complete=True)
+    got = {tuple(r) for r in landing_stream.read_titles(spark, root).collect()}
+    assert got == {tuple(r) for r in upsert_landings(frame).collect()}
+    assert {r.tconst: r.primaryTitle for r in landing_stream.read_titles(spark, root).collect()} == {
+        "tt1": "One (cut)", "tt2": "Two", "tt3": "Three"}
