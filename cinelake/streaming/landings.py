@@ -43,12 +43,13 @@ def apply_sealed(spark: SparkSession, root: str, complete: bool = False) -> Data
     lines = _staged(root).read(spark).drop("batch")
     if done:
         lines = lines.where(~F.col("landing").isin(done))
-    if not complete:
-        newest = lines.agg(F.max("landing")).first()[0]
-        if newest is None:
-            return spark.createDataFrame([], "landing STRING, status STRING, reason STRING, "
-                                             "rejected_feeds ARRAY<STRING>")
-        lines = lines.where(F.col("landing") < F.lit(newest))
+    staged = sorted(r["landing"] for r in lines.select("landing").distinct().collect())
+    newest = max(staged + done, default=None)
+    sealed = staged if complete else [name for name in staged if name < newest]
+    if not sealed:
+        return spark.createDataFrame([], "landing STRING, status STRING, reason STRING, "
+                                         "rejected_feeds ARRAY<STRING>")
+    lines = lines.where(F.col("landing").isin(sealed))
     return apply_landings(spark, lines, f"{root.rstrip('/')}/titles")
 
 
