@@ -41,16 +41,23 @@ def feed_width(feed: Column | str) -> Column:
 
 
 def file_facts(lines: DataFrame) -> DataFrame:
-    """Per landed file, from one aggregation over its lines: the found and expected
-    header, header_ok, whether every line ends in a carriage return, and the
-    number of non-empty data lines."""
+    """Per landed file: the found and expected header, header_ok, whether every
+    line ends in a carriage return, and the number of non-empty data lines.
+
+    The counts are one hash aggregation over all lines; the header comes from
+    the line-1 rows alone (a filter the Parquet scan applies), so no string is
+    aggregated over every line.
+    """
     text = stripped_line()
-    return (lines.groupBy("landing", "feed")
-            .agg(F.max(F.when(F.col("line_no") == 1, text)).alias("found"),
-                 F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
-                 F.count_if((F.col("line_no") != 1) & (text != "")).alias("data_rows"))
+    counts = (lines.groupBy("landing", "feed")
+              .agg(F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
+                   F.count_if((F.col("line_no") != 1) & (text != "")).alias("data_rows")))
+    headers = (lines.where(F.col("line_no") == 1)
+               .groupBy("landing", "feed").agg(F.max(text).alias("found")))
+    return (counts.join(headers, ["landing", "feed"], "left")
             .withColumn("expected", expected_header("feed"))
-            .withColumn("header_ok", F.coalesce(F.col("found") == F.col("expected"), F.lit(False))))
+            .withColumn("header_ok", F.coalesce(F.col("found") == F.col("expected"), F.lit(False)))
+            .select("landing", "feed", "found", "crlf", "data_rows", "expected", "header_ok"))
 
 
 def file_headers(lines: DataFrame, facts: DataFrame | None = None) -> DataFrame:
