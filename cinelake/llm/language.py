@@ -30,60 +30,69 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language, in the order of ``languages``."""
+    """Rows of log frequencies per language for known words and n-grams."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_rows: np.ndarray
+    grams: dict[str, int]
+    gram_rows: np.ndarray
 
     def word_score(self, word: str) -> np.ndarray:
         if (known := self.words.get(word)) is not None:
-            return known
-        total, at, padded = np.zeros(len(self.languages)), 0, f"<{word}>"
+            return self.word_rows[known]
+        rows, down, at, padded = [], 0, 0, f"<{word}>"
         while at < len(padded):
             for size in range(min(LONGEST_GRAM, len(padded) - at), 0, -1):
                 if (known := self.grams.get(padded[at:at + size])) is not None:
-                    total += known + (LONGEST_GRAM - size) * BACKOFF
+                    rows.append(known)
+                    down += LONGEST_GRAM - size
                     break
             at += size
-        return total
+        return self.gram_rows[rows].sum(0) + down * BACKOFF
 
-    def stretch_score(self, stretch: str) -> tuple[np.ndarray, int]:
+    def stretch_score(self, stretch: str) -> tuple[np.ndarray | float, int]:
         """Scores of the words in a stretch without spaces, and their number."""
         found = _LETTERS.findall(stretch.lower())
-        return sum(map(self.word_score, found), np.zeros(len(self.languages))), len(found)
+        return sum(map(self.word_score, found)), len(found)
 
 
-def _frequencies(counts: DataFrame, most: int, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies of the ``most`` frequent terms, from rows (term, lang, n)."""
-    totals = {row.lang: row.n for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    terms = (counts.groupBy("term").agg(F.sum("n").alias("n"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by_lang")).orderBy(F.desc("n"), "term").limit(most))
-    return {term: np.array([math.log((by_lang.get(lang, 0) + 0.1) / (totals.get(lang, 0) + 0.1 * most))
-                            for lang in languages]) for term, _, by_lang in terms.collect()}
+def _frequencies(counts: dict[str, np.ndarray], most: int) -> tuple[dict[str, int], np.ndarray]:
+    """The most frequent terms, numbered, with smoothed log frequencies per language."""
+    terms = sorted(counts, key=lambda term: (-counts[term].sum(), term))[:most]
+    rows = np.array([counts[term] for term in terms]) + 0.1
+    return {term: i for i, term in enumerate(terms)}, np.log(rows / rows.sum(0)).astype(np.float32)
 
 
 def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit a model on rows (text, lang) with a language.
 
-    About ``training_documents`` rows are drawn at random; counting their words
-    is Spark's work, and the driver gets only the most frequent terms. Without training rows the model knows no language.
+    About ``training_documents`` rows are drawn at random. Spark counts their
+    words; the driver gets the ``KNOWN_WORDS`` most frequent ones and derives the
+    n-grams from these. Without training rows the model knows no language.
     """
     rows = labelled.where("lang is not null and text is not null")
     share = min(1.0, training_documents / max(1, rows.count()))
-    words = keep(rows.sample(share, seed=7).select(
-        "lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("term"))
-        .groupBy("lang", "term").agg(F.count("*").alias("n")))
-    languages = sorted(row.lang for row in words.select("lang").distinct().collect())
-    padded = F.concat(F.lit("<"), "term", F.lit(">"))
-    sizes = F.array(*[F.lit(i) for i in range(1, LONGEST_GRAM + 1)])
-    grams = F.flatten(F.transform(sizes, lambda size: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1))),
-        lambda at: F.substring(padded, at, size))))
-    counted = (words.select("lang", "n", F.explode(grams).alias("term"))
-               .groupBy("lang", "term").agg(F.sum("n").alias("n")))
-    return LanguageModel(languages, _frequencies(words, KNOWN_WORDS, languages),
-                         _frequencies(counted, KNOWN_GRAMS, languages))
+    counted = keep(rows.sample(share, seed=7).select(
+        "lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
+        .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    languages = sorted(row.lang for row in counted.select("lang").distinct().collect())
+    if not languages:
+        none = np.zeros((0, 0), np.float32)
+        return LanguageModel([], {}, none, {}, none)
+    words = (counted.groupBy("word").agg(
+        *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages],
+        F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect())
+    by_word = {row[0]: np.array(row[1:-1], float) for row in words}
+    by_gram: dict[str, np.ndarray] = {}
+    for word, n in by_word.items():
+        padded = f"<{word}>"
+        for gram in {padded[i:i + size] for size in range(1, LONGEST_GRAM + 1) for i in range(len(padded) - size + 1)}:
+            if (known := by_gram.get(gram)) is None:
+                by_gram[gram] = n.copy()
+            else:
+                known += n
+    return LanguageModel(languages, *_frequencies(by_word, KNOWN_WORDS), *_frequencies(by_gram, KNOWN_GRAMS))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
