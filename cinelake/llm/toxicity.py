@@ -21,18 +21,22 @@ from pyspark.sql import functions as F
 from cinelake.llm.text import WordCache, read_table
 
 FEATURE_BITS = 20
-BEGINNING = 5
+# Lengths of the word beginnings that are features beside the word itself.
+BEGINNINGS = (4, 6, 8)
 # Bound of the training sample, and the documents a feature must occur in to count.
 TRAINING_DOCUMENTS, LEAST_DOCUMENTS = 12_000, 5
+# Standard deviations by which a feature's toxic documents must differ from the expected number.
+BEYOND_CHANCE = 6.0
 GRADES = 4
 _MARKS = b".,;:!?\"'()[]*#$%&<>|~_-"
 
 
 class SeverityModel(NamedTuple):
-    """Feature weights and ascending thresholds."""
+    """Feature weights, ascending thresholds, and the position from which a document counts as toxic."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    cut: float
 
 
 def _word_features(word: bytes) -> tuple[int, ...]:
@@ -40,7 +44,8 @@ def _word_features(word: bytes) -> tuple[int, ...]:
     if not plain:
         return ()
     hashed = lambda value: xxhash.xxh3_64_intdigest(value) >> (64 - FEATURE_BITS)
-    return hashed(plain), hashed(b"^" + plain.decode(errors="replace")[:BEGINNING].encode())
+    letters = plain.decode(errors="replace")
+    return hashed(plain), *(hashed(f"{n}^{letters[:n]}".encode()) for n in BEGINNINGS if len(letters) >= n)
 
 
 def features(text: str | None, cache: WordCache) -> np.ndarray:
@@ -71,10 +76,13 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 300, penalty:
     size = 1 << FEATURE_BITS
     lengths = np.array([len(r) for r in rows])
     if not lengths.sum():
-        return SeverityModel(np.zeros(size, np.float32), np.full(GRADES - 1, np.inf))
+        return SeverityModel(np.zeros(size, np.float32), np.full(GRADES - 1, np.inf), np.inf)
     columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
+    # only features tied to a label beyond chance; others would let the fit memorise its documents
     often = np.bincount(columns, minlength=size)
-    used = (often >= LEAST_DOCUMENTS) & (often <= 0.2 * len(rows))
+    toxic = (grades > 0).mean()
+    surplus = np.bincount(columns, (grades > 0)[owner], size) - toxic * often
+    used = (often >= LEAST_DOCUMENTS) & (np.abs(surplus) > BEYOND_CHANCE * np.sqrt(often * toxic * (1 - toxic)))
     kept = used[columns]
     columns, owner = columns[kept], owner[kept]
     ids, columns = np.unique(columns, return_inverse=True)
@@ -92,7 +100,17 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 300, penalty:
         thresholds = np.sort(thresholds + 0.1 * turn / np.sqrt(seen_t))
     full = np.zeros(size, np.float32)
     full[ids] = weights
-    return SeverityModel(full, thresholds)
+    return SeverityModel(full, thresholds, _cut(np.bincount(owner, weights[columns], len(rows)), grades > 0))
+
+
+def _cut(position: np.ndarray, toxic: np.ndarray) -> float:
+    """The position that best separates toxic training documents, by the F1 measure."""
+    order = np.argsort(-position)
+    position, found = position[order], np.cumsum(toxic[order])
+    scores = np.where(np.append(position[1:] < position[:-1], True),
+                      2 * found / (np.arange(1, len(position) + 1) + max(1, toxic.sum())), 0)
+    best = int(scores.argmax())
+    return float((position[best] + position[min(best + 1, len(position) - 1)]) / 2)
 
 
 def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SeverityModel:
@@ -113,18 +131,18 @@ def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
 
 
 def grade(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """(doc_id, severity, toxic): expected severity from 0 to 3, and whether a grade above 0 is likelier.
+    """(doc_id, severity, toxic): expected severity from 0 to 3, and whether the text counts as toxic.
 
     NULL and empty texts have no features. Repeated rows each get their row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, (weights, thresholds) = WordCache(_word_features), shared.value
+        cache, (weights, thresholds, cut) = WordCache(_word_features), shared.value
         for batch in batches:
             position = np.array([weights[features(text, cache)].sum() for text in batch.column(1).to_pylist()])
             above = 1 / (1 + np.exp(np.clip(thresholds - position.reshape(-1, 1), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array(above[:, 0] > 0.5)],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array(position > cut)],
                                              names=["doc_id", "severity", "toxic"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
