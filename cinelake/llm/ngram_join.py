@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.bloom import MOST_KEYS, bloom_filter
 from cinelake.llm.text import WordCache, keep, read_table
 
 N_WORDS = 5
@@ -222,9 +223,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _word_hashes()
+    """(node, members) of every text with words; a task sends equal sets that follow each other once."""
+    hashes, last = _word_hashes(), None
     for batch in batches:
-        sets = [s for text in batch.column(1).to_pylist() if len(s := shingle_set(text, hashes))]
+        sets = []
+        for text in batch.column(1).to_pylist():
+            shingles = shingle_set(text, hashes)
+            if len(shingles) and (last is None or not np.array_equal(last, shingles)):
+                sets.append(shingles)
+                last = shingles
         yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()),
                                           pa.array([s.tobytes() for s in sets], pa.binary())],
                                          names=["node", "members"])
@@ -279,11 +286,23 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that link: first by size and signature, then exactly."""
-    possible = (pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
-                .join(nodes.alias("y"), F.col("b") == F.col("y.node"))
-                .where(_may_link("x", "y")).select("a", "b"))
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link: first by size and signature, then exactly.
+
+    Only documents of pairs that pass the bounds are read again for their n-grams.
+    """
+    possible = keep(pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
+                    .join(nodes.alias("y"), F.col("b") == F.col("y.node"))
+                    .where(_may_link("x", "y"))
+                    .select("a", "b", F.array("x.first_id", "y.first_id").alias("ids")))
+    wanted = keep(possible.select(F.explode("ids").alias("key")).distinct())
+    if (count := wanted.count()) <= MOST_KEYS:
+        key = F.coalesce("doc_id", F.lit(0).cast("long"))
+        read = texts.where(bloom_filter(wanted.select(F.coalesce("key", F.lit(0).cast("long")).alias("key")),
+                                        count).passes(key))
+    else:
+        read = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("key")), "left_semi")
+    sets = keep(read.mapInArrow(_sets, "node long, members binary"))
     held = (possible.join(sets.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("members").alias("members_b")), "b")
             .select("a", "b", "members_a", "members_b"))
@@ -314,20 +333,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = keep(texts.select("text").mapInArrow(_prefixes(levels), "gram long, salt short, node long")
                   .repartition("gram", "salt").sortWithinPartitions("gram", "salt", "node")
                   .mapInArrow(_shared, "gram long, node long")
-                  .join(nodes.select("node", "first_id", "n_shingles", "band"), "node"))
-    wanted = shared.select("first_id").distinct()
-    # an id may be repeated with other texts, so a set is known by its own identity
-    sets = keep(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-                .mapInArrow(_sets, "node long, members binary").dropDuplicates(["node"]))
-
+                  .join(nodes.select("node", "n_shingles", "band"), "node"))
     width = shared.groupBy("gram").agg(F.count("*").alias("n"),
                                        F.min_by("node", F.xxhash64("node", "gram")).alias("lead"))
-    tiled = keep(shared.drop("first_id").join(width.where("n > 1"), "gram"))
+    tiled = keep(shared.join(width.where("n > 1"), "gram"))
     small, large = tiled.where(F.col("n") <= SMALL_TILE), tiled.where(F.col("n") > SMALL_TILE)
     first = keep(_tile_pairs(small, small).union(
         large.where("node != lead").select(F.least("node", "lead").alias("a"),
                                            F.greatest("node", "lead").alias("b"))).distinct())
-    links = _links(first, nodes, sets)
+    links = _links(first, nodes, texts)
 
     # sets under a wide n-gram that are still apart: all but the largest component meet all the others
     apart = (large.select("gram", "node", "n_shingles", "band").join(components(links), "node", "left")
@@ -337,7 +351,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where("labels > 1").select("gram", "main"))
     apart = keep(apart.join(main, "gram"))
     rest = _tile_pairs(apart.where("label != main"), apart, F.col("l.label") != F.col("r.label"))
-    more = _links(rest.distinct().join(first, ["a", "b"], "left_anti"), nodes, sets)
+    more = _links(rest.distinct().join(first, ["a", "b"], "left_anti"), nodes, texts)
 
     joined = nodes.select("node", "first_id").join(components(links.union(more)), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))

@@ -10,11 +10,11 @@ a url needs a few bit tests and no join.
 from __future__ import annotations
 
 import string
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.bloom import MOST_KEYS, BloomFilter, bloom_filter
 from cinelake.llm.text import keep, read_table
 
 # Rules as (verdict, host/path), where a rule also covers the host's subdomains.
@@ -28,9 +28,6 @@ RULES = [
 # Words in host names of betting, adult and pill-selling sites.
 BLOCKED_WORDS = ["adult", "bet", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "sex", "slots",
                  "viagra", "xxx"]
-BITS_PER_KEY, HASHES = 12, 4
-# Beyond this many keys a filter no longer travels to every task; membership is then joined.
-MOST_KEYS = 20_000_000
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -50,40 +47,6 @@ def _fitting(rules: list[tuple[str, str]], host: Column, path: Column) -> list[t
     return out
 
 
-class BloomFilter(NamedTuple):
-    """A one-row table with the filter's words, their number and the hash seed."""
-
-    words: DataFrame
-    size: int
-    seed: int
-
-    def passes(self, key: Column) -> Column:
-        words = self.words.scalar()
-        tests = [F.getbit(F.get(words, F.shiftright(bit, 6)), F.pmod(bit, F.lit(64)).cast("int")) == 1
-                 for bit in self.bits(key)]
-        found = tests[0]
-        for test in tests[1:]:
-            found = found & test
-        return found
-
-    def bits(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(self.seed * HASHES + i)), F.lit(self.size * 64)).cast("int")
-                for i in range(HASHES)]
-
-
-def bloom_filter(keys: DataFrame, count: int, seed: int) -> BloomFilter:
-    """A filter over the ``key`` column, built by aggregating bits per word."""
-    size = -(-BITS_PER_KEY * count // 64)
-    empty = BloomFilter(keys, size, seed)
-    bits = keys.select(F.explode(F.array(*empty.bits(F.col("key")))).alias("bit"))
-    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
-    words = (bits.select(F.shiftright("bit", 6).alias("at"), one.alias("word"))
-             .union(keys.sparkSession.range(size).select(F.col("id").cast("int"), F.lit(0).cast("long")))
-             .groupBy("at").agg(F.bit_or("word").alias("word"))
-             .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]).alias("words")))
-    return BloomFilter(keep(words), size, seed)
-
-
 def filter_cascade(universe: DataFrame) -> list[BloomFilter]:
     """Filters that tell the listed keys among all rows (key, listed)."""
     inside, outside = universe.where("listed").select("key"), universe.where("not listed").select("key")
