@@ -30,11 +30,11 @@ from cinelake.llm.text import WordCache, keep, read_table
 N_WORDS = 5
 # Two sets link when PART * intersection >= SHARE * union.
 SHARE, PART = 75, 100
-SIGNATURE_WORDS = 16
+SIGNATURE_WORDS = 8
 # Frequency levels of n-grams are kept in a table of this fixed number of slots.
-LEVEL_BITS = 20
+LEVEL_BITS = 22
 # A chunk of this many n-grams is counted at once; repeats within a chunk are reported from MIN_REPEATS on.
-CHUNK, MIN_REPEATS = 3_000_000, 4
+CHUNK, MIN_REPEATS = 3_000_000, 2
 # N-grams shared by at most this many sets are paired in full at once.
 SMALL_TILE = 12
 # N-grams at or above this frequency level (a power of two) are dealt over SALTS tasks.
@@ -333,7 +333,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = keep(texts.select("text").mapInArrow(_prefixes(levels), "gram long, salt short, node long")
                   .repartition("gram", "salt").sortWithinPartitions("gram", "salt", "node")
                   .mapInArrow(_shared, "gram long, node long")
-                  .join(nodes.select("node", "n_shingles", "band"), "node"))
+                  .join(nodes.drop("first_id"), "node"))
     width = shared.groupBy("gram").agg(F.count("*").alias("n"),
                                        F.min_by("node", F.xxhash64("node", "gram")).alias("lead"))
     tiled = keep(shared.join(width.where("n > 1"), "gram"))
@@ -344,7 +344,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _links(first, nodes, texts)
 
     # sets under a wide n-gram that are still apart: all but the largest component meet all the others
-    apart = (large.select("gram", "node", "n_shingles", "band").join(components(links), "node", "left")
+    apart = (large.drop("n", "lead").join(components(links), "node", "left")
              .withColumn("label", F.coalesce("label", "node")))
     main = (apart.groupBy("gram", "label").agg(F.count("*").alias("n"))
             .groupBy("gram").agg(F.max_by("label", "n").alias("main"), F.count("*").alias("labels"))
@@ -364,7 +364,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _tile_pairs(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Pairs (a, b) of sets that share an n-gram and whose sizes allow a link.
+    """Pairs (a, b) of sets that share an n-gram and whose sizes and signatures allow a link.
 
     Sizes of linked sets lie in the same or in neighbouring bands, so each right
     row is placed in its band and in the two beside it.
@@ -374,7 +374,7 @@ def _tile_pairs(left: DataFrame, right: DataFrame, condition: Column | None = No
                                 & (F.col("l.band") == F.col("r.tile")) & (F.col("l.node") != F.col("r.node"))
                                 & (PART * F.least("l.n_shingles", "r.n_shingles")
                                    >= SHARE * F.greatest("l.n_shingles", "r.n_shingles"))
-                                & (F.lit(True) if condition is None else condition)))
+                                & (F.lit(True) if condition is None else condition) & _may_link("l", "r")))
     return met.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
 
 
