@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 YEAR_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # Gold number syntax: optional sign, digits with optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?\z"
+HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{4,}\z"
 # Accepted spellings of the adult flag, compared case-insensitively.
 TRUE_WORDS = ["1", "true", "t", "yes", "y"]
 FALSE_WORDS = ["0", "false", "f", "no", "n"]
@@ -39,10 +40,16 @@ def to_int_rounded(column: Column | str) -> Column:
     """Number text rounded half away from zero to INT (``2.5`` gives 3, ``1e2`` 100).
 
     The value goes through ``decimal(38,0)``, whose cast rounds half away from
-    zero; anything outside the 32-bit range or not in number syntax is NULL.
+    zero; anything outside the 32-bit range or not in number syntax is NULL. An
+    exponent of five or more digits is judged from the text, since writing such a
+    number out could take minutes: 0 if negative, else NULL.
     """
     c = _col(column)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,0)").try_cast("int"))
+    zero = c.rlike(r"^[+-]?[0.]+[eE]")
+    return (F.when(~c.rlike(NUMBER_PATTERN), None)
+            .when(c.rlike(r"[eE]-0*[1-9][0-9]{4,}\z") | (zero & c.rlike(HUGE_EXPONENT)), F.lit(0))
+            .when(c.rlike(HUGE_EXPONENT), None)
+            .otherwise(c.try_cast("decimal(38,0)").try_cast("int")))
 
 
 def to_double(column: Column | str) -> Column:

@@ -149,7 +149,8 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     committed and replaces all previous rows at once; a rejected one is never
     committed, so the previous gold stays served and the violations are returned.
     With ``view_name``, the served version is declared as a typed catalog table
-    and the view of that name points at it.
+    and the view of that name points at it. A rejected load leaves an existing
+    view as it is, whatever location it reads.
     """
     from cinelake.operators.quality import key_violations
 
@@ -165,7 +166,7 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     rows, accepted = int(summary["rows"]), summary["bad"] == 0
     if accepted:
         tables.commit(spark, gold_root, version, rows=rows)
-    if view_name:
+    if view_name and (accepted or not spark.catalog.tableExists(view_name)):
         served = tables.current_version(spark, gold_root)
         tables.register_version(spark, view_name, served, S.GOLD_SCHEMA, S.PARTITION_COLUMN)
     return GoldLoad(written, violations, accepted, rows, version)

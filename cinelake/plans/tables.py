@@ -11,6 +11,7 @@ the location.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 
@@ -30,16 +31,17 @@ _COMMIT_SCHEMA = T.StructType([
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder
-    is made and set as the checkpoint folder.
+    It must be visible to the driver and to every executor. Where the session
+    names none, a local session (one process) gets a temporary folder; a cluster
+    is refused, since each executor would keep its files on its own disk.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    spark_context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark_context.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark_context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         configured = tempfile.mkdtemp(prefix="cinelake-")
-        spark.sparkContext.setCheckpointDir(configured)
-        spark.conf.set("spark.checkpoint.dir", configured)
+        spark_context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

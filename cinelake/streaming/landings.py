@@ -1,25 +1,26 @@
 """Streaming ingestion of feed landings into the keyed title table.
 
-Lines of landed files stream in, in any order. Each batch is first staged
-exactly once; a landing is then applied once it is sealed: when a
-later-named landing has begun to arrive (landings arrive as dated
-snapshots) or when the caller declares the stream complete. Applying runs
-the feed audit and header checks, merges the landing into the keyed table
-(a key keeps the row of its latest-named landing, so the order of
-application does not matter) and records it, so no landing is applied twice
-across restarts.
+Lines of landed files stream in, in any order: landings may arrive interleaved,
+out of name order, and with lines that come late. Each batch is first staged
+exactly once. Then every landing that got lines is audited and built anew from all its
+lines so far, and that revision replaces the landing's earlier one. A key has the
+row of its latest-named landing. So no line is lost, whatever came before it, and a batch that runs
+again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake import schemas as S
-from cinelake.plans.landings import apply_landings, applied_landings, read_keyed_table
+from cinelake.plans.landings import landing_rows, latest_rows
 from cinelake.streaming.parts import BatchParts
 
+_ROWS_SCHEMA = T.StructType(S.GOLD_SCHEMA.fields + [T.StructField("landing", T.StringType(), True)])
+
 
 def feed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed feed lines from Parquet files arriving below ``path``."""
@@ -33,39 +34,27 @@ def _staged(root: str) -> BatchParts:
     return BatchParts(f"{root.rstrip('/')}/_staged_lines", S.FEED_LINES_SCHEMA, partition_by="landing")
 
 
-def apply_sealed(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
-    """Apply staged landings that are sealed (all of them when ``complete``).
-
-    Staged lines are partitioned by landing, so only the folders of landings
-    not applied yet are read.
-    """
-    done = [r["landing"] for r in applied_landings(spark, f"{root.rstrip('/')}/titles").collect()]
-    lines = _staged(root).read(spark).drop("batch")
-    if done:
-        lines = lines.where(~F.col("landing").isin(done))
-    staged = sorted(r["landing"] for r in lines.select("landing").distinct().collect())
-    newest = max(staged + done, default=None)
-    sealed = staged if complete else [name for name in staged if name < newest]
-    if not sealed:
-        return spark.createDataFrame([], "landing STRING, status STRING, reason STRING, "
-                                         "rejected_feeds ARRAY<STRING>")
-    lines = lines.where(F.col("landing").isin(sealed))
-    return apply_landings(spark, lines, f"{root.rstrip('/')}/titles")
+def _revisions(root: str) -> BatchParts:
+    return BatchParts(f"{root.rstrip('/')}/_landing_rows", _ROWS_SCHEMA)
 
 
 def ingest_landings(stream: DataFrame, root: str, checkpoint: str,
                     available_now: bool = False) -> StreamingQuery:
-    """Stage each batch of landed lines, then apply every newly sealed landing."""
-    staged = _staged(root)
+    """Stage each batch of landed lines, then rebuild the landings that got lines."""
+    staged, revisions = _staged(root), _revisions(root)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         staged.write(df, batch_id)
-        apply_sealed(df.sparkSession, root)
+        lines = staged.read(df.sparkSession)
+        touched = lines.where(F.col("batch") == batch_id).select("landing").distinct()
+        revisions.write(landing_rows(lines.drop("batch").join(touched, "landing", "left_semi")), batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_titles(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed title table kept by ``ingest_landings``."""
-    return read_keyed_table(spark, f"{root.rstrip('/')}/titles")
+    """The keyed title table kept by ``ingest_landings``: each landing's newest revision, merged."""
+    newest = _staged(root).read(spark).groupBy("landing").agg(F.max("batch").alias("batch"))
+    rows = _revisions(root).read(spark).join(newest, ["landing", "batch"], "left_semi")
+    return latest_rows(rows).select(*_ROWS_SCHEMA.names)

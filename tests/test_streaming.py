@@ -144,11 +144,13 @@ def test_landing_stream_equals_the_batch_upsert(spark, tmp_path):
             + lines("2025-01-15-00002", b, ["tt2\tshort\tGone\tGone\t0\t2002\t\\N\t10\tComedy"]))
     frame = spark.createDataFrame([(i,) + row for i, row in enumerate(data)], S.FEED_LINES_SCHEMA)
     source, root, cp = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "cp")
-    for n, landing in enumerate(sorted({row[0] for row in data})):
-        frame.where(F.col("landing") == landing).write.parquet(f"{source}/s{n}")
-        landing_stream.ingest_landings(landing_stream.feed_lines_stream(spark, f"{source}/*"), root, cp,
-                                       available_now=True).awaitTermination()
-    landing_stream.apply_sealed(spark, root, complete=True)
+    # the landings' lines arrive interleaved, the last-named landing first, with a stop after every slice
+    for n, part in enumerate((1, 0)):
+        for landing in sorted({row[0] for row in data}, reverse=True):
+            (frame.where((F.col("landing") == landing) & (F.col("line_id") % 2 == part))
+             .write.parquet(f"{source}/s{n}-{landing}"))
+            landing_stream.ingest_landings(landing_stream.feed_lines_stream(spark, f"{source}/*"), root, cp,
+                                           available_now=True).awaitTermination()
     got = {tuple(r) for r in landing_stream.read_titles(spark, root).collect()}
     assert got == {tuple(r) for r in upsert_landings(frame).collect()}
     assert {r.tconst: r.primaryTitle for r in landing_stream.read_titles(spark, root).collect()} == {
