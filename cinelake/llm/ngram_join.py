@@ -16,7 +16,7 @@ in different components are then compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,10 @@ LEVEL_BITS = 22
 CHUNK, MIN_REPEATS = 3_000_000, 2
 # N-grams shared by at most this many sets are paired in full at once.
 SMALL_TILE = 12
+# Wider ones are first compared with one set each, picked by one of this many random orders.
+LEADS = 16
+# Members of one component that one task compares with the sets outside it.
+BLOCK = 500
 # N-grams at or above this frequency level (a power of two) are dealt over SALTS tasks.
 HOT_LEVEL, SALTS = 9, 64
 
@@ -332,26 +336,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                              / float(np.log(PART / SHARE))).cast("int")))
     shared = keep(texts.select("text").mapInArrow(_prefixes(levels), "gram long, salt short, node long")
                   .repartition("gram", "salt").sortWithinPartitions("gram", "salt", "node")
-                  .mapInArrow(_shared, "gram long, node long")
-                  .join(nodes.drop("first_id"), "node"))
-    width = shared.groupBy("gram").agg(F.count("*").alias("n"),
-                                       F.min_by("node", F.xxhash64("node", "gram")).alias("lead"))
-    tiled = keep(shared.join(width.where("n > 1"), "gram"))
-    small, large = tiled.where(F.col("n") <= SMALL_TILE), tiled.where(F.col("n") > SMALL_TILE)
-    first = keep(_tile_pairs(small, small).union(
+                  .mapInArrow(_shared, "gram long, node long"))
+    # n-grams with the same sets would make the same pairs, so one of them stands for all
+    order = F.xxhash64("node", F.pmod("gram", F.lit(LEADS)))
+    width = (shared.groupBy("gram").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("sets"),
+                                        F.min_by("node", order).alias("lead"))
+             .where("n > 1").groupBy("n", "sets").agg(F.min(F.struct("gram", "lead")).alias("x"))
+             .select("x.gram", "n", "x.lead"))
+    tiled = keep(shared.join(width, "gram"))
+    small = tiled.where(F.col("n") <= SMALL_TILE).join(nodes, "node")
+    large = tiled.where(F.col("n") > SMALL_TILE)
+    first = keep(_tile_pairs(small, small, F.col("l.node") < F.col("r.node")).union(
         large.where("node != lead").select(F.least("node", "lead").alias("a"),
                                            F.greatest("node", "lead").alias("b"))).distinct())
     links = _links(first, nodes, texts)
-
-    # sets under a wide n-gram that are still apart: all but the largest component meet all the others
-    apart = (large.drop("n", "lead").join(components(links), "node", "left")
-             .withColumn("label", F.coalesce("label", "node")))
-    main = (apart.groupBy("gram", "label").agg(F.count("*").alias("n"))
-            .groupBy("gram").agg(F.max_by("label", "n").alias("main"), F.count("*").alias("labels"))
-            .where("labels > 1").select("gram", "main"))
-    apart = keep(apart.join(main, "gram"))
-    rest = _tile_pairs(apart.where("label != main"), apart, F.col("l.label") != F.col("r.label"))
-    more = _links(rest.distinct().join(first, ["a", "b"], "left_anti"), nodes, texts)
+    rest = _pairs_apart(large.select("gram", "node"), components(links), nodes)
+    more = _links(rest.join(first, ["a", "b"], "left_anti"), nodes, texts)
 
     joined = nodes.select("node", "first_id").join(components(links.union(more)), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
@@ -363,19 +363,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return with_words.select(*columns).union(without.select(*columns))
 
 
-def _tile_pairs(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Pairs (a, b) of sets that share an n-gram and whose sizes and signatures allow a link.
+def _pairs_apart(large: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of sets that share a wide n-gram but lie in different components.
+
+    Per n-gram, the sets outside its largest component meet all others. Near copies
+    share many n-grams and would meet as often. So a set that would meet a
+    component's members more often than there are members meets each of them once.
+    """
+    apart = (large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    main = (apart.groupBy("gram", "label").agg(F.count("*").alias("n"))
+            .groupBy("gram").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("n_main"),
+                                 F.count("*").alias("labels"))
+            .where("labels > 1").drop("labels"))
+    apart = keep(apart.join(main, "gram"))
+    inside = apart.where("label = main").select("main", "node").distinct()
+    members = inside.groupBy("main").agg(F.count("*").alias("members"))
+    outside = apart.where("label != main")
+    meetings = keep(outside.groupBy("node", "main").agg(F.sum("n_main").alias("meetings")).join(members, "main")
+                    .select("node", "main", "members", (F.col("meetings") > F.col("members")).alias("once")))
+
+    # members are dealt over blocks, so that a large component isn't met in one task
+    blocks = F.ceil(F.col("members") / BLOCK)
+    block = F.pmod(F.xxhash64("node"), blocks)
+    once = _tile_pairs(
+        meetings.where("once").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .join(nodes, "node"),
+        inside.join(members, "main").withColumn("block", block).join(nodes, "node"), keys=["main", "block"])
+    outside = outside.join(nodes, "node")
+    by_gram = _tile_pairs(outside.join(meetings.where("not once").select("node", "main"), ["node", "main"]),
+                          apart.where("label = main").join(nodes, "node"))
+    others = _tile_pairs(outside, outside, (F.col("l.node") < F.col("r.node")) & (F.col("l.label") != F.col("r.label")))
+    return once.union(by_gram).union(others).distinct()
+
+
+def _tile_pairs(left: DataFrame, right: DataFrame, condition: Column | None = None,
+                keys: Sequence[str] = ("gram",)) -> DataFrame:
+    """Pairs (a, b) of sets with equal keys whose sizes and signatures allow a link.
 
     Sizes of linked sets lie in the same or in neighbouring bands, so each right
     row is placed in its band and in the two beside it.
     """
     placed = right.withColumn("tile", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
-    met = (left.alias("l").join(placed.alias("r"), (F.col("l.gram") == F.col("r.gram"))
-                                & (F.col("l.band") == F.col("r.tile")) & (F.col("l.node") != F.col("r.node"))
-                                & (PART * F.least("l.n_shingles", "r.n_shingles")
-                                   >= SHARE * F.greatest("l.n_shingles", "r.n_shingles"))
-                                & (F.lit(True) if condition is None else condition) & _may_link("l", "r")))
-    return met.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+    met = F.col("l.band") == F.col("r.tile")
+    for key in keys:
+        met &= F.col(f"l.{key}") == F.col(f"r.{key}")
+    if condition is not None:
+        met &= condition
+    met &= (PART * F.least("l.n_shingles", "r.n_shingles") >= SHARE * F.greatest("l.n_shingles", "r.n_shingles"))
+    # few bytes make many pairs here, so the tasks are fixed in number instead of merged by size
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, placed = left.repartition(tasks, *keys, "band"), placed.repartition(tasks, *keys, "tile")
+    return left.alias("l").join(placed.alias("r"), met & _may_link("l", "r")).select(
+        F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
