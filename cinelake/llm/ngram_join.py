@@ -30,7 +30,7 @@ from cinelake.llm.text import WordCache, keep, read_table
 N_WORDS = 5
 # Two sets link when PART * intersection >= SHARE * union.
 SHARE, PART = 75, 100
-SIGNATURE_WORDS = 8
+SIGNATURE_WORDS = 16
 # Frequency levels of n-grams are kept in a table of this fixed number of slots.
 LEVEL_BITS = 22
 # A chunk of this many n-grams is counted at once; repeats within a chunk are reported from MIN_REPEATS on.
@@ -80,10 +80,10 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    """Bitmap with one hashed bit per member."""
-    bits = np.zeros(SIGNATURE_WORDS * 64, np.uint8)
-    bits[(shingles >> np.uint64(8)) % np.uint64(SIGNATURE_WORDS * 64)] = 1
-    return np.packbits(bits).view(np.int64)
+    """Bitmap in which each member flips one hashed bit."""
+    size = SIGNATURE_WORDS * 64
+    flips = np.bincount(((shingles >> np.uint64(8)) % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
 def _repeats(chunk: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -258,14 +258,16 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and signatures allow a link.
 
-    Each bit that only one signature has stands for at least one member that
-    the other set lacks, so the bit counts bound the overlap from above.
+    Common members flip the same bits of both signatures. So each bit that
+    differs stands for at least one member that only one of the sets has, and
+    the count of such bits bounds the overlap from above. The bound depends on
+    how much two sets differ, not on their sizes, so large sets don't fill it.
     """
-    only = lambda x, y: sum(F.bit_count(F.get(f"{x}.signature", F.lit(i)).bitwiseAND(
-        F.bitwise_not(F.get(f"{y}.signature", F.lit(i))))) for i in range(SIGNATURE_WORDS))
-    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    bound = F.least(size_a - only(a, b), size_b - only(b, a))
-    return PART * bound >= SHARE * (size_a + size_b - bound)
+    differing = sum(F.bit_count(F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i))))
+                    for i in range(SIGNATURE_WORDS))
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    # overlap <= (sizes - differing) / 2 and union = sizes - overlap
+    return PART * (sizes - differing) >= SHARE * (sizes + differing)
 
 
 def components(links: DataFrame) -> DataFrame:
