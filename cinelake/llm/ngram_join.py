@@ -346,9 +346,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .where("n > 1").groupBy("n", "sets").agg(F.min(F.struct("gram", "lead")).alias("x"))
              .select("x.gram", "n", "x.lead"))
     tiled = keep(shared.join(width, "gram"))
-    small = tiled.where(F.col("n") <= SMALL_TILE).join(nodes, "node")
+    small = tiled.where(F.col("n") <= SMALL_TILE).select("gram", "node")
     large = tiled.where(F.col("n") > SMALL_TILE)
-    first = keep(_tile_pairs(small, small, F.col("l.node") < F.col("r.node")).union(
+    first = keep(_narrow_pairs(small, nodes).union(
         large.where("node != lead").select(F.least("node", "lead").alias("a"),
                                            F.greatest("node", "lead").alias("b"))).distinct())
     links = _links(first, nodes, texts)
@@ -398,6 +398,25 @@ def _pairs_apart(large: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataF
     return once.union(by_gram).union(others).distinct()
 
 
+def _narrow_pairs(small: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a narrow n-gram and whose sizes and signatures allow a link.
+
+    So few sets need no bands: the n-gram is one tile. Both sides of the join
+    are then the same rows, which are shuffled once.
+    """
+    tasks = int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = small.join(nodes.select("node", "n_shingles", "signature"), "node").repartition(tasks, "gram")
+    met = (F.col("l.gram") == F.col("r.gram")) & (F.col("l.node") < F.col("r.node")) & _sizes_allow("l", "r")
+    return placed.alias("l").join(placed.alias("r"), met & _may_link("l", "r")).select(
+        F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+
+
+def _sizes_allow(a: str, b: str) -> Column:
+    """Whether the smaller set is large enough to be linked with the other."""
+    sizes = f"{a}.n_shingles", f"{b}.n_shingles"
+    return PART * F.least(*sizes) >= SHARE * F.greatest(*sizes)
+
+
 def _tile_pairs(left: DataFrame, right: DataFrame, condition: Column | None = None,
                 keys: Sequence[str] = ("gram",)) -> DataFrame:
     """Pairs (a, b) of sets with equal keys whose sizes and signatures allow a link.
@@ -411,7 +430,7 @@ def _tile_pairs(left: DataFrame, right: DataFrame, condition: Column | None = No
         met &= F.col(f"l.{key}") == F.col(f"r.{key}")
     if condition is not None:
         met &= condition
-    met &= (PART * F.least("l.n_shingles", "r.n_shingles") >= SHARE * F.greatest("l.n_shingles", "r.n_shingles"))
+    met &= _sizes_allow("l", "r")
     # few bytes make many pairs here, so the tasks are fixed in number instead of merged by size
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, placed = left.repartition(tasks, *keys, "band"), placed.repartition(tasks, *keys, "tile")
