@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.text import read_table
+from cinelake.llm.text import WordCache, read_table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
             "n_shouted", "n_alphabetic"]
@@ -81,10 +81,15 @@ def measure_text(text: bytes) -> tuple[int, ...]:
             repeated = int(found.sum())
     return (n, len(joined.translate(None, _CONTINUATION)), len(joined.translate(None, _OTHERS)),
             len(lines) - len(set(lines)), repeated, len(lines),
-            sum(map(bytes.isupper, words)), len(words) - sum(map(_UNLETTERED, words)))
+            sum(map(bytes.isupper, words)), sum(map(_LETTERED.__getitem__, words)))
 
 
-_UNLETTERED = frozenset((b"|", b"-", b"*", b"#", b"&", b"=")).__contains__
+def _has_letter(word: bytes) -> bool:
+    """Whether a UTF-8 word holds a letter of any script."""
+    return any(map(str.isalpha, word.decode(errors="replace")))
+
+
+_LETTERED = WordCache(_has_letter)
 
 
 def quality_ledger(docs: DataFrame) -> DataFrame:

@@ -78,6 +78,16 @@ def test_quality_measures_equal_plain_counting(docs):
             assert row.n_repeat_words == len({i + k for i, w in enumerate(windows) if w in twice for k in range(3)})
 
 
+def test_alphabetic_words_hold_a_letter_of_any_script(spark):
+    texts = [" ".join(str(1000 + i) for i in range(100)), "Straße дом 家 B2 -x- 3.14 … — 77 |"]
+    rows = quality.apply_policy(quality.quality_ledger(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "v1").collect()
+    numbers, mixed = sorted(rows, key=lambda row: row.doc_id)
+    few = 1 << list(quality.rules()).index("few_alphabetic_words")
+    assert (numbers.n_alphabetic, numbers.failures, numbers.kept) == (0, few, False)
+    assert mixed.n_alphabetic == 5
+
+
 def test_ablations_count_single_causes(spark):
     bits = {rule: 1 << i for i, rule in enumerate(quality.rules())}
     ledger = spark.createDataFrame([(0,), (bits["symbols"],), (bits["symbols"] | bits["too_short"],)], "failures long")
