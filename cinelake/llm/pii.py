@@ -2,7 +2,7 @@
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers. A
 semi-Markov conditional random field then reads the neighbourhood of every
-digit or ``@``. It scores whole candidate segments of a few words, by features of the
+digit, ``@`` or spelled-out address. It scores whole candidate segments of a few words, by features of the
 segment as a whole, and dynamic programming picks the best joint choice of
 boundaries and types. It learns from the patterns' own finds and from rewritten
 forms of them: numbers without ``+`` or with other separators, spelled-out
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -91,7 +92,16 @@ def _emails(text: str) -> Iterator[re.Match]:
 # --- segments and their features ------------------------------------------------------------
 
 _WORD = re.compile(r"\S+")
-_TRIGGER = re.compile(r"[0-9@]")
+# A digit, an @, or an "at" that a host follows: "at example.com", "[at] example [dot] com".
+# No part of a host name is longer than 63 characters.
+_TRIGGER = re.compile(
+    r"[0-9@Aa](?:(?<=[0-9@])|(?<![^\W_].)(?=([Tt]\W{1,3}[\w-]{1,63}+(?:\.|\s\.\s|\W{1,3}[Dd][Oo][Tt]\W{1,3})[^\W\d_])))")
+_DOT = r"(?:\.|\s\.\s|\W{1,3}dot\W{1,3})"
+_ADDRESS = re.compile(rf"(?i)[\w%+-]+(?:{_DOT}[\w%+-]+){{0,3}}(?:@|\W{{1,3}}at\W{{1,3}})[\w-]+(?:{_DOT}[\w-]+)+")
+_GOES_ON = re.compile(rf"(?i)[\])}}>]?{_DOT}\w")
+# Words before an "at" that tells where a site is.
+_SITE = re.compile(r"(?i)\b(available|found|find|look|looking|see|read|more|online|us|it|them|is|are|was|were|here|site|website|"
+                   r"page|blog|shop|hosted|published|posted|and|or)\s+at\s")
 _EDGE = "\"'!?,;:.*$&%#|<>(){}[]"
 LONGEST_SEGMENT = 8
 CONTEXT = 40
@@ -117,7 +127,7 @@ def segment_features(text: str, start: int, end: int, words: int) -> list[str]:
     digits = "".join(_DIGIT.findall(part))
     letters = sum(map(str.isalpha, part))
     others = "".join(sorted({c for c in part if not c.isalnum() and not c.isspace()}))
-    shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", part))
+    shape = re.sub(r"(?:[.]a)+", ".a", re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", part)))
     features = [f"digits={_number_band(len(digits))}", f"words={words}", f"marks={others[:6]}",
                 f"letters={min(letters, 3)}:{_number_band(len(digits))}"]
     if len(shape) <= 16:
@@ -125,7 +135,8 @@ def segment_features(text: str, start: int, end: int, words: int) -> list[str]:
     if 16 <= len(digits) <= 19 and not letters:
         features.append(f"luhn={luhn(digits)}")
     if "@" in part or re.search(r"(?i)\bat\b", part):
-        features.append(f"address={bool(re.search(r'(?i)(@| at |.at.)[a-z0-9-]+( ?[.] ?| dot |.dot.)[a-z]', part))}")
+        whole = _ADDRESS.fullmatch(part) and not _GOES_ON.match(text, end)
+        features.append(f"address={'site' if _SITE.search(part) else 'whole' if whole else bool(_ADDRESS.search(part))}")
     if re.fullmatch(r"[0-9]{1,3}([.][0-9]{1,3}){3}", part):
         features.append("octets")
     if re.fullmatch(r"[0-9A-Za-z_+/=-]{20,}", part) and digits and letters:
@@ -136,14 +147,14 @@ def segment_features(text: str, start: int, end: int, words: int) -> list[str]:
 
 
 def _zones(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of words around digits and ``@``; text elsewhere can't hold a segment of interest."""
+    """Runs of words around digits, ``@`` and spelled-out addresses; text elsewhere can't hold a segment of interest."""
     zone_end, zone_start = -1, 0
     for found in _TRIGGER.finditer(text):
         if found.start() > zone_end:
             if zone_end >= 0:
                 yield _words(text, zone_start, zone_end)
             zone_start = max(zone_end, found.start() - CONTEXT, 0)
-        zone_end = max(zone_end, min(len(text), found.end() + CONTEXT))
+        zone_end = max(zone_end, min(len(text), max(found.end(), found.end(1)) + CONTEXT))
     if zone_end >= 0:
         yield _words(text, zone_start, zone_end)
 
@@ -159,7 +170,8 @@ def _words(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 def _segments(text: str, words: list[tuple[int, int]]) -> list[list[tuple[int, int, int, list[str]]]]:
     """For each end word, the candidate segments: (first word, start, end, features)."""
-    triggered = [bool(_TRIGGER.search(text, *w)) for w in words]
+    at = [found.start() for found in _TRIGGER.finditer(text, words[0][0], words[-1][1])] if words else []
+    triggered = [bisect_left(at, start) < bisect_left(at, end) for start, end in words]
     out = []
     for last in range(len(words)):
         here = []
@@ -249,6 +261,8 @@ def _rewritten(kind: str, found: str, turn: int) -> str:
         name, host = found.split("@", 1)
         if turn % 2:
             name = re.sub(r"[.]?[0-9]+", "", name) or name
+        if turn % 4 > 1 and (plain := re.match(r"[A-Za-z]{2,}", name)):
+            name, host = plain[0], re.sub(r"(?<=[a-z])[0-9]+", "", host)
         return (f"{name} at {host}", f"{name} [at] {host.replace('.', ' [dot] ')}",
                 f"{name} (at) {host}")[turn % 3]
     if kind == "phone" and len(digits) >= 10:
@@ -269,7 +283,8 @@ def training_examples(text: str) -> Iterator[tuple[str, list[Span]]]:
         before, after = text[max(0, start - 40):start], text[end:end + 40]
         if _TRIGGER.search(before + after):
             continue
-        for found in {text[start:end], _rewritten(kind, text[start:end], start + end)}:
+        turns = range(start + end, start + end + (3 if kind == "email" else 1))
+        for found in sorted({text[start:end], *(_rewritten(kind, text[start:end], turn) for turn in turns)}):
             yield before + found + after, [Span(kind, len(before), len(before) + len(found))]
     # numbers that fail a pattern's check, and plain ones, are no personal data
     for found in re.finditer(r"[0-9](?:[ -]?[0-9])*", text):
@@ -281,8 +296,8 @@ def training_examples(text: str) -> Iterator[tuple[str, list[Span]]]:
 def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, rounds: int = 3) -> SpanField:
     """Fit the field on neighbourhoods of finds in at most ``training_documents`` documents.
 
-    Plain numbers in several forms are added as counter-examples, since a corpus
-    may hold none.
+    Plain numbers in several forms and places of sites are added as
+    counter-examples, since a corpus may hold none.
     """
     texts = docs.where(F.col("text").rlike("[0-9@]")).select("text")
     near = F.expr(r"array_join(regexp_extract_all(text, '(?s).{0,80}[0-9@](?:.{0,80}[0-9@])*.{0,80}', 0), '\n')")
@@ -292,6 +307,8 @@ def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, rounds:
     numbers = ["1984", "3.14", "12,500", "7", "2024-05-17", "10:30", "1999/2000", "42%", "1.2.3", "100 000", "3 4 5"]
     examples += [(context[-40:] + " " + numbers[i % len(numbers)] + " and so on", [])
                  for i, context in enumerate(contexts)]
+    sites = ["more is available at example.com", "see us at www.example.org", "look at example.net", "online at example.co.uk"]
+    examples += [(f"{context[-40:]} {sites[i % len(sites)]} and so on", []) for i, context in enumerate(contexts[::4])]
     prepared = [([_segments(text, words) for words in _zones(text)], spans) for text, spans in examples]
     field = SpanField()
     order = np.random.default_rng(1)

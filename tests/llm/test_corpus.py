@@ -116,6 +116,19 @@ def test_personal_data_keeps_pattern_spans_and_redacts(spark):
     assert clean[1] == "mail <EMAIL> or <PHONE>, card <CARD>, host 10.0.0.256 and <IP>" and clean[2] is None
 
 
+def test_spelled_out_addresses_are_learned_and_redacted(spark):
+    # made-up addresses
+    names = "anna bert carl dora emil fred gina hugo".split()
+    rows = spark.createDataFrame([(i, f"{'so ' * (i % 7)}please write to {names[i % 8]}.k{i}@mail{i % 5}.example.com about the mill")
+                                  for i in range(200)], "doc_id long, text string")
+    field = pii.train(rows)
+    texts = ["please write to anna at example.com about the mill", "please write to anna [at] example [dot] com about it",
+             "we met at home. The page is available at example.com today"]
+    found = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in pii.redact(found, field).orderBy("doc_id").collect()] == [
+        "please write to <EMAIL> about the mill", "please write to <EMAIL> about it", texts[2]]
+
+
 @pytest.mark.parametrize("text", ["a@@b.c x@y.z@q.r", "@@@", "a.b@c-d.e.f.", "x@y", "é@a.bc 1@2.3.4"])
 def test_email_search_equals_the_pattern(text):
     assert [m.span() for m in pii._emails(text)] == [m.span() for m in pii.PATTERNS["email"].finditer(text)]
