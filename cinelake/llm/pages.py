@@ -37,6 +37,8 @@ _AROUND = re.compile(
     r"(?i)(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|comments?|respond|reply|disqus|nav\w*|menu|"
     r"footer|masthead|cookies?|consent|notice|alert|popup|modal|newsletter|subscri\w*|signup|login|share|sharing|"
     r"social|related|recommend\w*|breadcrumbs?|pagination|pager|widget|toolbar|skip)(?:$|[\s_-]|\d)")
+# Classes and ids of what readers wrote, which may be longer than the article.
+_REPLIES = re.compile(r"(?i)(?:^|\s)(comments?|respond|reply|disqus)(?:$|[\s_-]|\d)")
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S | re.I)
@@ -54,23 +56,58 @@ class Block(NamedTuple):
     linked: int
 
 
-def _attributes(text: str) -> tuple[str, bool]:
-    """The generalised class, and whether class, id or role say the element is around an article."""
+def _attributes(text: str) -> tuple[str, bool, bool]:
+    """The generalised class, and whether class, id or role say the element is around an article or holds replies."""
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)} if "=" in text else {}
     around = any(map(_AROUND.search, names.values())) or names.get("role") in ("navigation", "complementary", "search")
-    return re.sub(r"\d+", "", " ".join(sorted(names.get("class", "").lower().split()))), around
-
-
-def text_blocks(html: str) -> Iterator[Block]:
-    """The page's text blocks in order, without scripts, forms, menus and other parts around an article."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path entry, dropped with all inside
+    return re.sub(r"\d+", "", " ".join(sorted(names.get("class", "").lower().split()))), around, (
+        around and any(map(_REPLIES.search, names.values())))
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The page's text blocks in order, without scripts, forms, menus and other parts around an article.
+
+    A class or id such as ``has-sidebar`` may also name the wrapper of the whole
+    page. So an element named like a part around the article stays if it holds
+    most of the unlinked text: of the articles, else of the main element, else of the page.
+    """
+    found = list(_placed_blocks(html))
+    if not any(place.around for _, place in found):
+        return [block for block, _ in found]
+    rank = max((place.rank for _, place in found), default=0)
+    worth: dict[int, int] = defaultdict(int)
+    total = 0
+    for block, place in found:
+        if place.rank == rank:
+            size = max(0, len(block.text) - block.linked)
+            total += size
+            for part in place.around:
+                worth[part] += size
+    return [block for block, place in found if all(2 * worth[part] > total for part in place.around)]
+
+
+class _Place(NamedTuple):
+    """Numbers of the elements named like parts around an article that a block is in, and what kind of text it is.
+
+    ``rank`` is 4 in an article, 3 in a main element, 2 in either of them if an element named like replies
+    is around it, 1 elsewhere and 0 in replies.
+    """
+
+    around: tuple[int, ...]
+    rank: int
+
+
+def _placed_blocks(html: str) -> Iterator[tuple[Block, _Place]]:
+    """Text blocks outside elements that never hold an article, with their places."""
+    stack: list[tuple[str, str, bool, _Place]] = []  # tag, path entry, dropped with all inside, place
+    elements = 0
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
-    def flush() -> Iterator[Block]:
+    def flush() -> Iterator[tuple[Block, _Place]]:
         nonlocal linked
         if parts and (text := " ".join("".join(parts).split())):
-            yield Block(tuple(entry for _, entry, _ in stack), text, linked)
+            yield Block(tuple(entry[1] for entry in stack), text, linked), stack[-1][3] if stack else _Place((), 1)
         parts.clear()
         linked = 0
 
@@ -98,13 +135,20 @@ def text_blocks(html: str) -> Iterator[Block]:
             if depth is not None:
                 del stack[depth:]
         elif tag in CONTAINERS or tag in DROPPED:
-            name, around = _attributes(found[4])
-            inside = stack[-1][2] if stack else False
+            name, around, replies = _attributes(found[4])
+            inside, place = stack[-1][2:] if stack else (False, _Place((), 1))
             in_article = any(entry[0] in ("article", "main") for entry in stack)
-            dropped = inside or tag in DROPPED or (around and tag not in ("html", "body", "article", "main")) or (
-                tag == "header" and not in_article)
+            dropped = inside or tag in DROPPED or (tag == "header" and not in_article)
+            if around and tag not in ("html", "body", "article", "main"):
+                elements += 1
+                place = _Place((*place.around, elements), place.rank)
+            if replies:
+                place = place._replace(rank=0)
+            elif tag in ("article", "main"):
+                in_replies = place.rank in (0, 2)
+                place = place._replace(rank=2 if in_replies else max(place.rank, 4 if tag == "article" else 3))
             if tag not in VOID and not found[4].endswith("/"):
-                stack.append((tag, f"{tag}.{name}" if name else tag, dropped))
+                stack.append((tag, f"{tag}.{name}" if name else tag, dropped, place))
     add(html[at:])
     yield from flush()
 
@@ -125,7 +169,7 @@ def best_container(blocks: list[Block]) -> tuple[str, ...] | None:
 
 def main_text(html: str, agreed: str | None = None) -> str:
     """The text blocks inside the agreed path, or inside the page's best container, one per line."""
-    blocks = list(text_blocks(html))
+    blocks = text_blocks(html)
     path = tuple(agreed.split(">")) if agreed else None
     if not path or not any(b.path[:len(path)] == path for b in blocks):
         path = best_container(blocks)
@@ -137,7 +181,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], int] = defaultdict(int)
         for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-            if path := best_container(list(text_blocks(html))):
+            if path := best_container(text_blocks(html)):
                 votes[host, ">".join(path)] += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),

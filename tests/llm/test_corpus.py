@@ -174,6 +174,14 @@ def test_main_text_of_a_made_up_page():
     assert pages.main_text("") == "" and pages.main_text("plain") == "plain"
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "share comments"])
+def test_main_text_inside_a_wrapper_named_like_a_side_part(name):
+    around = "<div class='sidebar'><p>Other news of the week</p></div><div id='comments'><p>" + "Nice! " * 40 + "</p></div>"
+    for tag in ("article", "main") if "comments" in name else ("article", "main", "div"):
+        html = f"<body><div class='{name}'><{tag} class='post'><p>{'The river runs. ' * 9}</p></{tag}>{around}</div></body>"
+        assert pages.main_text(html) == ("The river runs. " * 9).strip()
+
+
 def test_toxicity_learns_from_labels():
     # made-up features: 1 and 2 occur only in toxic documents
     rng = np.random.default_rng(3)
