@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import string
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
@@ -22,9 +23,10 @@ def word_encoder(vocabulary: str | None = None) -> Callable[[str], bytes]:
 
     The vocabulary drops white space and never joins text across it, so each
     stretch between spaces or line breaks has ids of its own. It also ignores
-    case and never joins a word with the marks after it, so a new stretch is
-    usually a known word with known marks. Both are remembered by the worker
-    process, in caches of bounded size.
+    case and never joins a letter or digit with the marks after it, so a new
+    stretch is usually a known word with known marks. Both are remembered by the
+    worker process, in caches of bounded size. Marks after another mark, as in
+    ``dogs'.``, are one run, which is never cut.
 
     ``vocabulary`` is a tokenizer file; it defaults to the word vocabulary in
     the folder that ``TOKENIZER_DIR`` names.
@@ -45,7 +47,8 @@ def word_encoder(vocabulary: str | None = None) -> Callable[[str], bytes]:
 
     def assemble(stretch: str) -> bytes:
         word = stretch.rstrip(_MARKS)
-        if "<|" in stretch or not word:  # may hold one of the vocabulary's special marks
+        # "<|" may begin one of the vocabulary's special marks
+        if "<|" in stretch or not word or not unicodedata.normalize("NFC", word[-1]).lower()[-1].isalnum():
             return words[stretch]
         key = word.lower() if word.isascii() else word
         return words[key] + words[stretch[len(word):]] if len(word) < len(stretch) else words[key]

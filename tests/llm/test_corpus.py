@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cinelake.llm import fingerprint, language, mixing, ngram_join, packing, pages, pii, quality, toxicity, urls
-from cinelake.llm.tokens import word_encoder
+from cinelake.llm.tokens import WORD_VOCABULARY, word_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -61,6 +63,14 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack(empty).collect() == []
 
 
+def test_token_ids_equal_the_whole_text_s():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    for text in ["the dogs'. And", "“It is late.”, he said…!", "it's, 'tis' (so-called) x².", "wait—... no’.", "İ. e\u0301. x\u0303. \u0958.",
+                 "plain words, and 3.14!"]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(word_encoder()(text), "<u4").tolist() == ids, text
+
+
 def test_least_squares_matches_a_known_solution():
     a, x = np.array([[1.0, 2, 0], [0, 1, 1], [1, 0, 3], [2, 2, 1]]), np.array([2.0, 0, 1])
     assert np.allclose(packing.nonnegative_least_squares(a, a @ x), x)
