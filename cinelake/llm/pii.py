@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -251,7 +252,13 @@ def _log_sum(values: list[float]) -> float:
 
 # --- training -------------------------------------------------------------------------------
 
-TRAINING_DOCUMENTS = 1_500
+# Texts drawn for training: those that seem to hold personal data, and others with numbers.
+TRAINING_DOCUMENTS, PLAIN_DOCUMENTS = 1_500, 500
+# Examples drawn from one text, with and without personal data, and from all texts.
+EXAMPLES_EACH, MOST_EXAMPLES = 8, 8_000
+_SEEMS_PERSONAL = (
+    r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+[.]|[0-9][.][0-9]+[.][0-9]+[.][0-9]|[0-9](?:[ -]?[0-9]){15}"
+    r"|[+][0-9](?:[ ().-]*[0-9]){7}|(?i:token|key|secret|password)\s*[=:]")
 
 
 def _rewritten(kind: str, found: str, turn: int) -> str:
@@ -293,16 +300,39 @@ def training_examples(text: str) -> Iterator[tuple[str, list[Span]]]:
             yield near, []
 
 
+def _drawn_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bounded random choice of each text's examples, from anywhere in it."""
+    for batch in batches:
+        rows = []
+        for text in batch.column(0).to_pylist():
+            examples, draw = list(training_examples(text)), np.random.default_rng(zlib.crc32(text.encode()))
+            for personal in (True, False):
+                some = [e for e in examples if bool(e[1]) == personal]
+                for i in sorted(draw.permutation(len(some))[:EXAMPLES_EACH]):
+                    rows.append((some[i][0], *(some[i][1][0] if personal else (None, None, None))))
+        yield pa.RecordBatch.from_pylist([dict(zip(_EXAMPLE.names, row)) for row in rows], schema=_EXAMPLE)
+
+
+_EXAMPLE = pa.schema([("text", pa.string()), ("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+
+
 def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, rounds: int = 3) -> SpanField:
-    """Fit the field on neighbourhoods of finds in at most ``training_documents`` documents.
+    """Fit the field on neighbourhoods of finds in about ``training_documents`` documents.
 
-    Plain numbers in several forms and places of sites are added as
-    counter-examples, since a corpus may hold none.
+    These are drawn at random from all rows that seem to hold personal data, and
+    ``PLAIN_DOCUMENTS`` more from the others with numbers. Plain numbers in several
+    forms and places of sites are added as counter-examples, since a corpus may
+    hold none.
     """
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    near = F.expr(r"array_join(regexp_extract_all(text, '(?s).{0,80}[0-9@](?:.{0,80}[0-9@])*.{0,80}', 0), '\n')")
-    examples = [e for row in texts.limit(training_documents).select(F.substring(near, 1, 2000)).collect()
-                for e in training_examples(row[0])]
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select(
+        "text", F.col("text").rlike(_SEEMS_PERSONAL).alias("personal"))
+    rows = {row.personal: row["count"] for row in texts.groupBy("personal").count().collect()}
+    share = F.when(F.col("personal"), training_documents / rows.get(True, 1)).otherwise(PLAIN_DOCUMENTS / rows.get(False, 1))
+    drawn = texts.where(F.rand(seed=7) < share).select("text").mapInArrow(
+        _drawn_examples, "text string, kind string, start int, end int").collect()
+    order = np.random.default_rng(1)
+    examples = [(drawn[i].text, [Span(*drawn[i][1:])] if drawn[i].kind else [])
+                for i in sorted(order.permutation(len(drawn))[:MOST_EXAMPLES])]
     contexts = [text[:text.index(text[s[0].start:s[0].end])] for text, s in examples[:200] if s] or ["in the year "]
     numbers = ["1984", "3.14", "12,500", "7", "2024-05-17", "10:30", "1999/2000", "42%", "1.2.3", "100 000", "3 4 5"]
     examples += [(context[-40:] + " " + numbers[i % len(numbers)] + " and so on", [])
@@ -311,7 +341,6 @@ def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, rounds:
     examples += [(f"{context[-40:]} {sites[i % len(sites)]} and so on", []) for i, context in enumerate(contexts[::4])]
     prepared = [([_segments(text, words) for words in _zones(text)], spans) for text, spans in examples]
     field = SpanField()
-    order = np.random.default_rng(1)
     for turn in range(rounds):
         for i in order.permutation(len(prepared)):
             field.learn(*prepared[i], rate=0.3 / (1 + turn))

@@ -139,6 +139,16 @@ def test_spelled_out_addresses_are_learned_and_redacted(spark):
         "please write to <EMAIL> about the mill", "please write to <EMAIL> about it", texts[2]]
 
 
+def test_training_finds_rare_personal_data_anywhere(spark):
+    # made-up addresses, after many rows and far into texts without any
+    plain = [("in 1984 the mill made 12 boats " * 3,)] * 3000
+    late = [("in 1984 the mill made 12 boats " * 200 + f"{'so ' * (i % 7)}please write to anna.k{i}@mail.example.com now",)
+            for i in range(100)]
+    field = pii.train(spark.createDataFrame(plain + late, "text string").coalesce(1))
+    text = "please write to bert [at] example [dot] com now"
+    assert [text[s.start:s.end] for s in pii.find_spans(text, field)[1]] == ["bert [at] example [dot] com"]
+
+
 @pytest.mark.parametrize("text", ["a@@b.c x@y.z@q.r", "@@@", "a.b@c-d.e.f.", "x@y", "é@a.bc 1@2.3.4"])
 def test_email_search_equals_the_pattern(text):
     assert [m.span() for m in pii._emails(text)] == [m.span() for m in pii.PATTERNS["email"].finditer(text)]
