@@ -22,7 +22,7 @@ from cinelake.llm.text import keep, read_table
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-# Bounds of the model: training documents, and the most frequent words and n-grams kept.
+# Bounds of the model: training documents of each language, and the words and n-grams kept.
 TRAINING_DOCUMENTS, KNOWN_WORDS, KNOWN_GRAMS = 4_000, 50_000, 50_000
 BACKOFF = math.log(0.4)
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -58,8 +58,9 @@ class LanguageModel:
 
 
 def _frequencies(counts: dict[str, np.ndarray], most: int) -> tuple[dict[str, int], np.ndarray]:
-    """The most frequent terms, numbered, with smoothed log frequencies per language."""
-    terms = sorted(counts, key=lambda term: (-counts[term].sum(), term))[:most]
+    """The terms most frequent in any language, numbered, with smoothed log frequencies per language."""
+    totals = np.maximum(1, sum(counts.values()))
+    terms = sorted(counts, key=lambda term: (-(counts[term] / totals).max(), term))[:most]
     rows = np.array([counts[term] for term in terms]) + 0.1
     return {term: i for i, term in enumerate(terms)}, np.log(rows / rows.sum(0)).astype(np.float32)
 
@@ -67,22 +68,25 @@ def _frequencies(counts: dict[str, np.ndarray], most: int) -> tuple[dict[str, in
 def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit a model on rows (text, lang) with a language.
 
-    About ``training_documents`` rows are drawn at random. Spark counts their
-    words; the driver gets the ``KNOWN_WORDS`` most frequent ones and derives the
+    About ``training_documents`` rows of each language are drawn at random, so that
+    a rare language is learned too. Spark counts their words; the driver gets the
+    ``KNOWN_WORDS`` that have the largest share in any language and derives the
     n-grams from these. Without training rows the model knows no language.
     """
     rows = labelled.where("lang is not null and text is not null")
-    share = min(1.0, training_documents / max(1, rows.count()))
-    counted = keep(rows.sample(share, seed=7).select(
+    shares = {row.lang: min(1.0, training_documents / row["count"]) for row in rows.groupBy("lang").count().collect()}
+    counted = keep(rows.sampleBy("lang", shares, seed=7).select(
         "lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
         .groupBy("lang", "word").agg(F.count("*").alias("n")))
-    languages = sorted(row.lang for row in counted.select("lang").distinct().collect())
+    totals = {row.lang: row.n for row in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted(totals)
     if not languages:
         none = np.zeros((0, 0), np.float32)
         return LanguageModel([], {}, none, {}, none)
+    largest_share = F.max(F.col("n") / F.create_map(*[F.lit(x) for item in totals.items() for x in item])[F.col("lang")])
     words = (counted.groupBy("word").agg(
         *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages],
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect())
+        largest_share.alias("share")).orderBy(F.desc("share"), "word").limit(KNOWN_WORDS).collect())
     by_word = {row[0]: np.array(row[1:-1], float) for row in words}
     by_gram: dict[str, np.ndarray] = {}
     for word, n in by_word.items():

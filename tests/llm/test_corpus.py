@@ -115,6 +115,14 @@ def test_language_of_held_out_texts(spark, small, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, language.train(empty)).collect()} == {"und"}
 
 
+def test_a_rare_language_stays_in_the_model(spark):
+    common = [(f"the river runs past the old mill and boat {i} waits for the tide", "en") for i in range(3000)]
+    rare = [("der Fluss fließt an der alten Mühle vorbei", "de")] * 3
+    model = language.train(spark.createDataFrame(common + rare, "text string, lang string"), 20)
+    text = spark.createDataFrame([("die alte Mühle an der Straße",)], "text string")
+    assert model.languages == ["de", "en"] and language.identify(text, model).first().lang_pred == "de"
+
+
 def test_personal_data_keeps_pattern_spans_and_redacts(spark):
     # made-up addresses and numbers
     text = "mail a.b1@x.example.org or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.1"
