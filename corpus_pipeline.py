@@ -25,13 +25,17 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    first = (ngram_join.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select("doc_id").distinct())
-    kept = docs.join(first.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")),
-                     "left_semi")
-    # rows that repeat an id are copies too
-    return kept.dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Ids may be NULL or repeated, so a document is known by its id and text together.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+    groups = ngram_join.near_duplicates(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (keyed.select("row_key", "doc_id").distinct().join(groups, "row_key")
+             .groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key")).select("row_key"))
+    # what is left of an id and text that repeat are copies
+    return keyed.join(first, "row_key", "left_semi").drop("row_key").dropDuplicates(["doc_id", "text"])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cinelake.llm import fingerprint, language, mixing, ngram_join, packing, pages, pii, quality, toxicity, urls
 from cinelake.llm.tokens import WORD_VOCABULARY, word_encoder
 
@@ -123,6 +124,16 @@ def test_a_rare_language_stays_in_the_model(spark):
     assert model.languages == ["de", "en"] and language.identify(text, model).first().lang_pred == "de"
 
 
+def test_clean_documents_without_an_id_of_their_own_survive(spark):
+    texts = ["one two three four five six", "red blue green black white grey", "one two three four five six",
+             "north south east west up down", "spring summer autumn winter year day"]
+    ids = [None, None, 4, 7, 7]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip(ids, texts)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows + rows[3:4], SCHEMA), "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(None, texts[1]), (4, texts[0]), (7, texts[3]), (7, texts[4])], key=str)
+
+
 def test_personal_data_keeps_pattern_spans_and_redacts(spark):
     # made-up addresses and numbers
     text = "mail a.b1@x.example.org or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.1"
