@@ -27,7 +27,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.bloom import bloom_filter
 from cinelake.llm.text import keep, read_table
 
 WINDOW = 400
@@ -38,9 +37,9 @@ _GRAM = 8
 _SEGMENT = 1 << 21
 # Suffixes that a task sorts.
 BUCKET = 1_000_000
-# Documents that the filter is made for which spares texts without finds a shuffle. It has this size
-# however many there are; beyond, it lets more of the other texts pass.
-_FILTERED = 2_000_000
+# Bits per document, and the most in all, of the filter that spares texts without finds a shuffle.
+# It never grows beyond 16 MB; with very many documents it lets more of the other texts pass.
+_FILTER_BITS, _MOST_FILTER_BITS = 16, 1 << 27
 _BLOCK = ["first", "windows", "anchor"]
 _SUFFIX = "shared long, whole long, doc long, first long, windows int, anchor int"
 
@@ -149,7 +148,7 @@ def compare(suffixes: DataFrame) -> DataFrame:
     ones share the first token with a neighbour that differs in the second; every
     text that occurs under a first token has such a block, if there are several.
     """
-    spark = suffixes.sparkSession
+    spark, suffixes = suffixes.sparkSession, keep(suffixes)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-suffixes.count() // BUCKET))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,11 +202,29 @@ def with_places(texts: DataFrame, places: DataFrame, columns: list[str], name: s
 
     Only texts that a filter lets pass are shuffled to meet their places.
     """
-    listed = places.groupBy("doc").agg(F.collect_set(F.struct(*columns)).alias(name))
-    passes = bloom_filter(places.select(F.col("doc").alias("key")).distinct(), _FILTERED).passes(F.col("doc"))
-    marked = texts.withColumn("_passes", passes)
-    others = marked.where("not _passes").withColumn(name, F.lit(None).cast(listed.schema[name].dataType))
-    return marked.where("_passes").join(listed, "doc", "left").select(others.columns).union(others).drop("_passes")
+    listed = keep(places.groupBy("doc").agg(F.collect_set(F.struct(*columns)).alias(name)))
+    passes = _filter(listed)
+
+    def select(wanted: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.filter(pa.array(passes(batch.column("doc").to_numpy()) == wanted)) for batch in batches)
+
+        return texts.mapInArrow(run, texts.schema)
+
+    others = select(False).withColumn(name, F.lit(None).cast(listed.schema[name].dataType))
+    return select(True).join(listed, "doc", "left").select(others.columns).union(others)
+
+
+def _filter(docs: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that all of ``docs`` (doc: a hash) pass, and few others."""
+    bits = min(_MOST_FILTER_BITS, 1 << (64 + _FILTER_BITS * docs.count()).bit_length())
+    slot = F.col("doc").bitwiseAND(F.lit(bits - 1))
+    words = (docs.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(doc & 63 as int))").alias("word"))
+             .groupBy("at").agg(F.bit_or("word").alias("word")).toArrow())
+    table = np.zeros(bits // 64, np.int64)
+    table[words["at"].to_numpy()] = words["word"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    return lambda doc: shared.value[(doc & bits - 1) >> 6] >> (doc & 63) & 1 == 1
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
