@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cinelake import schemas as S
 from cinelake.functions import clean, clean_columns, year_key
 import datetime as _dt
+from collections.abc import Sequence
 
 from cinelake.operators import (
-    changefeed, episodes, learning, lineage, metrics, profiling, quality, similarity, sketches,
+    changefeed, episodes, learning, lineage, metrics, profiling, quality, search, similarity, sketches,
 )
 from cinelake.plans import elt, landings, pipeline, serving, tables
 from cinelake.sources import landed
@@ -100,6 +101,45 @@ def gold_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.key_violations(_gold(spark, tables_dir), [S.GOLD_KEY])
 
 
+def gold_publish_sound_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every title whose key is sound and quarantine the other gold rows; returns the published ones."""
+    return pipeline.publish_sound_gold(spark, _gold(spark, tables_dir), tables.fresh_dir(spark, "gold"),
+                                       tables.fresh_dir(spark, "quarantine")).published
+
+
+def gold_rating_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows with the newest rating and vote count that the change feed knows."""
+    return changefeed.refresh_ratings(_gold(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def title_name_search(spark: SparkSession, tables_dir: str, searches: Sequence[str] = search.EXAMPLES) -> DataFrame:
+    """Titles whose primary or original title has every word of a search."""
+    return search.find(search.word_index(_gold(spark, tables_dir)), searches)
+
+
+def daily_landing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole job once per landing, as a daily schedule does; how each run ended and what is served."""
+    return elt.run_deliveries(spark, _lines(spark, tables_dir), tables.fresh_dir(spark, "silver"),
+                              tables.fresh_dir(spark, "gold"))
+
+
+def shared_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after the daily runs, read by its lasting name in a session that took no part in them."""
+    silver_root = tables.fresh_dir(spark, "silver")
+    name = "titles_" + silver_root.rsplit("-", 1)[-1]
+    elt.run_deliveries(spark, _lines(spark, tables_dir), silver_root, tables.fresh_dir(spark, "gold"), name)
+    reader = spark.newSession()
+    return reader.table(name) if reader.catalog.tableExists(name) else reader.createDataFrame([], S.SILVER_SCHEMA)
+
+
+def quarantined_landing_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the sound landings, then replay those whose files only had their columns in another order."""
+    root, lines = tables.fresh_dir(spark, "titles"), _lines(spark, tables_dir)
+    landings.apply_landings(spark, lines, root)
+    landings.replay_repaired(spark, lines, root)
+    return landings.read_keyed_table(spark, root)
+
+
 # --- metrics over gold ------------------------------------------------------------
 
 def year_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

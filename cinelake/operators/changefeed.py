@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators.enrich import enrich_left
+
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 
@@ -63,6 +65,26 @@ def latest_per_title(updates: DataFrame) -> DataFrame:
             .select("tconst", "u.averageRating", "u.numVotes", "u.event_time", "u.update_id"))
 
 
+def last_known(updates: DataFrame) -> DataFrame:
+    """Per title, the latest averageRating and numVotes that are not NULL, each from its own update."""
+    newest = lambda c: F.max(F.when(F.col(c).isNotNull(), _latest(c))).alias(c)
+    return (updates.groupBy("tconst").agg(newest("averageRating"), newest("numVotes"))
+            .select("tconst", F.col("averageRating")["averageRating"].alias("averageRating"),
+                    F.col("numVotes")["numVotes"].alias("numVotes")))
+
+
+def refresh_ratings(gold: DataFrame, updates: DataFrame) -> DataFrame:
+    """``gold`` with ratings and votes brought up to date, other columns and repeats kept.
+
+    A value that no update gives stays as it is. Refreshing again changes nothing.
+    """
+    known = last_known(updates).withColumnsRenamed({"averageRating": "_rating", "numVotes": "_votes"})
+    fresh = {"averageRating": F.coalesce("_rating", "averageRating"),
+             "numVotes": F.coalesce("_votes", F.col("numVotes").cast("long"))}
+    return enrich_left(gold, [known], on="tconst").select(
+        *[fresh[c].alias(c) if c in fresh else F.col(c) for c in gold.columns])
+
+
 def late_updates(updates: DataFrame, threshold_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Updates whose first landing came more than ``threshold_seconds`` after their event time."""
     firsts = dedupe_updates(updates)
@@ -300,3 +322,20 @@ def apply_revisions(history: DataFrame, revised: DataFrame) -> DataFrame:
         eq = history[c].eqNullSafe(keys[f"r_{c}"])
         cond = eq if cond is None else cond & eq
     return history.join(keys, cond, "left_anti").unionByName(revised)
+
+
+def _rating_refresh_sql() -> str:
+    from cinelake import schemas as S
+    from cinelake.plans.pipeline import GOLD_CANDIDATES_SQL
+
+    last = lambda c: (f"(SELECT tconst, {c} FROM rating_updates WHERE {c} IS NOT NULL QUALIFY row_number() OVER "
+                      f"(PARTITION BY tconst ORDER BY event_time DESC, update_id DESC, {c} DESC) = 1)")
+    fresh = {"averageRating": "coalesce(r.averageRating, g.averageRating)",
+             "numVotes": "coalesce(v.numVotes, g.numVotes)::BIGINT"}
+    columns = ", ".join(f'{fresh.get(c, f"g.{c}")} AS {c}' for c in S.GOLD_COLUMNS)
+    return (f"SELECT {columns} FROM ({GOLD_CANDIDATES_SQL}) g LEFT JOIN {last('averageRating')} r USING (tconst) "
+            f"LEFT JOIN {last('numVotes')} v USING (tconst)")
+
+
+# Gold rows with the newest rating and vote count that the change feed knows.
+GOLD_RATING_REFRESH_SQL = _rating_refresh_sql()

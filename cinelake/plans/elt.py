@@ -6,11 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake import schemas as S
-from cinelake.plans import pipeline
+from cinelake.plans import pipeline, serving, tables
 from cinelake.sources.feeds import Feeds, is_missing_path, scan_tsv
+from cinelake.sources.landed import feed_columns, file_headers, parse_lines
+
+FEEDS_STAGE, GOLD_STAGE = "feeds", "gold"
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType(), False),
@@ -21,13 +25,18 @@ REPORT_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class FeedSource:
-    """Where one feed lands and how to read it (``parquet`` table or ``tsv`` file)."""
+    """Where one feed lands and how to read it.
+
+    ``fmt`` is ``parquet`` for a table, ``tsv`` for a file, or ``lines`` for a table of the raw
+    lines of several files, of which ``file`` is the feed's.
+    """
 
     layer: str
     path: str
     schema: T.StructType
     required: bool
     fmt: str
+    file: str = ""
 
 
 def table_feeds(tables_dir: str) -> list[FeedSource]:
@@ -50,13 +59,24 @@ def file_feeds(bronze_dir: str) -> list[FeedSource]:
     ]
 
 
+def line_feeds(bronze_dir: str) -> list[FeedSource]:
+    """Feeds delivered as one Parquet folder of raw lines (feed, line_no, line)."""
+    return [
+        FeedSource("basics", bronze_dir, S.BASICS_SCHEMA, True, "lines", S.BASICS_FILE),
+        FeedSource("ratings", bronze_dir, S.RATINGS_SCHEMA, True, "lines", S.RATINGS_FILE),
+        FeedSource("episodes", bronze_dir, S.EPISODE_SCHEMA, False, "lines", S.EPISODE_FILE),
+    ]
+
+
 @dataclass
 class RunResult:
-    """Rows and status per layer, and why the run stopped (None if it did not)."""
+    """Rows and status per layer, and where and why the run stopped (None if it did not)."""
 
     report: DataFrame
     failure: str | None
     gold: pipeline.GoldLoad | None
+    failed_stage: str | None = None
+    silver_rows: int | None = None
 
     def raise_for_failure(self) -> None:
         if self.failure:
@@ -68,9 +88,17 @@ def _read(spark: SparkSession, src: FeedSource) -> DataFrame | None:
 
     A missing path counts as missing, and so does a tab-separated file without
     a single line (zero bytes): it has no header. A header-only file is
-    present with no rows. Any other read error propagates.
+    present with no rows. Among raw lines, a file whose header is wrong counts as
+    missing too. Any other read error propagates.
     """
     try:
+        if src.fmt == "lines":
+            lines = spark.read.schema("feed STRING, line_no INT, line STRING").parquet(src.path).where(
+                F.col("feed") == src.file).withColumn("landing", F.lit(""))
+            headers = file_headers(lines).select("header_ok").collect()
+            if headers and headers[0].header_ok:
+                return feed_columns(parse_lines(lines), src.file).select(*src.schema.fieldNames())
+            return None if src.required else spark.createDataFrame([], src.schema)
         if src.fmt == "parquet":
             return spark.read.schema(src.schema).parquet(src.path)
         if not spark.read.text(src.path).take(1):
@@ -83,13 +111,16 @@ def _read(spark: SparkSession, src: FeedSource) -> DataFrame | None:
 
 
 def run_elt(spark: SparkSession, sources: list[FeedSource], silver_root: str,
-            gold_root: str, gold_view: str | None = None) -> RunResult:
+            gold_root: str, gold_view: str | None = None, silver_name: str | None = None,
+            delivery: str | None = None) -> RunResult:
     """Audit the feeds, write silver, then publish or reject gold.
 
     A missing required feed stops the run before anything is written and the
     failure names every missing one. Silver is replaced as a whole; gold is
     published only when its key holds, otherwise the previous gold stays served
     (and, with ``gold_view``, the catalog view of that name keeps pointing at it).
+    With ``silver_name``, other sessions read the new silver under that catalog name.
+    ``delivery`` is recorded with what the run publishes.
     """
     frames: dict[str, DataFrame | None] = {src.layer: _read(spark, src) for src in sources}
     rows: list[tuple] = []
@@ -104,11 +135,34 @@ def run_elt(spark: SparkSession, sources: list[FeedSource], silver_root: str,
     if missing:
         rows += [("silver", None, False), ("gold", None, False)]
         failure = "missing required feeds: " + ", ".join(missing)
-        return RunResult(spark.createDataFrame(rows, REPORT_SCHEMA), failure, None)
+        return RunResult(spark.createDataFrame(rows, REPORT_SCHEMA), failure, None, FEEDS_STAGE)
     feeds = Feeds(frames["basics"], frames["ratings"], frames["episodes"])
-    silver = pipeline.bronze_to_silver(spark, feeds, silver_root)
-    rows.append(("silver", silver.count(), True))
-    load = pipeline.silver_to_gold(spark, silver_root, gold_root, view_name=gold_view)
+    silver_rows = pipeline.bronze_to_silver(spark, feeds, silver_root, delivery).count()
+    rows.append(("silver", silver_rows, True))
+    if silver_name:
+        serving.publish_silver(spark, silver_name, silver_root)
+    load = pipeline.silver_to_gold(spark, silver_root, gold_root, gold_view, delivery)
     rows.append(("gold", load.rows, load.accepted))
     failure = None if load.accepted else "gold key check failed: NULL or repeated tconst"
-    return RunResult(spark.createDataFrame(rows, REPORT_SCHEMA), failure, load)
+    return RunResult(spark.createDataFrame(rows, REPORT_SCHEMA), failure, load,
+                     None if load.accepted else GOLD_STAGE, silver_rows)
+
+
+def run_deliveries(spark: SparkSession, lines: DataFrame, silver_root: str, gold_root: str,
+                   silver_name: str | None = None) -> DataFrame:
+    """Run the job once per landing of raw feed lines, in name order, and report every run.
+
+    Each landing's lines are written to a bronze folder of their own and go through
+    ``run_elt``. A failed run doesn't keep later ones from running. Columns: landing, failed_stage
+    (``feeds``, ``gold`` or NULL), silver_rows, and the landings that silver and gold serve after it.
+    """
+    bronze = tables.fresh_dir(spark, "bronze")
+    lines.select("landing", "feed", "line_no", "line").write.partitionBy("landing").parquet(bronze)
+    ended = []
+    for (landing,) in lines.select("landing").distinct().orderBy("landing").collect():
+        run = run_elt(spark, line_feeds(f"{bronze}/landing={landing}"), silver_root, gold_root,
+                      silver_name=silver_name, delivery=landing)
+        ended.append((landing, run.failed_stage, run.silver_rows, tables.served_delivery(spark, silver_root),
+                      tables.served_delivery(spark, gold_root)))
+    return spark.createDataFrame(
+        ended, "landing string, failed_stage string, silver_rows long, silver_landing string, gold_landing string")

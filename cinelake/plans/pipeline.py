@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelake import schemas as S
 from cinelake.functions import (
@@ -85,6 +86,20 @@ def write_partitioned(df: DataFrame, path: str, by: str = S.PARTITION_COLUMN) ->
        .option("compression", SNAPPY).partitionBy(by).parquet(path))
 
 
+def write_version(df: DataFrame, root: str, schema: T.StructType) -> tuple[str, DataFrame]:
+    """Write ``df`` as a new, uncommitted version of ``root``; returns its path and the rows read back.
+
+    If the write fails or is stopped, its partial files are removed.
+    """
+    spark, version = df.sparkSession, tables.new_version(root)
+    try:
+        write_partitioned(df, version)
+    except BaseException:
+        tables.remove_version(spark, version)
+        raise
+    return version, spark.read.schema(schema).parquet(version).select(*schema.fieldNames())
+
+
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     """The served silver version, its partition column recovered from folder names."""
     path = tables.current_version(spark, silver_root)
@@ -99,17 +114,15 @@ def read_silver_years(spark: SparkSession, silver_root: str, first: int, last: i
         F.col(S.PARTITION_COLUMN).between(F.lit(first), F.lit(last)))
 
 
-def bronze_to_silver(spark: SparkSession, feeds: Feeds, silver_root: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, feeds: Feeds, silver_root: str, delivery: str | None = None) -> DataFrame:
     """Clean, join and write the feeds as a new silver version; returns it read back.
 
     The new version replaces the whole dataset: years absent from the feeds are
     gone from what readers see. Until the commit, readers keep the previous
     version, so a run stopped part-way leaves silver intact.
     """
-    version = tables.new_version(silver_root)
-    write_partitioned(silver_rows(feeds), version)
-    written = spark.read.schema(S.SILVER_SCHEMA).parquet(version)
-    tables.commit(spark, silver_root, version, rows=written.count())
+    version, written = write_version(silver_rows(feeds), silver_root, S.SILVER_SCHEMA)
+    tables.commit(spark, silver_root, version, rows=written.count(), delivery=delivery)
     return written
 
 
@@ -141,7 +154,7 @@ class GoldLoad:
 
 
 def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
-                   view_name: str | None = None) -> GoldLoad:
+                   view_name: str | None = None, delivery: str | None = None) -> GoldLoad:
     """Type the served silver version into gold and publish it if ``tconst`` is a key.
 
     The candidate load is written to a new version folder; the key is checked on
@@ -155,9 +168,7 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     from cinelake.operators.quality import key_violations
 
     declare_gold(spark, gold_root)
-    version = tables.new_version(gold_root)
-    write_partitioned(conform_gold(read_silver(spark, silver_root)), version)
-    written = spark.read.schema(S.GOLD_SCHEMA).parquet(version).select(*S.GOLD_COLUMNS)
+    version, written = write_version(conform_gold(read_silver(spark, silver_root)), gold_root, S.GOLD_SCHEMA)
     violations = key_violations(written, [S.GOLD_KEY])
     # one pass over the written keys gives both the row count and the violation count
     per_key = written.groupBy(S.GOLD_KEY).agg(F.count(F.lit(1)).alias("n"))
@@ -165,13 +176,60 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
                           F.count_if(F.col(S.GOLD_KEY).isNull() | (F.col("n") > 1)).alias("bad")).first()
     rows, accepted = int(summary["rows"]), summary["bad"] == 0
     if accepted:
-        tables.commit(spark, gold_root, version, rows=rows)
+        tables.commit(spark, gold_root, version, rows=rows, delivery=delivery)
     if view_name and (accepted or not spark.catalog.tableExists(view_name)):
         served = tables.current_version(spark, gold_root)
         tables.register_version(spark, view_name, served, S.GOLD_SCHEMA, S.PARTITION_COLUMN)
     return GoldLoad(written, violations, accepted, rows, version)
 
 
+NULL_KEY, CONFLICT = "NULL key", "conflicting rows"
+QUARANTINE_SCHEMA = T.StructType([*S.GOLD_SCHEMA.fields, T.StructField("reason", T.StringType(), True)])
+
+
+def key_reasons(gold: DataFrame) -> DataFrame:
+    """Distinct gold rows with ``reason``: why a row breaks the key, NULL if it doesn't.
+
+    Rows equal in every column count once. Of several versions of a title none is
+    chosen. Rows without a key skip the comparison, so they never meet in one task.
+    """
+    rows = gold.select(*S.GOLD_COLUMNS).distinct()
+    versions = F.count("*").over(Window.partitionBy(S.GOLD_KEY))
+    keyed = rows.where(F.col(S.GOLD_KEY).isNotNull()).withColumn("reason", F.when(versions > 1, F.lit(CONFLICT)))
+    return keyed.union(rows.where(F.col(S.GOLD_KEY).isNull()).withColumn("reason", F.lit(NULL_KEY)))
+
+
+@dataclass
+class SoundLoad:
+    """Published and quarantined rows as written, and their numbers."""
+
+    published: DataFrame
+    quarantined: DataFrame
+    published_rows: int
+    quarantined_rows: int
+
+
+def publish_sound_gold(spark: SparkSession, gold: DataFrame, gold_root: str, quarantine_root: str,
+                       delivery: str | None = None) -> SoundLoad:
+    """Publish every title whose key is sound; write all other distinct rows to the quarantine.
+
+    Both replace their previous rows as a whole. Quarantined rows carry the reason.
+    """
+    path = tables.fresh_dir(spark, "judged-gold")
+    key_reasons(gold).write.parquet(path)
+    judged = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    loads = []
+    for rows, root, schema in ((judged.where("reason is null").drop("reason"), gold_root, S.GOLD_SCHEMA),
+                               (judged.where("reason is not null"), quarantine_root, QUARANTINE_SCHEMA)):
+        version, written = write_version(rows, root, schema)
+        loads.append((root, version, written, written.count()))
+    # the quarantine first: what it lacks is then still in the gold that is served
+    for root, version, _, n in reversed(loads):
+        tables.commit(spark, root, version, rows=n, delivery=delivery)
+    (_, _, published, n), (_, _, quarantined, m) = loads
+    return SoundLoad(published, quarantined, n, m)
+
+
 def _silver_sql() -> str:
     from cinelake.functions.casting import YEAR_KEY_SQL
     from cinelake.functions.cleaning import clean_sql
@@ -213,5 +271,10 @@ def _gold_sql() -> str:
 SILVER_ROWS_SQL = _silver_sql()
 GOLD_CANDIDATES_SQL = _gold_sql()
 
+# Distinct gold rows whose key no other one has.
+GOLD_SOUND_KEYS_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM ({GOLD_CANDIDATES_SQL})) WHERE tconst IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY tconst) = 1"""
+
 BRONZE_TO_SILVER_SQL = SILVER_ROWS_SQL
 SILVER_TO_GOLD_SQL = GOLD_CANDIDATES_SQL

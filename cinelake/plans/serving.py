@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake import schemas as S
+from cinelake.plans import tables
 from cinelake.plans.pipeline import conform_gold, read_silver, read_silver_years
 
 
@@ -18,6 +20,18 @@ def serving_view(spark: SparkSession, name: str, silver_root: str) -> DataFrame:
     return spark.table(name)
 
 
+def publish_silver(spark: SparkSession, name: str, silver_root: str) -> None:
+    """Let the catalog name ``name`` stand for the served silver version.
+
+    Every session of the catalog reads it with ``spark.table(name)`` or SQL and needs no
+    set-up. The name switches to a new load at once, and a query that has begun
+    keeps the version it started with. Does nothing before the first load.
+    """
+    version = tables.current_version(spark, silver_root)
+    if version:
+        tables.register_version(spark, name, version, S.SILVER_SCHEMA, S.PARTITION_COLUMN)
+
+
 def filter_years(spark: SparkSession, silver_root: str, first: int, last: int) -> DataFrame:
     """Gold-typed rows with ``first <= startYear <= last`` (inclusive; NULL years excluded).
 

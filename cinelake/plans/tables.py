@@ -16,7 +16,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("rows", T.LongType(), True),
+    T.StructField("delivery", T.StringType(), True),
 ])
 
 
@@ -57,24 +58,40 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def commit(spark: SparkSession, root: str, version: str, rows: int | None = None) -> None:
-    """Make ``version`` the served version of ``root`` by appending a commit record."""
+def remove_version(spark: SparkSession, version: str) -> None:
+    """Delete a version folder that the calling run has made itself and could not finish."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(version)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def commit(spark: SparkSession, root: str, version: str, rows: int | None = None, delivery: str | None = None) -> None:
+    """Make ``version`` the served version of ``root`` by appending a commit record.
+
+    ``delivery`` names the feeds that the version was built from.
+    """
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     name = version.rstrip("/").rsplit("/", 1)[-1]
-    record = spark.createDataFrame([(name, now, rows)], _COMMIT_SCHEMA)
+    record = spark.createDataFrame([(name, now, rows, delivery)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMITS}")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version of ``root``, or None if none was committed."""
+def _latest_commit(spark: SparkSession, root: str) -> Row | None:
     try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMITS}")
-        latest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
+        return committed_versions(spark, root).orderBy(F.desc("committed_at"), F.desc("version")).first()
     except AnalysisException:
         return None
-    if not latest:
-        return None
-    return f"{root.rstrip('/')}/{latest[0]['version']}"
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version of ``root``, or None if none was committed."""
+    latest = _latest_commit(spark, root)
+    return f"{root.rstrip('/')}/{latest.version}" if latest else None
+
+
+def served_delivery(spark: SparkSession, root: str) -> str | None:
+    """Name of the delivery that the served version of ``root`` holds, if one was given."""
+    latest = _latest_commit(spark, root)
+    return latest.delivery if latest else None
 
 
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cinelake import schemas as S
 
 def stripped_line(column: str = "line") -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col(column), "\r$", "")
+    return F.regexp_replace(F.col(column), r"\r\z", "")
 
 
 def expected_header(feed: Column | str) -> Column:
@@ -73,6 +73,29 @@ def rejected_files(lines: DataFrame, facts: DataFrame | None = None) -> DataFram
                     F.lit("header differs from the feed's columns").alias("reason")))
 
 
+def repairable_files(lines: DataFrame) -> DataFrame:
+    """(landing, feed, places) of rejected files whose header only has its columns in another order.
+
+    ``places`` has, for every expected column, its place in the file.
+    """
+    found, expected = F.split("found", "\t", -1), F.split("expected", "\t", -1)
+    return (rejected_files(lines).where(F.array_sort(found) == F.array_sort(expected))
+            .select("landing", "feed", F.transform(expected, lambda c: F.array_position(found, c).cast("int") - 1).alias("places")))
+
+
+def reorder_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``lines`` where those of ``files`` (see ``repairable_files``) have the expected column order.
+
+    ``files`` has a row per file at most, so it is small beside the lines.
+    """
+    text = stripped_line()
+    fields = F.split(text, "\t", -1)
+    ordered = F.array_join(F.transform("places", lambda at: F.coalesce(F.get(fields, at), F.lit(""))), "\t")
+    return (lines.join(files, ["landing", "feed"], "left")
+            .withColumn("line", F.when(F.col("places").isNull() | (text == ""), F.col("line")).otherwise(ordered))
+            .select(*lines.columns))
+
+
 def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Lines after line 1 of the given files (default: every accepted file), CR removed.
 
