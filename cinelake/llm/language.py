@@ -53,7 +53,8 @@ class LanguageModel:
 
     def stretch_score(self, stretch: str) -> tuple[np.ndarray | float, int]:
         """Scores of the words in a stretch without spaces, and their number."""
-        found = _LETTERS.findall(stretch.lower())
+        # numerals such as ² count as word characters, but a word needs a letter
+        found = [word for word in _LETTERS.findall(stretch.lower()) if any(map(str.isalpha, word))]
         return sum(map(self.word_score, found)), len(found)
 
 
@@ -142,7 +143,7 @@ class _ScoreTable(dict):
     text it grows as needed, because the text's row numbers must stay valid.
     """
 
-    def __init__(self, model: LanguageModel, limit: int = 500_000):
+    def __init__(self, model: LanguageModel, limit: int = 250_000):
         super().__init__()
         self._model, self._limit = model, limit
         self.scores = np.zeros((limit, max(1, len(model.languages))), np.float32)

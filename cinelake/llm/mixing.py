@@ -26,6 +26,8 @@ TARGET_ENTROPY, MOST_REPEATS = 0.98, 4.0
 # Places in a pass are PLACE_BITS wide and are refined by BLOCK_BITS at a time.
 PLACE_BITS, BLOCK_BITS = 48, 12
 OUTPUT_BLOCKS = 1024
+# Sources whose plan travels to every task; beyond them it is joined with salted keys.
+MOST_SOURCES, SALTS = 100_000, 64
 
 
 def count_words(text: Column) -> Column:
@@ -98,14 +100,20 @@ def mix(docs: DataFrame, budget: float = 1.0, entropy: float = TARGET_ENTROPY,
         "_place", _place("doc_id", "source", "_tokens"))
     sized = keep(row.select("source", F.col("_tokens").alias("tokens"), F.col("_place").alias("place")))
     plan = keep(_passes(sized, budget, entropy, repeats))
-    placed = row.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
+    plan = plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns])
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    if plan.count() <= MOST_SOURCES:
+        placed = row.join(F.broadcast(plan), same, "left")
+    else:  # one source may have a large part of all documents
+        salted = plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        placed = row.join(salted, same & (F.pmod("_place", F.lit(SALTS)) == F.col("_salt")), "left")
     copies = F.when(F.col("_tokens") == 0, F.lit(1)).otherwise(
-        F.col("whole") + F.when(F.col("_place") < F.col("until"), 1).otherwise(0))
+        F.col("_whole") + F.when(F.col("_place") < F.col("_until"), 1).otherwise(0))
     out = placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.coalesce(copies, F.lit(1)).cast("int"))))
     # sequence(0, n) has one entry too many; the last is dropped
     out = out.where(F.col("pass") < F.coalesce(copies, F.lit(1)))
     turn = F.pmod(F.xxhash64("_place", "pass"), F.lit(1 << 30)) / float(1 << 30)
-    amount = F.coalesce("amount", F.lit(1.0))
+    amount = F.coalesce("_amount", F.lit(1.0))
     # a last, partial pass takes its part of the sequence, so that every block has the mixture's weights
     spread = (F.col("pass") + turn * F.greatest(F.lit(0.0), F.least(F.lit(1.0), amount - F.col("pass")))) / amount
     block = F.least(F.floor(spread * OUTPUT_BLOCKS), F.lit(OUTPUT_BLOCKS - 1)).cast("int")
@@ -140,4 +148,4 @@ def _passes(sized: DataFrame, budget: float, entropy: float, repeats: float) ->
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table in a flatter mixture of its sources, as large as the corpus."""
-    return mix(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).drop("text")
+    return mix(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))

@@ -49,11 +49,44 @@ SALTS = 64
 
 
 class Block(NamedTuple):
-    """A block's containers from the root on, its text, and how many of its characters are link text."""
+    """A text block: its container, text and number of characters in links.
 
-    path: tuple[str, ...]
+    ``around`` is the innermost element named like a part around an article that the block is in. ``rank``
+    is 4 in an article, 3 in a main element, 2 in either of them if an element named like replies is around
+    it, 1 elsewhere and 0 in replies.
+    """
+
+    container: int
     text: str
     linked: int
+    around: int
+    rank: int
+
+
+class Page(NamedTuple):
+    """Text blocks and the tree of their containers: a parent and a generalised name for each number.
+
+    Elements of equal names in one container are one container. Number 0 is the page.
+    """
+
+    blocks: list[Block]
+    parents: list[int]
+    names: list[str]
+
+    def path(self, container: int) -> str:
+        """Names from the page down to a container."""
+        found = []
+        while container:
+            found.append(self.names[container])
+            container = self.parents[container]
+        return ">".join(reversed(found))
+
+
+def _add_up(parents: list[int], values: list[int]) -> list[int]:
+    """Values of a tree's nodes with those of all nodes below them; parents come before their children."""
+    for node in range(len(parents) - 1, 0, -1):
+        values[parents[node]] += values[node]
+    return values
 
 
 def _attributes(text: str) -> tuple[str, bool, bool]:
@@ -64,61 +97,59 @@ def _attributes(text: str) -> tuple[str, bool, bool]:
         around and any(map(_REPLIES.search, names.values())))
 
 
-def text_blocks(html: str) -> list[Block]:
+def read_page(html: str) -> Page:
     """The page's text blocks in order, without scripts, forms, menus and other parts around an article.
 
     A class or id such as ``has-sidebar`` may also name the wrapper of the whole
     page. So an element named like a part around the article stays if it holds
     most of the unlinked text: of the articles, else of the main element, else of the page.
     """
-    found = list(_placed_blocks(html))
-    if not any(place.around for _, place in found):
-        return [block for block, _ in found]
-    rank = max((place.rank for _, place in found), default=0)
-    worth: dict[int, int] = defaultdict(int)
-    total = 0
-    for block, place in found:
-        if place.rank == rank:
-            size = max(0, len(block.text) - block.linked)
-            total += size
-            for part in place.around:
-                worth[part] += size
-    return [block for block, place in found if all(2 * worth[part] > total for part in place.around)]
-
-
-class _Place(NamedTuple):
-    """Numbers of the elements named like parts around an article that a block is in, and what kind of text it is.
-
-    ``rank`` is 4 in an article, 3 in a main element, 2 in either of them if an element named like replies
-    is around it, 1 elsewhere and 0 in replies.
-    """
-
-    around: tuple[int, ...]
+    page, around = _placed_blocks(html)
+    rank = max((block.rank for block in page.blocks), default=0)
+    worth = [0] * len(around)
+    for block in page.blocks:
+        if block.rank == rank:
+            worth[block.around] += max(0, len(block.text) - block.linked)
+    # what holds most of the text is itself inside parts that hold as much
+    worth = _add_up(around, worth)
+    return page._replace(blocks=[b for b in page.blocks if not b.around or 2 * worth[b.around] > worth[0]])
+
+
+class _Open(NamedTuple):
+    """An open element: what it means for the blocks inside."""
+
+    tag: str
+    container: int
+    dropped: bool
+    in_article: bool
+    around: int
     rank: int
 
 
-def _placed_blocks(html: str) -> Iterator[tuple[Block, _Place]]:
-    """Text blocks outside elements that never hold an article, with their places."""
-    stack: list[tuple[str, str, bool, _Place]] = []  # tag, path entry, dropped with all inside, place
-    elements = 0
+def _placed_blocks(html: str) -> tuple[Page, list[int]]:
+    """Text blocks outside elements that never hold an article, and the tree of parts around articles."""
+    page, around = Page([], [0], [""]), [0]
+    numbers: dict[tuple[int, str], int] = {}
+    stack, opened = [_Open("", 0, False, False, 0, 1)], defaultdict(int)
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, found = 0, False, 0, None
 
-    def flush() -> Iterator[tuple[Block, _Place]]:
+    def flush() -> None:
         nonlocal linked
         if parts and (text := " ".join("".join(parts).split())):
-            yield Block(tuple(entry[1] for entry in stack), text, linked), stack[-1][3] if stack else _Place((), 1)
+            page.blocks.append(Block(stack[-1].container, text, linked, stack[-1].around, stack[-1].rank))
         parts.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw and not (stack and stack[-1][2]):
+        if raw and not stack[-1].dropped:
             text = unescape(raw)
             parts.append(text)
             linked += in_link * len(text)
 
-    for found in _TAG.finditer(html):
+    # no tag ends after the last ">", so none is looked for there
+    for found in _TAG.finditer(html, 0, html.rfind(">") + 1):
         add(html[at:found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
@@ -128,52 +159,88 @@ def _placed_blocks(html: str) -> Iterator[tuple[Block, _Place]]:
             parts.append(" ")
         if tag not in BLOCKS:
             continue
-        yield from flush()
+        flush()
         in_link = False
         if found[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
-        elif tag in CONTAINERS or tag in DROPPED:
-            name, around, replies = _attributes(found[4])
-            inside, place = stack[-1][2:] if stack else (False, _Place((), 1))
-            in_article = any(entry[0] in ("article", "main") for entry in stack)
-            dropped = inside or tag in DROPPED or (tag == "header" and not in_article)
-            if around and tag not in ("html", "body", "article", "main"):
-                elements += 1
-                place = _Place((*place.around, elements), place.rank)
+            while opened[tag]:
+                closed = stack.pop().tag
+                opened[closed] -= 1
+                if closed == tag:
+                    break
+        elif (tag in CONTAINERS or tag in DROPPED) and tag not in VOID and not found[4].endswith("/"):
+            name, is_around, replies = _attributes(found[4])
+            above, article = stack[-1], tag in ("article", "main")
+            name, part, rank = f"{tag}.{name}" if name else tag, above.around, above.rank
+            if is_around and not article and tag not in ("html", "body"):
+                around.append(part)
+                part = len(around) - 1
             if replies:
-                place = place._replace(rank=0)
-            elif tag in ("article", "main"):
-                in_replies = place.rank in (0, 2)
-                place = place._replace(rank=2 if in_replies else max(place.rank, 4 if tag == "article" else 3))
-            if tag not in VOID and not found[4].endswith("/"):
-                stack.append((tag, f"{tag}.{name}" if name else tag, dropped, place))
-    add(html[at:])
-    yield from flush()
-
-
-def best_container(blocks: list[Block]) -> tuple[str, ...] | None:
-    """The path that holds most unlinked text; an inner container wins if it has nearly all of an outer one's."""
-    scores: dict[tuple[str, ...], int] = defaultdict(int)
-    for block in blocks:
-        worth = len(block.text) - 2 * block.linked
-        for depth in range(1, len(block.path) + 1):
-            scores[block.path[:depth]] += worth
-    if not scores:
-        return None
-    most = max(scores.values())
-    return max((path for path, score in scores.items() if score >= 0.9 * most),
-               key=lambda path: (any(p.split(".")[0] in ("article", "main") for p in path[-1:]), len(path)))
+                rank = 0
+            elif article:
+                rank = 2 if rank in (0, 2) else max(rank, 4 if tag == "article" else 3)
+            if (container := numbers.get((above.container, name))) is None:
+                container = numbers[above.container, name] = len(page.names)
+                page.parents.append(above.container)
+                page.names.append(name)
+            dropped = above.dropped or tag in DROPPED or (tag == "header" and not above.in_article)
+            stack.append(_Open(tag, container, dropped, above.in_article or article, part, rank))
+            opened[tag] += 1
+    # a comment or script without an end reaches to the end of the page
+    if found is None or at < html.rfind(">") + 1 or not _endless(found):
+        add(html[at:])
+    flush()
+    return page, around
+
+
+def _endless(found: re.Match) -> bool:
+    """Whether a match is a comment or script that nothing ends."""
+    return found[0].startswith("<!--") and not found[0].endswith("-->") or bool(
+        found[1] and not re.search(r"</[a-z]+\s*>\Z", found[0][-40:], re.I))
+
+
+def best_container(page: Page) -> int:
+    """The container with most unlinked text; an inner one wins only if all else is links.
+
+    An article or main element also wins if it holds nearly all of that text.
+    """
+    worth = [0] * len(page.parents)
+    for block in page.blocks:
+        worth[block.container] += len(block.text) - 2 * block.linked
+    worth = _add_up(page.parents, worth)
+    most = max(worth)
+    depth = [0] * len(worth)
+    for node in range(1, len(worth)):
+        depth[node] = depth[page.parents[node]] + 1
+    marked = lambda node: most > 0 and worth[node] >= 0.9 * most and page.names[node].split(".")[0] in ("article", "main")
+    return max(range(len(worth)), key=lambda node: (marked(node), 0 if marked(node) else worth[node], depth[node]))
 
 
 def main_text(html: str, agreed: str | None = None) -> str:
-    """The text blocks inside the agreed path, or inside the page's best container, one per line."""
-    blocks = text_blocks(html)
-    path = tuple(agreed.split(">")) if agreed else None
-    if not path or not any(b.path[:len(path)] == path for b in blocks):
-        path = best_container(blocks)
-    return "\n".join(b.text for b in blocks if path is None or b.path[:len(path)] == path)
+    """The text blocks inside the agreed path, or inside the page's best container, one per line.
+
+    The agreed path counts only where it holds most of the page's unlinked text.
+    """
+    page = read_page(html)
+    if agreed:
+        inside, held, total = _inside(page, agreed), 0, 0
+        for block in page.blocks:
+            size = max(0, len(block.text) - block.linked)
+            total += size
+            held += size * inside[block.container]
+        if held and 2 * held > total:
+            return "\n".join(b.text for b in page.blocks if inside[b.container])
+    inside = _inside(page, page.path(best_container(page)))
+    return "\n".join(b.text for b in page.blocks if inside[b.container])
+
+
+def _inside(page: Page, path: str) -> list[bool]:
+    """For every container, whether it is the one at ``path`` or lies in it."""
+    names, reached = path.split(">") if path else [], [0] * len(page.parents)
+    for node in range(1, len(reached)):
+        # how far a container has followed the path; -1 where it left it
+        above = reached[page.parents[node]]
+        reached[node] = above if above in (-1, len(names)) else above + 1 if page.names[node] == names[above] else -1
+    return [far == len(names) for far in reached]
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +248,9 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], int] = defaultdict(int)
         for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-            if path := best_container(text_blocks(html)):
-                votes[host, ">".join(path)] += 1
+            page = read_page(html)
+            if path := page.path(best_container(page)):
+                votes[host, path] += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),
              pa.array(votes.values(), pa.int64())], names=["host", "path", "votes"])

@@ -35,9 +35,10 @@ class Span(NamedTuple):
     end: int
 
 
+# A number begins where its digits do, so a long run of digits is read once.
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -56,7 +57,7 @@ def _valid(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     digits = "".join(_DIGIT.findall(found))
     return 16 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
@@ -98,7 +99,7 @@ _WORD = re.compile(r"\S+")
 _TRIGGER = re.compile(
     r"[0-9@Aa](?:(?<=[0-9@])|(?<![^\W_].)(?=([Tt]\W{1,3}[\w-]{1,63}+(?:\.|\s\.\s|\W{1,3}[Dd][Oo][Tt]\W{1,3})[^\W\d_])))")
 _DOT = r"(?:\.|\s\.\s|\W{1,3}dot\W{1,3})"
-_ADDRESS = re.compile(rf"(?i)[\w%+-]+(?:{_DOT}[\w%+-]+){{0,3}}(?:@|\W{{1,3}}at\W{{1,3}})[\w-]+(?:{_DOT}[\w-]+)+")
+_ADDRESS = re.compile(rf"(?i)(?<![\w%+-])[\w%+-]+(?:{_DOT}[\w%+-]+){{0,3}}(?:@|\W{{1,3}}at\W{{1,3}})[\w-]+(?:{_DOT}[\w-]+)+")
 _GOES_ON = re.compile(rf"(?i)[\])}}>]?{_DOT}\w")
 # Words before an "at" that tells where a site is.
 _SITE = re.compile(r"(?i)\b(available|found|find|look|looking|see|read|more|online|us|it|them|is|are|was|were|here|site|website|"
@@ -420,4 +421,5 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = personal_data(docs, train(docs))
     count = lambda kind: F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, PATTERNS), F.sha2("base", 256).alias("base_sha256"), "spans")
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2("base", 256).alias("base_sha256"), "spans",
+                        F.size(F.filter(F.split("spans", ","), lambda span: span != "")).cast("long").alias("n_spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +28,21 @@ class WordCache(dict):
     """Remembers a function's value for every distinct word that a task has met.
 
     Natural text repeats its words, so nearly every lookup is one dictionary
-    access. The cache starts afresh when it holds ``limit`` words, which bounds
-    a worker's memory whatever the vocabulary.
+    access. The cache starts afresh when its words and values take ``most_bytes``,
+    which bounds a worker's memory whatever the vocabulary.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, most_bytes: int = 64 << 20):
         super().__init__()
         self._compute = compute
-        self._limit = limit
+        self._most, self._held = most_bytes, 0
 
     def __missing__(self, word):
-        if len(self) >= self._limit:
+        value = self._compute(word)
+        # an entry of the dictionary takes about 100 bytes itself
+        self._held += sys.getsizeof(word) + sys.getsizeof(value) + 100
+        if self._held > self._most:
             self.clear()
-        value = self[word] = self._compute(word)
+            self._held = 0
+        self[word] = value
         return value

@@ -43,7 +43,7 @@ def word_encoder(vocabulary: str | None = None) -> Callable[[str], bytes]:
             ids = tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    words = WordCache(encode, 700_000)
+    words = WordCache(encode, 96 << 20)
 
     def assemble(stretch: str) -> bytes:
         word = stretch.rstrip(_MARKS)
@@ -53,5 +53,5 @@ def word_encoder(vocabulary: str | None = None) -> Callable[[str], bytes]:
         key = word.lower() if word.isascii() else word
         return words[key] + words[stretch[len(word):]] if len(word) < len(stretch) else words[key]
 
-    stretches = WordCache(assemble, 300_000)
+    stretches = WordCache(assemble)
     return lambda text: b"".join(map(stretches.__getitem__, text.replace("\n", " ").split(" ")))
