@@ -45,14 +45,24 @@ def _latest(*values: str) -> Column:
     return F.struct(F.col("event_time"), F.col("update_id"), *[F.col(v) for v in values])
 
 
-UPDATE_IDENTITY = ["update_id", "tconst", "averageRating", "numVotes", "event_time"]
+UPDATE_VALUES = ["tconst", "averageRating", "numVotes", "event_time"]
+UPDATE_IDENTITY = ["update_id", *UPDATE_VALUES]
 
 
 def dedupe_updates(updates: DataFrame) -> DataFrame:
-    """One row per update: its values, first_landed_at and deliveries (row count)."""
-    return (updates.groupBy(*UPDATE_IDENTITY)
-            .agg(F.min("landed_at").alias("first_landed_at"),
-                 F.count(F.lit(1)).cast("int").alias("deliveries")))
+    """One row per update_id: the values it landed with first, first_landed_at and deliveries (row count).
+
+    If several rows landed first, the smallest values count, NULL being smallest.
+    """
+    return fold_updates(updates.select("update_id", F.col("landed_at").alias("first_landed_at"), *UPDATE_VALUES,
+                                       F.lit(1).alias("deliveries")))
+
+
+def fold_updates(parts: DataFrame) -> DataFrame:
+    """``dedupe_updates`` of rows that are already folded in parts, in any division and order."""
+    first = F.min(F.struct("first_landed_at", *UPDATE_VALUES)).alias("first")
+    return (parts.groupBy("update_id").agg(first, F.sum("deliveries").cast("int").alias("deliveries"))
+            .select("update_id", *[f"first.{c}" for c in UPDATE_VALUES], "first.first_landed_at", "deliveries"))
 
 
 def latest_per_title(updates: DataFrame) -> DataFrame:
@@ -234,10 +244,17 @@ SELECT tconst, averageRating, numVotes, event_time, update_id FROM (
   SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY """ + _DESC + """) AS rn FROM u)
 WHERE rn = 1"""
 
-LATE_UPDATE_REPORT_SQL = _UPDATES + """
+# Each update_id with the values that landed first.
+EACH_UPDATE_ONCE_SQL = """
+SELECT update_id, tconst, averageRating, numVotes, event_time, landed_at AS first_landed_at,
+       (count(*) OVER (PARTITION BY update_id))::INTEGER AS deliveries
+FROM rating_updates QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY landed_at, tconst NULLS FIRST,
+  averageRating NULLS FIRST, numVotes NULLS FIRST, event_time NULLS FIRST) = 1"""
+
+LATE_UPDATE_REPORT_SQL = f"""
 SELECT update_id, tconst, event_time, first_landed_at,
        (epoch_us(first_landed_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
-FROM u WHERE epoch_us(first_landed_at) - epoch_us(event_time) > 3600 * 1e6"""
+FROM ({EACH_UPDATE_ONCE_SQL}) WHERE epoch_us(first_landed_at) - epoch_us(event_time) > 3600 * 1e6"""
 
 DAILY_VOTE_GROWTH_SQL = _UPDATES + """
 , d AS (SELECT tconst, (event_time AT TIME ZONE 'UTC')::DATE AS day, numVotes,

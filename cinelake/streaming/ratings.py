@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelake import schemas as S
 from cinelake.operators.changefeed import (
-    UPDATE_IDENTITY, dedupe_updates, hourly_windows, latest_per_title, revise_history, utc_day,
+    UPDATE_IDENTITY, dedupe_updates, fold_updates, hourly_windows, latest_per_title, revise_history, utc_day,
 )
 from cinelake.streaming.parts import BatchParts
 
@@ -65,10 +65,7 @@ def ingest_updates(stream: DataFrame, table_root: str, checkpoint: str,
 
 
 def _merge_ingested(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy(*UPDATE_IDENTITY)
-            .agg(F.min("first_landed_at").alias("first_landed_at"),
-                 F.sum("deliveries").cast("int").alias("deliveries"))
-            .select(*[f.name for f in INGEST_SCHEMA.fields]))
+    return fold_updates(parts).select(*INGEST_SCHEMA.fieldNames())
 
 
 def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
