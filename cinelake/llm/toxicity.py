@@ -113,10 +113,14 @@ def _cut(position: np.ndarray, toxic: np.ndarray) -> float:
     return float((position[best] + position[min(best + 1, len(position) - 1)]) / 2)
 
 
-def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SeverityModel:
-    """Fit the model on about ``training_documents`` random rows (text, toxic) with a label."""
-    rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, training_documents / max(1, rows.count()))
+def train(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SeverityModel:
+    """Fit the model on about ``training_documents`` random documents with a label.
+
+    ``labels`` has (doc_id, toxic), ``docs`` the texts. Labels are drawn before any text is
+    read, so only their ids travel. Labels that are NULL or have no document count for nothing.
+    """
+    rows = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = rows.sample(min(1.0, training_documents / max(1, rows.count())), seed=5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(_word_features)
@@ -125,7 +129,8 @@ def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)],
                                              names=["features", "toxic"])
 
-    sample = rows.sample(share, seed=5).mapInArrow(run, "features array<int>, toxic int").toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    sample = texts.mapInArrow(run, "features array<int>, toxic int").toArrow()
     found = [np.array(r.values, np.int64) for r in sample.column(0)]
     return fit(found, weak_grades(found, sample.column(1).to_numpy() > 0))
 
@@ -133,7 +138,7 @@ def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
 def grade(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """(doc_id, severity, toxic): expected severity from 0 to 3, and whether the text counts as toxic.
 
-    NULL and empty texts have no features. Repeated rows each get their row.
+    NULL and empty texts, and those without a known feature, don't count as toxic. Repeated rows each get their row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -142,7 +147,7 @@ def grade(docs: DataFrame, model: SeverityModel) -> DataFrame:
         for batch in batches:
             position = np.array([weights[features(text, cache)].sum() for text in batch.column(1).to_pylist()])
             above = 1 / (1 + np.exp(np.clip(thresholds - position.reshape(-1, 1), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array(position > cut)],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array((position > cut) & (position != 0))],
                                              names=["doc_id", "severity", "toxic"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -152,5 +157,4 @@ def grade(docs: DataFrame, model: SeverityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of every document, learned from the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    return grade(docs, train(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return grade(docs, train(docs, read_table(spark, tables_dir, "labels")))
