@@ -136,7 +136,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     id is repeated, one of its texts stands for the next document. An empty table
     gives no row.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), "doc_id",
+    no_id = F.lit(-(1 << 63))
+    # both joins below use the same columns, so that texts are shuffled once
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("id"),
                        F.coalesce("text", F.lit("")).alias("text"))
     bitmap = lexicon(docs.select("text"))
     prints = with_hashes(docs, "text", "print", bitmap)
@@ -149,7 +151,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     cut = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next.start", F.lit(1), cut))
     both = (prints.join(start, F.col("id") == F.col("previous"))
-            .select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", "next.next_print", edited.alias("edited")))
+            .select(F.nullif("id", no_id).alias("doc_id"), F.length("text").cast("long").alias("n_chars"), "print", "next.next_print", edited.alias("edited")))
     both = with_hashes(both, "edited", "edited_print", bitmap)
     return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                        as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
