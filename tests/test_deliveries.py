@@ -48,7 +48,6 @@ def lines(spark):
 
 def test_every_delivery_runs_and_reports_what_is_served(spark, lines):
     silver, gold = tables.fresh_dir(spark, "silver"), tables.fresh_dir(spark, "gold")
-    early = []
     first = elt.run_deliveries(spark, lines.where("landing <= 'd2'"), silver, gold, "deliveries_silver")
     assert [tuple(r) for r in first.collect()] == [("d1", None, 2, "d1", "d1"), ("d2", "feeds", None, "d1", "d1")]
     reader = spark.newSession()
@@ -73,7 +72,8 @@ def test_jobs_over_landed_tables_agree(spark, medium):
 
 def test_command_names_the_stage_and_every_missing_feed(spark, tmp_path):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    environment = os.environ | {"PYTHONPATH": root, "SILVER_DIR": str(tmp_path / "silver"), "GOLD_DIR": str(tmp_path / "gold")}
+    environment = os.environ | {"PYTHONPATH": root, "SILVER_DIR": str(tmp_path / "silver"), "GOLD_DIR": str(tmp_path / "gold"),
+                                "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
     done = subprocess.run([sys.executable, "-m", "cinelake.run", "--bronze", str(tmp_path)], env=environment,
                           capture_output=True, text=True, timeout=300)
     assert done.returncode == 1
