@@ -74,26 +74,28 @@ def gold_candidates(feeds: Feeds) -> DataFrame:
     return conform_gold(silver_rows(feeds))
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = S.PARTITION_COLUMN) -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = S.PARTITION_COLUMN, laid_out: bool = False) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``by`` into a new folder.
 
     Rows are rebalanced by the partition column first, so each year is written
     by as few tasks as its size needs (adaptive execution splits a large year)
-    instead of every task writing a small file for every year. NULL keys go to
-    Spark's default partition folder and read back as NULL.
+    instead of every task writing a small file for every year. Rows read from a
+    dataset with the same partitions are ``laid_out`` already: they are written
+    without a shuffle, in about as many files. NULL keys go to Spark's default
+    partition folder and read back as NULL.
     """
-    (df.hint("rebalance", by).write.mode("errorifexists")
-       .option("compression", SNAPPY).partitionBy(by).parquet(path))
+    (df if laid_out else df.hint("rebalance", by)).write.mode("errorifexists").option(
+        "compression", SNAPPY).partitionBy(by).parquet(path)
 
 
-def write_version(df: DataFrame, root: str, schema: T.StructType) -> tuple[str, DataFrame]:
+def write_version(df: DataFrame, root: str, schema: T.StructType, laid_out: bool = False) -> tuple[str, DataFrame]:
     """Write ``df`` as a new, uncommitted version of ``root``; returns its path and the rows read back.
 
     If the write fails or is stopped, its partial files are removed.
     """
     spark, version = df.sparkSession, tables.new_version(root)
     try:
-        write_partitioned(df, version)
+        write_partitioned(df, version, laid_out=laid_out)
     except BaseException:
         tables.remove_version(spark, version)
         raise
@@ -168,7 +170,8 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str,
     from cinelake.operators.quality import key_violations
 
     declare_gold(spark, gold_root)
-    version, written = write_version(conform_gold(read_silver(spark, silver_root)), gold_root, S.GOLD_SCHEMA)
+    version, written = write_version(conform_gold(read_silver(spark, silver_root)), gold_root, S.GOLD_SCHEMA,
+                                     laid_out=True)
     violations = key_violations(written, [S.GOLD_KEY])
     # one pass over the written keys gives both the row count and the violation count
     per_key = written.groupBy(S.GOLD_KEY).agg(F.count(F.lit(1)).alias("n"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from cinelake import jobs
+from cinelake.operators.enrich import enrich_left
 from cinelake.plans import pipeline
+from cinelake.sources.feeds import load_feed_tables
 from tests.test_publishing import _feeds, _roots
 
 
@@ -57,3 +60,30 @@ def test_core_plans_run_no_python(spark, small):
                 jobs.landing_upsert_gold, jobs.near_duplicate_titles):
         plan = _plan(job(spark, small))
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_each_feed_is_scanned_once_for_gold(spark, small):
+    plan = pipeline.gold_candidates(load_feed_tables(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert len(_scans(plan)) == 3
+
+
+def test_rows_without_a_key_are_dealt_out_in_the_join(spark):
+    base = spark.range(0, 4000, 1, 16).select(F.lit(None).cast("string").alias("k"), "id")
+    side = spark.createDataFrame([(None, 1), ("a", 2)], "k string, w int")
+    joined = enrich_left(base, [side.hint("merge"), side.withColumnRenamed("w", "x").hint("merge")], "k")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(r["count"] for r in tasks) == 4000
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 2000
+
+
+def test_gold_keeps_the_layout_of_silver(spark, tmp_path, small):
+    silver, gold = _roots(tmp_path)
+    pipeline.bronze_to_silver(spark, load_feed_tables(spark, small), silver)
+    load = pipeline.silver_to_gold(spark, silver, gold)
+    files = [len(list(Path(root).glob("v-*/startYear=*/*.parquet"))) for root in (silver, gold)]
+    assert files[0] <= files[1] <= 1.1 * files[0] + 1
+    assert load.rows == pipeline.read_silver(spark, silver).count()
