@@ -14,6 +14,7 @@ import datetime as _dt
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -58,6 +59,26 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def replace_part(rows: DataFrame, path: str, column: str, value: object, by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as the part of the dataset at ``path`` where ``column`` is ``value``.
+
+    What an earlier, stopped try has left of the part is replaced; other parts stay.
+    ``by`` names further partition columns, which come first in the folder names.
+    """
+    (rows.withColumn(column, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by, column).parquet(path))
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The dataset written by ``replace_part``; no rows before its first part."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def remove_version(spark: SparkSession, version: str) -> None:
     """Delete a version folder that the calling run has made itself and could not finish."""
     path = spark._jvm.org.apache.hadoop.fs.Path(version)

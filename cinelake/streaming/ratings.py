@@ -1,9 +1,10 @@
 """Streaming jobs over the rating change feed.
 
-Each job reads a streaming DataFrame with the change-feed columns, keeps its
-progress in a checkpoint folder and writes exactly-once output, so a job
-stopped at any point resumes from its last committed batch. Results do not
-depend on how the stream is cut into batches.
+Each job reads a streaming DataFrame with the change-feed columns and keeps its
+progress in a checkpoint folder. Every micro-batch writes its own partition, which
+a batch that runs again after a stop replaces, so each batch counts once. Readers
+merge the batches by an ordinary aggregation. Results do not depend on how the
+stream is cut into batches.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from cinelake import schemas as S
 from cinelake.operators.changefeed import (
     UPDATE_IDENTITY, dedupe_updates, fold_updates, hourly_windows, latest_per_title, revise_history, utc_day,
 )
-from cinelake.streaming.parts import BatchParts
+from cinelake.plans.tables import read_parts, replace_part
 
 INGEST_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()), T.StructField("tconst", T.StringType()),
@@ -37,6 +38,17 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+BATCH = "batch"
+
+
+def _write(rows: DataFrame, path: str, schema: T.StructType, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    replace_part(rows.select(*schema.fieldNames()), path, BATCH, batch_id, by)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return read_parts(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+
+
 def change_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the change feed from Parquet files arriving below ``path``."""
     reader = spark.readStream.schema(S.RATING_UPDATES_SCHEMA)
@@ -60,17 +72,13 @@ def ingest_updates(stream: DataFrame, table_root: str, checkpoint: str,
     Each batch is reduced to one row per update (first landing, delivery count)
     before it is written; readers fold updates that span batches.
     """
-    parts = BatchParts(table_root, INGEST_SCHEMA)
-    return _run(stream, checkpoint, lambda df, bid: parts.write(dedupe_updates(df), bid), available_now)
-
-
-def _merge_ingested(parts: DataFrame) -> DataFrame:
-    return fold_updates(parts).select(*INGEST_SCHEMA.fieldNames())
+    return _run(stream, checkpoint, lambda df, batch_id: _write(dedupe_updates(df), table_root, INGEST_SCHEMA, batch_id),
+                available_now)
 
 
 def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
     """The ingest table: one row per update with its first landing and all its deliveries."""
-    return _merge_ingested(BatchParts(table_root, INGEST_SCHEMA).read(spark))
+    return fold_updates(_read(spark, table_root, INGEST_SCHEMA)).select(*INGEST_SCHEMA.fieldNames())
 
 
 # --- keyed latest rating --------------------------------------------------------------
@@ -83,19 +91,19 @@ def track_latest(stream: DataFrame, table_root: str, checkpoint: str,
     only if it is later by (event_time, update_id), because the table keeps
     the maximum under that order.
     """
-    parts = BatchParts(table_root, LATEST_SCHEMA)
-    return _run(stream, checkpoint, lambda df, bid: parts.write(latest_per_title(df), bid), available_now)
+    return _run(stream, checkpoint, lambda df, batch_id: _write(latest_per_title(df), table_root, LATEST_SCHEMA, batch_id),
+                available_now)
 
 
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     """The keyed table: one row per title with its latest update."""
-    return latest_per_title(BatchParts(table_root, LATEST_SCHEMA).read(spark))
+    return latest_per_title(_read(spark, table_root, LATEST_SCHEMA))
 
 
 def _latest_revision(parts: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
     """Per key, the row written by the greatest batch."""
     rest = [f.name for f in schema.fields if f.name not in key]
-    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), "batch")
+    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), BATCH)
     return (parts.groupBy(*key).agg(latest.alias("r"))
             .select(*[f.name if f.name in key else F.col(f"r.{f.name}").alias(f.name)
                       for f in schema.fields]))
@@ -114,34 +122,27 @@ def hourly_votes(stream: DataFrame, table_root: str, checkpoint: str,
     by event day. The windows the batch touched are then recomputed from that
     table, reading only the days the batch touched, and emitted as revisions;
     a late row therefore revises its window whenever it arrives, and
-    redeliveries count once however far apart they land. A batch run again
-    after a failure writes nothing twice.
+    redeliveries count once however far apart they land.
     """
     root = table_root.rstrip("/")
-    seen = BatchParts(f"{root}/_seen", SEEN_SCHEMA, partition_by="day")
-    revisions = BatchParts(f"{root}/revisions", HOURLY_SCHEMA)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         batch = df.select(*UPDATE_IDENTITY).distinct().withColumn("day", utc_day("event_time"))
-        seen.write(batch, batch_id)
-        if revisions.is_committed(spark, batch_id):
-            return
+        _write(batch, f"{root}/_seen", SEEN_SCHEMA, batch_id, by=("day",))
         days = [r[0] for r in batch.select("day").distinct().collect()]
-        if not days:
-            return
         touched = batch.select("tconst", F.floor(F.unix_seconds("event_time") / 3600).alias("hour")).distinct()
-        history = (seen.read(spark).where(F.col("day").isin(days))
+        history = (_read(spark, f"{root}/_seen", SEEN_SCHEMA).where(F.col("day").isin(days))
                    .withColumn("hour", F.floor(F.unix_seconds("event_time") / 3600))
                    .join(touched, ["tconst", "hour"], "left_semi"))
-        revisions.write(hourly_windows(history), batch_id)
+        _write(hourly_windows(history), f"{root}/revisions", HOURLY_SCHEMA, batch_id)
 
     return _run(stream, checkpoint, handle, available_now)
 
 
 def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
     """Each window's most recent revision."""
-    parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HOURLY_SCHEMA).read(spark)
+    parts = _read(spark, f"{table_root.rstrip('/')}/revisions", HOURLY_SCHEMA)
     return _latest_revision(parts, ["tconst", "window_start"], HOURLY_SCHEMA)
 
 
@@ -179,9 +180,11 @@ HISTORY_SCHEMA = T.StructType([
 _HISTORY_KEY = ["tconst", "update_id", "averageRating", "numVotes", "valid_from"]
 
 
-def read_history(spark: SparkSession, table_root: str) -> DataFrame:
-    """The history table: every row in its most recent revision."""
-    parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HISTORY_SCHEMA).read(spark)
+def read_history(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame:
+    """The history table: every row in its most recent revision, or in the last one ``before`` a batch."""
+    parts = _read(spark, f"{table_root.rstrip('/')}/revisions", HISTORY_SCHEMA)
+    if before is not None:
+        parts = parts.where(F.col(BATCH) < before)
     return _latest_revision(parts, _HISTORY_KEY, HISTORY_SCHEMA)
 
 
@@ -191,43 +194,10 @@ def maintain_history(stream: DataFrame, table_root: str, checkpoint: str,
 
     Each batch writes only the rows it adds or revises (see
     ``operators.changefeed.revise_history``); a late update revises its
-    predecessor's interval. A batch run again after a failure writes nothing twice.
+    predecessor's interval.
     """
-    parts = BatchParts(f"{table_root.rstrip('/')}/revisions", HISTORY_SCHEMA)
-
     def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        if parts.is_committed(spark, batch_id):
-            return
-        parts.write(revise_history(read_history(spark, table_root), df), batch_id)
+        known = read_history(df.sparkSession, table_root, before=batch_id)
+        _write(revise_history(known, df), f"{table_root.rstrip('/')}/revisions", HISTORY_SCHEMA, batch_id)
 
     return _run(stream, checkpoint, handle, available_now)
-
-
-
-# --- compaction -------------------------------------------------------------------------
-
-def compact(spark: SparkSession, table_root: str, kind: str) -> int | None:
-    """Fold the committed batches of a streaming table into a new base version.
-
-    ``kind`` names the table written by ``ingest_updates`` (``ingest``),
-    ``track_latest`` (``latest``), ``hourly_votes`` (``hourly``) or
-    ``maintain_history`` (``history``). Reads afterwards touch the base and
-    later batches only; results are unchanged. Safe while the stream runs:
-    only batches committed before the call are folded. Returns the last
-    batch id folded in.
-    """
-    root = table_root.rstrip("/")
-    if kind == "ingest":
-        return BatchParts(root, INGEST_SCHEMA).compact(spark, _merge_ingested)
-    if kind == "latest":
-        return BatchParts(root, LATEST_SCHEMA).compact(spark, latest_per_title)
-    if kind == "hourly":
-        BatchParts(f"{root}/_seen", SEEN_SCHEMA, partition_by="day").compact(
-            spark, lambda rows: rows.select(*[f.name for f in SEEN_SCHEMA.fields]).distinct())
-        return BatchParts(f"{root}/revisions", HOURLY_SCHEMA).compact(
-            spark, lambda rows: _latest_revision(rows, ["tconst", "window_start"], HOURLY_SCHEMA))
-    if kind == "history":
-        return BatchParts(f"{root}/revisions", HISTORY_SCHEMA).compact(
-            spark, lambda rows: _latest_revision(rows, _HISTORY_KEY, HISTORY_SCHEMA))
-    raise ValueError(f"unknown streaming table kind: {kind}")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cinelake import schemas as S
@@ -38,23 +40,21 @@ def _stage(spark, rows, folder, cuts):
         spark.createDataFrame(part, S.RATING_UPDATES_SCHEMA).write.parquet(f"{folder}/slice-{i:03d}")
 
 
-def _run_twice(spark, tmp_path, start, kind=None):
-    """Run over the first half, stop, optionally compact, then restart over the rest."""
+def _run_twice(spark, tmp_path, start):
+    """Run over the first half, stop, then restart over the rest."""
     rows = _made_up_updates()
     source, table, cp = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "cp")
     half = len(rows) // 2
     ordered = sorted(rows, key=lambda r: r[5])
     _stage(spark, ordered[:half], source, [5, 11])
     start(ratings.change_feed_stream(spark, f"{source}/*", 1), table, cp).awaitTermination()
-    if kind:
-        assert ratings.compact(spark, table, kind) is not None
     spark.createDataFrame(ordered[half:], S.RATING_UPDATES_SCHEMA).write.parquet(f"{source}/slice-900")
     start(ratings.change_feed_stream(spark, f"{source}/*", 1), table, cp).awaitTermination()
     return rows, table
 
 
 def test_ingest_holds_each_update_once(spark, tmp_path):
-    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.ingest_updates(s, t, c, True), "ingest")
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.ingest_updates(s, t, c, True))
     want = {tuple(r) for r in dedupe_updates(spark.createDataFrame(rows, S.RATING_UPDATES_SCHEMA)).collect()}
     got = {tuple(r) for r in ratings.read_ingested(spark, table).collect()}
     assert got == want
@@ -62,14 +62,14 @@ def test_ingest_holds_each_update_once(spark, tmp_path):
 
 
 def test_latest_rating_survives_restart(spark, tmp_path):
-    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.track_latest(s, t, c, True), "latest")
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.track_latest(s, t, c, True))
     want = {tuple(r) for r in latest_per_title(spark.createDataFrame(rows, S.RATING_UPDATES_SCHEMA)).collect()}
     assert {tuple(r) for r in ratings.read_latest(spark, table).collect()} == want
 
 
 def test_hourly_votes_count_late_rows_and_redeliveries_once(spark, tmp_path):
     rows, table = _run_twice(spark, tmp_path,
-                             lambda s, t, c: ratings.hourly_votes(s, t, c, available_now=True), "hourly")
+                             lambda s, t, c: ratings.hourly_votes(s, t, c, available_now=True))
     windows = {}
     for uid, title, rating, votes, ev, _ in {r[:5] + (None,) for r in rows}:
         start = ev.replace(minute=0, second=0)
@@ -88,8 +88,7 @@ def test_hourly_votes_count_late_rows_and_redeliveries_once(spark, tmp_path):
 
 def test_history_maintained_incrementally_equals_the_batch_history(spark, tmp_path):
     from cinelake.operators.changefeed import apply_revisions, rating_history, revise_history
-    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.maintain_history(s, t, c, True),
-                             "history")
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.maintain_history(s, t, c, True))
     want = {tuple(r) for r in rating_history(spark.createDataFrame(rows, S.RATING_UPDATES_SCHEMA)).collect()}
     assert {tuple(r) for r in ratings.read_history(spark, table).collect()} == want
     # the same through the batch revision helpers, feeding the late rows last
@@ -155,3 +154,52 @@ def test_landing_stream_equals_the_batch_upsert(spark, tmp_path):
     assert got == {tuple(r) for r in upsert_landings(frame).collect()}
     assert {r.tconst: r.primaryTitle for r in landing_stream.read_titles(spark, root).collect()} == {
         "tt1": "One (cut)", "tt2": "Two", "tt3": "Three"}
+
+
+def test_a_batch_that_runs_again_counts_once(spark, tmp_path):
+    rows, table = _run_twice(spark, tmp_path, lambda s, t, c: ratings.ingest_updates(s, t, c, True))
+    before = {tuple(r) for r in ratings.read_ingested(spark, table).collect()}
+    last = max(Path(tmp_path / "cp" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    # as if the job had stopped after writing the batch, before noting its end
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+    ratings.ingest_updates(ratings.change_feed_stream(spark, str(tmp_path / "src" / "*"), 1), table,
+                           str(tmp_path / "cp"), True).awaitTermination()
+    assert {tuple(r) for r in ratings.read_ingested(spark, table).collect()} == before
+
+
+def test_landing_stream_keeps_rejected_files_and_whole_landings(spark, tmp_path, monkeypatch):
+    from cinelake.streaming import landings as landing_stream
+
+    # made-up landings; the ratings file of the second has its columns in another order
+    texts = {("a", S.BASICS_FILE): ["\t".join(S.BASICS_COLUMNS), "tt1\tmovie\tOne\tOne\t0\t2001\t\\N\t90\tDrama"],
+             ("a", S.RATINGS_FILE): ["\t".join(S.RATINGS_COLUMNS), "tt1\t7.0\t10"],
+             ("b", S.BASICS_FILE): ["\t".join(S.BASICS_COLUMNS), "tt2\tmovie\tTwo\tTwo\t0\t2001\t\\N\t90\tDrama"],
+             ("b", S.RATINGS_FILE): ["numVotes\ttconst\taverageRating", "10\ttt2\t7.0"]}
+    rows = [(landing, feed, n + 1, text) for (landing, feed), file in texts.items() for n, text in enumerate(file)]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], S.FEED_LINES_SCHEMA)
+    source, root, checkpoint = (str(tmp_path / name) for name in ("source", "state", "checkpoint"))
+
+    def run():
+        query = landing_stream.ingest_landings(landing_stream.feed_lines_stream(spark, f"{source}/*"), root, checkpoint, True)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            return False
+        return True
+
+    frame.write.parquet(f"{source}/first")
+    assert run()
+    assert {(r.landing, r.applied, r.reason) for r in landing_stream.read_decisions(spark, root).collect()} == {
+        ("a", True, None), ("b", False, "header rejected")}
+    assert [(r.landing, r.feed) for r in landing_stream.read_rejected(spark, root).collect()] == [("b", S.RATINGS_FILE)]
+
+    # a late line comes, and the job stops while it builds the landing's rows again
+    late = [(99, "a", S.BASICS_FILE, 3, "tt3\tmovie\tThree\tThree\t0\t2001\t\\N\t90\tDrama")]
+    spark.createDataFrame(late, S.FEED_LINES_SCHEMA).write.parquet(f"{source}/second")
+    with monkeypatch.context() as patch:
+        patch.setattr(landing_stream, "rejected_files", lambda lines: 1 / 0)
+        assert not run()
+    assert [r.tconst for r in landing_stream.read_titles(spark, root).collect()] == ["tt1"]
+    assert run()
+    assert sorted(r.tconst for r in landing_stream.read_titles(spark, root).collect()) == ["tt1", "tt3"]
