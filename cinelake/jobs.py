@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from cinelake.operators import (
     changefeed, episodes, learning, lineage, metrics, profiling, quality, search, similarity, sketches,
 )
-from cinelake.plans import elt, landings, pipeline, serving, tables
+from cinelake.plans import dashboard, elt, landings, pipeline, serving, tables
 from cinelake.sources import landed
 from cinelake.sources.feeds import infer_types, load_feed_tables, read_table
 
@@ -140,6 +140,25 @@ def quarantined_landing_replay(spark: SparkSession, tables_dir: str) -> DataFram
     return landings.read_keyed_table(spark, root)
 
 
+def landing_withdrawal(spark: SparkSession, tables_dir: str, withdrawn: str | None = None) -> DataFrame:
+    """Apply all landings, then undo one of them (the second applied one unless named); returns the title table."""
+    root, lines = tables.fresh_dir(spark, "titles"), _lines(spark, tables_dir)
+    landings.apply_landings(spark, lines, root)
+    if withdrawn is None:
+        first_two = landings.applied_landings(spark, root).orderBy("landing").take(2)
+        withdrawn = first_two[1].landing if len(first_two) == 2 else None
+    if withdrawn is not None:
+        landings.withdraw_landing(spark, lines, root, withdrawn)
+    return landings.read_keyed_table(spark, root)
+
+
+def dashboard_metrics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics per release year and title type, renewed after each landing for the years that it touched."""
+    titles_root, metrics_root = tables.fresh_dir(spark, "titles"), tables.fresh_dir(spark, "dashboard-metrics")
+    dashboard.follow_landings(spark, _lines(spark, tables_dir), titles_root, metrics_root)
+    return dashboard.read_metrics(spark, metrics_root)
+
+
 # --- metrics over gold ------------------------------------------------------------
 
 def year_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +191,11 @@ def decade_genre_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.decade_genre_rollup(_gold(spark, tables_dir))
 
 
+def genre_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each genre among the titles of a decade."""
+    return metrics.genre_share_by_decade(_gold(spark, tables_dir))
+
+
 def genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles and mean rating for each pair of genres appearing together."""
     return metrics.genre_pair_counts(_gold(spark, tables_dir))
@@ -215,6 +239,11 @@ def season_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.season_ratings(_gold(spark, tables_dir))
 
 
+def season_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean episode rating of each season and its change, to tell rising series from falling ones."""
+    return episodes.season_rating_trend(_gold(spark, tables_dir))
+
+
 def season_episode_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasons whose episode numbering has gaps."""
     return episodes.season_episode_gaps(_gold(spark, tables_dir))

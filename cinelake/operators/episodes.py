@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.plans.pipeline import GOLD_CANDIDATES_SQL
@@ -25,6 +25,15 @@ SELECT parentTconst, seasonNumber, count(*)::BIGINT AS episodes, count(averageRa
        avg(averageRating) AS mean_rating, sum(numVotes)::BIGINT AS total_votes
 FROM gold WHERE parentTconst IS NOT NULL AND seasonNumber IS NOT NULL GROUP BY 1, 2"""
 
+SEASON_RATING_TREND_SQL = _GOLD + """
+, s AS (SELECT parentTconst, seasonNumber, avg(averageRating) AS mean_rating FROM gold
+        WHERE parentTconst IS NOT NULL AND seasonNumber IS NOT NULL AND averageRating IS NOT NULL GROUP BY 1, 2)
+SELECT parentTconst, seasonNumber, (row_number() OVER w)::INTEGER AS position, mean_rating,
+       round(mean_rating - lag(mean_rating) OVER w, 10) AS change,
+       CASE WHEN count(*) OVER p > 1 THEN round(arg_max(mean_rating, seasonNumber) OVER p
+                                                - arg_min(mean_rating, seasonNumber) OVER p, 10) END AS series_change
+FROM s WINDOW w AS (PARTITION BY parentTconst ORDER BY seasonNumber), p AS (PARTITION BY parentTconst)"""
+
 SEASON_EPISODE_GAPS_SQL = _GOLD + """
 SELECT * FROM (
   SELECT parentTconst, seasonNumber, count(DISTINCT episodeNumber)::BIGINT AS numbers,
@@ -86,6 +95,25 @@ def season_ratings(gold: DataFrame) -> DataFrame:
                  F.sum(F.col("numVotes").cast("bigint")).alias("total_votes")))
 
 
+def season_rating_trend(gold: DataFrame) -> DataFrame:
+    """Per series, the mean episode rating of each rated season in order and how it moves.
+
+    change: against the rated season before; series_change: of the last rated season against
+    the first, above 0 for a rising series. NULL where there is nothing to compare with.
+    Episodes are averaged before the windows, which thus see one row per season.
+    """
+    seasons = (gold.where(F.col("parentTconst").isNotNull() & F.col("seasonNumber").isNotNull()
+                          & F.col("averageRating").isNotNull())
+               .groupBy("parentTconst", "seasonNumber").agg(F.avg("averageRating").alias("mean_rating")))
+    in_order = Window.partitionBy("parentTconst").orderBy("seasonNumber")
+    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    overall = F.last("mean_rating").over(series) - F.first("mean_rating").over(series)
+    return seasons.select(
+        "parentTconst", "seasonNumber", F.row_number().over(in_order).alias("position"), "mean_rating",
+        F.round(F.col("mean_rating") - F.lag("mean_rating").over(in_order), 10).alias("change"),
+        F.when(F.count("*").over(series) > 1, F.round(overall, 10)).alias("series_change"))
+
+
 def season_episode_gaps(gold: DataFrame) -> DataFrame:
     """Seasons whose episode numbers (from 1 up) leave gaps between their min and max."""
     per_season = (gold.where(F.col("parentTconst").isNotNull() & F.col("seasonNumber").isNotNull()
