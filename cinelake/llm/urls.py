@@ -65,19 +65,32 @@ def is_listed(filters: list[BloomFilter], key: Column) -> Column:
     return listed
 
 
+def _on_list(hosts: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Distinct ``key`` of ``hosts`` that ``blocked`` (host) names, themselves or a domain above them."""
+    above = F.transform(F.sequence(F.lit(1), F.size(F.split("key", r"\."))),
+                        lambda n: F.call_function("substring_index", F.col("key"), F.lit("."), -n))
+    names = blocked.select(F.lower("host").alias("name")).where("name <> ''").distinct()
+    return hosts.select("key", F.explode(above).alias("name")).join(names, "name", "left_semi").select("key").distinct()
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str]] | None = None,
-          blocked_words: list[str] | None = None) -> DataFrame:
+          blocked_words: list[str] | None = None, blocked_hosts: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row.
 
-    The longest fitting rule decides. Without one, a host is blocked if a part of
-    its name is a blocked word, and allowed otherwise. NULL and malformed urls
+    The longest fitting rule decides. Without one, a host is blocked if ``blocked_hosts``
+    (a table with a column host) has it or a domain above it, or if a part of its name is
+    a blocked word, and allowed otherwise. NULL and malformed urls
     have an empty host and path and are allowed. Repeated rows stay.
     """
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     words = "|".join(BLOCKED_WORDS if blocked_words is None else blocked_words)
     blocked = F.col("key").rlike(rf"(\A|[.-])({words})([.-]|\z)") if words else F.lit(False)
-    universe = keep(pages.select(F.col("host").alias("key")).distinct().withColumn("listed", blocked))
+    universe = pages.select(F.col("host").alias("key")).distinct().withColumn("listed", blocked)
+    if blocked_hosts is not None:
+        found = _on_list(universe, blocked_hosts).withColumn("found", F.lit(True))
+        universe = universe.join(found, "key", "left").select("key", (F.col("listed") | F.col("found").isNotNull()).alias("listed"))
+    universe = keep(universe)
     if universe.where("listed").count() <= MOST_KEYS:
         listed = is_listed(filter_cascade(universe), F.col("host"))
     else:

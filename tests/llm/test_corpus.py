@@ -196,6 +196,16 @@ def test_url_rules_and_cascade(spark):
     assert keys.where(urls.is_listed(filters, F.col("key")) != F.col("listed")).isEmpty()
 
 
+def test_hosts_on_a_given_list_are_blocked_with_their_subdomains(spark):
+    listed = spark.createDataFrame([("bad.org",), ("Bad.org",), ("a.good.org",), ("",), (None,)], "host string")
+    hosts = ["bad.org", "www.bad.org", "notbad.org", "a.good.org", "good.org", "bad.org.uk", "casino.org", "bad.org"]
+    pages = spark.createDataFrame([(i, f"http://{host}/x", "made up") for i, host in enumerate(hosts)] + [(9, None, None)],
+                                  "page_id int, url string, listed string")
+    blocked = {r.page_id for r in urls.judge(pages, [], blocked_hosts=listed).collect() if r.verdict == "block"}
+    assert blocked == {0, 1, 3, 6, 7}
+    assert urls.judge(pages.limit(0), [], blocked_hosts=listed).collect() == []
+
+
 def test_fingerprints_of_equal_and_edited_texts(docs, empty):
     rows = fingerprint.edited_fingerprints(docs).collect()
     assert len(rows) == docs.count()
