@@ -41,6 +41,10 @@ SMALL_TILE = 12
 LEADS = 16
 # Members of one component that one task compares with the sets outside it.
 BLOCK = 500
+# N-grams of all sets that one side of an exact comparison holds at once (8 bytes each).
+BLOCK_MEMBERS = 2_000_000
+# Places of sets (16 bytes each) that travel to every task; beyond them they are joined by a shuffle.
+MOST_PLACES = 1_000_000
 # N-grams at or above this frequency level (a power of two) are dealt over SALTS tasks.
 HOT_LEVEL, SALTS = 9, 64
 
@@ -241,18 +245,31 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["node", "members"])
 
 
+def _overlap_enough(x: np.ndarray, y: np.ndarray) -> bool:
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    overlap = int((both[1:] == both[:-1]).sum())
+    return PART * overlap >= SHARE * (len(x) + len(y) - overlap)
+
+
 def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) whose sorted member arrays overlap enough."""
+    """The pairs (a, b) whose sorted member arrays overlap enough.
+
+    Rows (place, a, b, members) come sorted by place. In each place, the sets it
+    needs come first, with their members and no b. Only one place's sets are held.
+    """
+    here, sets = None, {}
     for batch in batches:
         linked = []
-        for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.concatenate([x, y])
-            both.sort(kind="stable")
-            overlap = int((both[1:] == both[:-1]).sum())
-            linked.append(PART * overlap >= SHARE * (len(x) + len(y) - overlap))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)],
-                                         names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        for place, a, b, members in zip(*(column.to_pylist() for column in batch.columns)):
+            if place != here:
+                here, sets = place, {}
+            if b is None:
+                sets[a] = np.frombuffer(members, np.uint64)
+            elif _overlap_enough(sets[a], sets[b]):
+                linked.append((a, b))
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in range(2)],
+                                         names=["a", "b"])
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -292,6 +309,29 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
+def _placed(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b, n_a, n_b) with the ``place`` where their two sets meet.
+
+    A set has to travel once for each of its places instead of once for each pair.
+    Sets are grouped by the smallest set that at most two pairs lead to, so near
+    copies share a place. Large groups are dealt over blocks of bounded size, and
+    a place is where two blocks meet.
+    """
+    both = pairs.select("a", "b", "n_a").union(
+        pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_b").alias("n_a")))
+    near = both.groupBy("a").agg(F.min("b").alias("least")).select(
+        F.col("a").alias("b"), F.least("a", "least").alias("least"))
+    named = keep(both.join(near, "b").groupBy("a").agg(F.min("least").alias("name"), F.min("n_a").alias("n")))
+    sizes = named.groupBy("name").agg(F.greatest(F.ceil(F.sum("n") / BLOCK_MEMBERS),
+                                                 F.ceil(F.count("*") / BLOCK)).alias("blocks"))
+    block = F.xxhash64("name", F.pmod(F.xxhash64("a"), F.col("blocks")))
+    blocks = keep(named.join(sizes, "name").select(F.col("a").alias("node"), block.alias("block")))
+    return (pairs.join(blocks.select(F.col("node").alias("a"), F.col("block").alias("block_a")), "a")
+            .join(blocks.select(F.col("node").alias("b"), F.col("block").alias("block_b")), "b")
+            .withColumn("place", F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b")))
+            .drop("block_a", "block_b"))
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that link: first by size and signature, then exactly.
 
@@ -300,7 +340,8 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     possible = keep(pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
                     .join(nodes.alias("y"), F.col("b") == F.col("y.node"))
                     .where(_may_link("x", "y"))
-                    .select("a", "b", F.array("x.first_id", "y.first_id").alias("ids")))
+                    .select("a", "b", F.col("x.n_shingles").alias("n_a"), F.col("y.n_shingles").alias("n_b"),
+                            F.array("x.first_id", "y.first_id").alias("ids")))
     wanted = keep(possible.select(F.explode("ids").alias("key")).distinct())
     if (count := wanted.count()) <= MOST_KEYS:
         key = F.coalesce("doc_id", F.lit(0).cast("long"))
@@ -308,11 +349,16 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
                                         count).passes(key))
     else:
         read = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("key")), "left_semi")
-    sets = keep(read.mapInArrow(_sets, "node long, members binary"))
-    held = (possible.join(sets.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("members").alias("members_b")), "b")
-            .select("a", "b", "members_a", "members_b"))
-    return keep(held.mapInArrow(_exact, "a long, b long"))
+    placed = keep(_placed(possible))
+    needed = keep(placed.select("place", F.explode(F.array("a", "b")).alias("node")).distinct())
+    # the sets are by far the largest rows here, so they are not shuffled for this join where it can be avoided
+    needed = F.broadcast(needed) if needed.count() <= MOST_PLACES else needed
+    sets = read.mapInArrow(_sets, "node long, members binary").join(needed, "node")
+    none = F.lit(None)
+    met = (sets.select("place", F.col("node").alias("a"), none.cast("long").alias("b"), "members")
+           .union(placed.select("place", "a", "b", none.cast("binary").alias("members")))
+           .repartition("place").sortWithinPartitions("place", F.col("b").asc_nulls_first()))
+    return keep(met.mapInArrow(_exact, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
