@@ -41,10 +41,10 @@ SMALL_TILE = 12
 LEADS = 16
 # Members of one component that one task compares with the sets outside it.
 BLOCK = 500
-# N-grams of all sets that one side of an exact comparison holds at once (8 bytes each).
+# N-grams of the sets that an exact comparison holds at once (8 bytes each).
 BLOCK_MEMBERS = 2_000_000
-# Places of sets (16 bytes each) that travel to every task; beyond them they are joined by a shuffle.
-MOST_PLACES = 1_000_000
+# Up to this many pairs, the places of their sets travel to every task (at most 100 bytes a pair).
+MOST_PAIRS = 500_000
 # N-grams at or above this frequency level (a power of two) are dealt over SALTS tasks.
 HOT_LEVEL, SALTS = 9, 64
 
@@ -255,19 +255,20 @@ def _overlap_enough(x: np.ndarray, y: np.ndarray) -> bool:
 def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) whose sorted member arrays overlap enough.
 
-    Rows (place, a, b, members) come sorted by place. In each place, the sets it
-    needs come first, with their members and no b. Only one place's sets are held.
+    Rows (place, node, stays, partners, members) come sorted by place, those that
+    stay first. Each set is compared with its partners, which came before it; only
+    one place's staying sets are held.
     """
     here, sets = None, {}
     for batch in batches:
         linked = []
-        for place, a, b, members in zip(*(column.to_pylist() for column in batch.columns)):
+        for place, node, stays, partners, members in zip(*(column.to_pylist() for column in batch.columns)):
             if place != here:
                 here, sets = place, {}
-            if b is None:
-                sets[a] = np.frombuffer(members, np.uint64)
-            elif _overlap_enough(sets[a], sets[b]):
-                linked.append((a, b))
+            own = np.frombuffer(members, np.uint64)
+            linked += [sorted((node, partner)) for partner in partners if _overlap_enough(own, sets[partner])]
+            if stays:
+                sets[node] = own
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in range(2)],
                                          names=["a", "b"])
 
@@ -309,27 +310,33 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
-def _placed(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b, n_a, n_b) with the ``place`` where their two sets meet.
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """Where the sets of the pairs (a, b, n_a, n_b) meet: (place, node, stays, partners).
 
-    A set has to travel once for each of its places instead of once for each pair.
-    Sets are grouped by the smallest set that at most two pairs lead to, so near
-    copies share a place. Large groups are dealt over blocks of bounded size, and
-    a place is where two blocks meet.
+    A set travels once to each of its places instead of once for each pair. Sets
+    are grouped by the smallest set that at most two pairs lead to, so near copies
+    share a place; large groups are dealt over places of bounded size. Of two sets
+    in different places, the one with more pairs travels: few sets have many.
     """
     both = pairs.select("a", "b", "n_a").union(
         pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_b").alias("n_a")))
     near = both.groupBy("a").agg(F.min("b").alias("least")).select(
         F.col("a").alias("b"), F.least("a", "least").alias("least"))
-    named = keep(both.join(near, "b").groupBy("a").agg(F.min("least").alias("name"), F.min("n_a").alias("n")))
+    named = keep(both.join(near, "b").groupBy("a").agg(F.min("least").alias("name"), F.min("n_a").alias("n"),
+                                                       F.count("*").alias("pairs")))
     sizes = named.groupBy("name").agg(F.greatest(F.ceil(F.sum("n") / BLOCK_MEMBERS),
                                                  F.ceil(F.count("*") / BLOCK)).alias("blocks"))
-    block = F.xxhash64("name", F.pmod(F.xxhash64("a"), F.col("blocks")))
-    blocks = keep(named.join(sizes, "name").select(F.col("a").alias("node"), block.alias("block")))
-    return (pairs.join(blocks.select(F.col("node").alias("a"), F.col("block").alias("block_a")), "a")
-            .join(blocks.select(F.col("node").alias("b"), F.col("block").alias("block_b")), "b")
-            .withColumn("place", F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b")))
-            .drop("block_a", "block_b"))
+    place = F.xxhash64("name", F.pmod(F.xxhash64("a"), F.col("blocks")))
+    homes = keep(named.join(sizes, "name").select(F.col("a").alias("node"), "pairs", place.alias("place")))
+    # within a place, the smaller set comes first
+    a_stays = (F.col("x.place") == F.col("y.place")) | (F.col("x.pairs") <= F.col("y.pairs"))
+    met = (pairs.join(homes.alias("x"), F.col("a") == F.col("x.node")).join(homes.alias("y"), F.col("b") == F.col("y.node"))
+           .select(F.when(a_stays, F.struct("x.place", F.col("a").alias("host"), F.col("b").alias("guest")))
+                   .otherwise(F.struct("y.place", F.col("b").alias("host"), F.col("a").alias("guest"))).alias("m"))
+           .select("m.*"))
+    return (met.select("place", F.col("host").alias("node"), F.lit(True).alias("stays"), F.lit(None).cast("long").alias("partner"))
+            .union(met.select("place", "guest", F.lit(False), "host"))
+            .groupBy("place", "node").agg(F.max("stays").alias("stays"), F.collect_list("partner").alias("partners")))
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -349,15 +356,12 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
                                         count).passes(key))
     else:
         read = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("key")), "left_semi")
-    placed = keep(_placed(possible))
-    needed = keep(placed.select("place", F.explode(F.array("a", "b")).alias("node")).distinct())
+    meetings = keep(_meetings(possible))
     # the sets are by far the largest rows here, so they are not shuffled for this join where it can be avoided
-    needed = F.broadcast(needed) if needed.count() <= MOST_PLACES else needed
-    sets = read.mapInArrow(_sets, "node long, members binary").join(needed, "node")
-    none = F.lit(None)
-    met = (sets.select("place", F.col("node").alias("a"), none.cast("long").alias("b"), "members")
-           .union(placed.select("place", "a", "b", none.cast("binary").alias("members")))
-           .repartition("place").sortWithinPartitions("place", F.col("b").asc_nulls_first()))
+    meetings = F.broadcast(meetings) if possible.count() <= MOST_PAIRS else meetings
+    met = (read.mapInArrow(_sets, "node long, members binary").join(meetings, "node")
+           .select("place", "node", "stays", "partners", "members")
+           .repartition("place").sortWithinPartitions("place", F.desc("stays"), "node"))
     return keep(met.mapInArrow(_exact, "a long, b long"))
 
 
