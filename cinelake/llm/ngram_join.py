@@ -20,17 +20,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.bloom import MOST_KEYS, bloom_filter
-from cinelake.llm.text import WordCache, keep, read_table
+from cinelake.llm.text import keep, read_table
 
 N_WORDS = 5
 # Two sets link when PART * intersection >= SHARE * union.
 SHARE, PART = 75, 100
 SIGNATURE_WORDS = 16
+# Bytes of text that are split into words at once.
+SPLIT_BYTES = 4 << 20
 # Frequency levels of n-grams are kept in a table of this fixed number of slots.
 LEVEL_BITS = 22
 # A chunk of this many n-grams is counted at once; repeats within a chunk are reported from MIN_REPEATS on.
@@ -52,30 +55,50 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
-def _word_hashes() -> WordCache:
-    return WordCache(xxhash.xxh3_64_intdigest)
-
-
-def shingle_set(text: bytes | None, hashes: WordCache) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a UTF-8 text's word 5-grams.
-
-    Words are separated by ASCII white space, and only A-Z are lower-cased,
-    which is just what ``bytes`` does. One to four words count as one n-gram;
-    no word gives an empty set.
-    """
-    words = text.lower().split() if text else []
-    n = len(words)
-    if not n:
-        return np.empty(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, n)
-    width = min(N_WORDS, n)
-    mixed = values[:n - width + 1] * _FACTORS[0]
+def _mix(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words, from the hashes of the words."""
+    n = len(words) - width + 1
+    mixed = words[:n] * _FACTORS[0]
     for i in range(1, width):
-        mixed = mixed + values[i:n - width + 1 + i] * _FACTORS[i]
+        mixed += words[i:n + i] * _FACTORS[i]
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return mixed
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per UTF-8 text, the sorted distinct 64-bit hashes of its word 5-grams.
+
+    Words are separated by ASCII white space, and only A-Z are lower-cased. One to
+    four words count as one n-gram; no word gives an empty set. Texts are split
+    together, some megabytes at a time, and each of their distinct words is hashed once.
+    """
+    texts = texts.view(pa.string()).fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        most = SPLIT_BYTES + (ends[start - 1] if start else 0)
+        stop = max(start + 1, int(np.searchsorted(ends, most, "right")))
+        trimmed = pc.ascii_trim_whitespace(texts.slice(start, stop - start))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(trimmed))
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.view(pa.binary()).to_pylist()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        words = hashes[coded.indices.to_numpy()]
+        grams = _mix(words, N_WORDS) if len(words) >= N_WORDS else words
+        places = split.offsets.to_pylist()
+        for first, last, length in zip(places, places[1:], pc.binary_length(trimmed).to_pylist()):
+            if not length:
+                yield np.empty(0, np.uint64)
+            elif last - first < N_WORDS:
+                yield _mix(words[first:last], last - first)
+            else:
+                own = np.sort(grams[first:last - N_WORDS + 1])
+                new = np.ones(len(own), bool)
+                np.not_equal(own[1:], own[:-1], out=new[1:])
+                yield own[new]
+        start = stop
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -101,7 +124,6 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Repeated n-grams travel on rows of their own, with no document.
     """
-    hashes = _word_hashes()
     chunk: list[np.ndarray] = []
     seen: set[int] = set()
     held = 0
@@ -113,8 +135,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         ids, sizes, nodes, signatures = batch.column(0).to_pylist(), [], [], []
-        for text in batch.column(1).to_pylist():
-            shingles = shingle_set(text, hashes)
+        for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             if not len(shingles):
                 nodes.append(None)
@@ -171,11 +192,10 @@ def _prefixes(levels) -> callable:
     """Rows (gram, salt, node) of every set's prefix; a task sends each set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen, table = _word_hashes(), set(), levels.value
+        seen, table = set(), levels.value
         for batch in batches:
             grams, salts, nodes, held = [], [], [], 0
-            for text in batch.column(0).to_pylist():
-                shingles = shingle_set(text, hashes)
+            for shingles in shingle_sets(batch.column(0)):
                 n = len(shingles)
                 if not n or (node := _node(shingles)) in seen:
                     continue
@@ -232,11 +252,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, members) of every text with words; a task sends equal sets that follow each other once."""
-    hashes, last = _word_hashes(), None
+    last = None
     for batch in batches:
         sets = []
-        for text in batch.column(1).to_pylist():
-            shingles = shingle_set(text, hashes)
+        for shingles in shingle_sets(batch.column(1)):
             if len(shingles) and (last is None or not np.array_equal(last, shingles)):
                 sets.append(shingles)
                 last = shingles
