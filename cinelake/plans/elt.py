@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,11 @@ from pyspark.sql import types as T
 from cinelake import schemas as S
 from cinelake.plans import pipeline, serving, tables
 from cinelake.sources.feeds import Feeds, is_missing_path, scan_tsv
-from cinelake.sources.landed import feed_columns, file_headers, parse_lines
+from cinelake.sources.landed import feed_columns, parse_lines, stripped_line
 
 FEEDS_STAGE, GOLD_STAGE = "feeds", "gold"
+# Deliveries whose silver and gold are built at the same time; each alone leaves most of a cluster idle.
+RUNS_AT_ONCE = 8
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType(), False),
@@ -95,9 +99,10 @@ def _read(spark: SparkSession, src: FeedSource) -> DataFrame | None:
         if src.fmt == "lines":
             lines = spark.read.schema("feed STRING, line_no INT, line STRING").parquet(src.path).where(
                 F.col("feed") == src.file).withColumn("landing", F.lit(""))
-            headers = file_headers(lines).select("header_ok").collect()
-            if headers and headers[0].header_ok:
-                return feed_columns(parse_lines(lines), src.file).select(*src.schema.fieldNames())
+            header = lines.where("line_no = 1").agg(F.max(stripped_line())).first()[0]
+            if header == "\t".join(S.FEED_COLUMNS[src.file]):
+                accepted = spark.range(1).select(F.lit("").alias("landing"), F.lit(src.file).alias("feed"))
+                return feed_columns(parse_lines(lines, accepted), src.file).select(*src.schema.fieldNames())
             return None if src.required else spark.createDataFrame([], src.schema)
         if src.fmt == "parquet":
             return spark.read.schema(src.schema).parquet(src.path)
@@ -110,6 +115,58 @@ def _read(spark: SparkSession, src: FeedSource) -> DataFrame | None:
         return None if src.required else spark.createDataFrame([], src.schema)
 
 
+@dataclass
+class _Run:
+    """The steps of one run. Building writes new versions, which nobody sees until they are published."""
+
+    spark: SparkSession
+    silver_root: str
+    gold_root: str
+    delivery: str | None
+    rows: list[tuple] = field(default_factory=list)
+    missing: list[str] = field(default_factory=list)
+    version: str | None = None
+    silver: DataFrame | None = None
+    silver_rows: int | None = None
+    gold: pipeline.GoldLoad | None = None
+
+    def build_silver(self, sources: list[FeedSource]) -> bool:
+        """Audit the feeds and write silver; False, with nothing written, if a required feed is missing."""
+        frames = {src.layer: _read(self.spark, src) for src in sources}
+        self.missing = [layer for layer, df in frames.items() if df is None]
+        present = [df.select(F.lit(layer).alias("layer")) for layer, df in frames.items() if df is not None]
+        counts = dict(map(tuple, reduce(DataFrame.union, present).groupBy("layer").count().collect())) if present else {}
+        self.rows = [(layer, None if df is None else counts.get(layer, 0), df is not None) for layer, df in frames.items()]
+        if self.missing:
+            return False
+        feeds = Feeds(frames["basics"], frames["ratings"], frames["episodes"])
+        self.version, self.silver = pipeline.write_version(pipeline.silver_rows(feeds), self.silver_root, S.SILVER_SCHEMA)
+        self.silver_rows = self.silver.count()
+        return True
+
+    def publish_silver(self, name: str | None) -> None:
+        tables.commit(self.spark, self.silver_root, self.version, rows=self.silver_rows, delivery=self.delivery)
+        if name:
+            serving.publish_silver(self.spark, name, self.silver_root)
+
+    def build_gold(self) -> None:
+        self.gold = pipeline.build_gold(self.silver, self.gold_root)
+
+    def publish_gold(self, view: str | None = None) -> None:
+        pipeline.publish_gold(self.spark, self.gold, self.gold_root, view, self.delivery)
+
+    def result(self) -> RunResult:
+        if self.missing:
+            rows = [*self.rows, ("silver", None, False), ("gold", None, False)]
+            failure = "missing required feeds: " + ", ".join(self.missing)
+            return RunResult(self.spark.createDataFrame(rows, REPORT_SCHEMA), failure, None, FEEDS_STAGE)
+        accepted = self.gold.accepted
+        rows = [*self.rows, ("silver", self.silver_rows, True), ("gold", self.gold.rows, accepted)]
+        failure = None if accepted else "gold key check failed: NULL or repeated tconst"
+        return RunResult(self.spark.createDataFrame(rows, REPORT_SCHEMA), failure, self.gold,
+                         None if accepted else GOLD_STAGE, self.silver_rows)
+
+
 def run_elt(spark: SparkSession, sources: list[FeedSource], silver_root: str,
             gold_root: str, gold_view: str | None = None, silver_name: str | None = None,
             delivery: str | None = None) -> RunResult:
@@ -122,47 +179,48 @@ def run_elt(spark: SparkSession, sources: list[FeedSource], silver_root: str,
     With ``silver_name``, other sessions read the new silver under that catalog name.
     ``delivery`` is recorded with what the run publishes.
     """
-    frames: dict[str, DataFrame | None] = {src.layer: _read(spark, src) for src in sources}
-    rows: list[tuple] = []
-    missing = []
-    for src in sources:
-        df = frames[src.layer]
-        if df is None:
-            missing.append(src.layer)
-            rows.append((src.layer, None, False))
-        else:
-            rows.append((src.layer, df.count(), True))
-    if missing:
-        rows += [("silver", None, False), ("gold", None, False)]
-        failure = "missing required feeds: " + ", ".join(missing)
-        return RunResult(spark.createDataFrame(rows, REPORT_SCHEMA), failure, None, FEEDS_STAGE)
-    feeds = Feeds(frames["basics"], frames["ratings"], frames["episodes"])
-    silver_rows = pipeline.bronze_to_silver(spark, feeds, silver_root, delivery).count()
-    rows.append(("silver", silver_rows, True))
-    if silver_name:
-        serving.publish_silver(spark, silver_name, silver_root)
-    load = pipeline.silver_to_gold(spark, silver_root, gold_root, gold_view, delivery)
-    rows.append(("gold", load.rows, load.accepted))
-    failure = None if load.accepted else "gold key check failed: NULL or repeated tconst"
-    return RunResult(spark.createDataFrame(rows, REPORT_SCHEMA), failure, load,
-                     None if load.accepted else GOLD_STAGE, silver_rows)
+    run = _Run(spark, silver_root, gold_root, delivery)
+    if run.build_silver(sources):
+        run.publish_silver(silver_name)
+        pipeline.declare_gold(spark, gold_root)
+        run.build_gold()
+        run.publish_gold(gold_view)
+    return run.result()
 
 
 def run_deliveries(spark: SparkSession, lines: DataFrame, silver_root: str, gold_root: str,
                    silver_name: str | None = None) -> DataFrame:
     """Run the job once per landing of raw feed lines, in name order, and report every run.
 
-    Each landing's lines are written to a bronze folder of their own and go through
-    ``run_elt``. A failed run doesn't keep later ones from running. Columns: landing, failed_stage
-    (``feeds``, ``gold`` or NULL), silver_rows, and the landings that silver and gold serve after it.
+    Each landing's lines are written to a bronze folder of their own and go through the
+    steps of ``run_elt``. Runs don't depend on each other until they publish, so several are
+    built at once and then published in order. A failed run doesn't keep later ones from
+    running. Columns: landing, failed_stage (``feeds``, ``gold`` or NULL), silver_rows, and
+    the landings that silver and gold serve after it.
     """
     bronze = tables.fresh_dir(spark, "bronze")
-    lines.select("landing", "feed", "line_no", "line").write.partitionBy("landing").parquet(bronze)
+    (lines.select("landing", "feed", "line_no", "line").hint("rebalance", "landing", "feed")
+     .write.partitionBy("landing", "feed").parquet(bronze))
+    landings = [row.landing for row in lines.select("landing").distinct().orderBy("landing").collect()]
+    pipeline.declare_gold(spark, gold_root)
+
+    def build(landing: str) -> _Run:
+        run = _Run(spark, silver_root, gold_root, landing)
+        if run.build_silver(line_feeds(f"{bronze}/landing={landing}")):
+            run.build_gold()
+        return run
+
     ended = []
-    for (landing,) in lines.select("landing").distinct().orderBy("landing").collect():
-        run = run_elt(spark, line_feeds(f"{bronze}/landing={landing}"), silver_root, gold_root,
-                      silver_name=silver_name, delivery=landing)
-        ended.append((landing, run.failed_stage, run.silver_rows, tables.served_delivery(spark, silver_root),
-                      tables.served_delivery(spark, gold_root)))
+    silver_landing, gold_landing = (tables.served_delivery(spark, root) for root in (silver_root, gold_root))
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        for landing, run in zip(landings, pool.map(build, landings)):
+            failed = FEEDS_STAGE if run.missing else None if run.gold.accepted else GOLD_STAGE
+            if not run.missing:
+                run.publish_silver(silver_name)
+                run.publish_gold()
+                silver_landing = landing
+            if failed is None:
+                gold_landing = landing
+            ended.append((landing, failed, run.silver_rows, silver_landing, gold_landing))
     return spark.createDataFrame(
         ended, "landing string, failed_stage string, silver_rows long, silver_landing string, gold_landing string")

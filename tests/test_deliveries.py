@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+import threading
 import unicodedata
 
 import pytest
@@ -61,6 +62,18 @@ def test_every_delivery_runs_and_reports_what_is_served(spark, lines):
     assert [r.primaryTitle for r in reader.table("deliveries_silver").collect()] == ["One again"]
 
 
+def test_deliveries_are_built_at_the_same_time(spark, lines, monkeypatch):
+    together, rows = threading.Barrier(3, timeout=120), pipeline.silver_rows
+
+    def wait_for_the_others(feeds):
+        together.wait()
+        return rows(feeds)
+
+    monkeypatch.setattr(pipeline, "silver_rows", wait_for_the_others)
+    runs = elt.run_deliveries(spark, lines, tables.fresh_dir(spark, "silver"), tables.fresh_dir(spark, "gold"))
+    assert [r.gold_landing for r in runs.collect()] == ["d1", "d1", "d1", "d1", "d5"]
+
+
 def test_jobs_over_landed_tables_agree(spark, medium):
     runs = jobs.daily_landing_runs(spark, medium).collect()
     decided = {r.landing: r.applied for r in landings.landing_decisions(jobs._lines(spark, medium)).collect()}
