@@ -10,8 +10,8 @@ signatures bound the overlap from above; the pairs that pass are decided by an
 exact intersection of sorted arrays.
 
 An n-gram shared by many sets doesn't expand into all its pairs: each set is
-first compared with one random member per n-gram, and only sets that still lie
-in different components are then compared in full.
+first compared with two of the random members that lead its n-grams, and only
+sets that still lie in different components are then compared in full.
 """
 
 from __future__ import annotations
@@ -292,6 +292,12 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b"])
 
 
+def _differing(a: str, b: str) -> Column:
+    """In how many bits two signatures differ."""
+    return sum(F.bit_count(F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i))))
+               for i in range(SIGNATURE_WORDS))
+
+
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and signatures allow a link.
 
@@ -300,8 +306,7 @@ def _may_link(a: str, b: str) -> Column:
     the count of such bits bounds the overlap from above. The bound depends on
     how much two sets differ, not on their sizes, so large sets don't fill it.
     """
-    differing = sum(F.bit_count(F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i))))
-                    for i in range(SIGNATURE_WORDS))
+    differing = _differing(a, b)
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     # overlap <= (sizes - differing) / 2 and union = sizes - overlap
     return PART * (sizes - differing) >= SHARE * (sizes + differing)
@@ -329,6 +334,17 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
+def _between(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The components (a, b) that further links join, each pair once, by their ``labels`` (node, label).
+
+    A node without a label stands for itself.
+    """
+    for end in ("a", "b"):
+        links = (links.join(labels.select(F.col("node").alias(end), "label"), end, "left")
+                 .withColumn(end, F.coalesce("label", end)).drop("label"))
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _meetings(pairs: DataFrame) -> DataFrame:
     """Where the sets of the pairs (a, b, n_a, n_b) meet: (place, node, stays, partners).
 
@@ -417,15 +433,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tiled = keep(shared.join(width, "gram"))
     small = tiled.where(F.col("n") <= SMALL_TILE).select("gram", "node")
     large = tiled.where(F.col("n") > SMALL_TILE)
-    first = keep(_narrow_pairs(small, nodes).union(
-        large.where("node != lead").select(F.least("node", "lead").alias("a"),
-                                           F.greatest("node", "lead").alias("b"))).distinct())
-    links = _links(first, nodes, texts)
-    rest = _pairs_apart(large.select("gram", "node"), components(links), nodes)
+    first = keep(_narrow_pairs(small, nodes).union(_lead_pairs(large, nodes)).distinct())
+    labels = components(_links(first, nodes, texts))
+    rest = _pairs_apart(large.select("gram", "node"), labels, nodes)
     more = _links(rest.join(first, ["a", "b"], "left_anti"), nodes, texts)
 
-    joined = nodes.select("node", "first_id").join(components(links.union(more)), "node", "left").withColumn(
-        "label", F.coalesce("label", "node"))
+    merged = components(_between(more, labels)).select(F.col("node").alias("label"), F.col("label").alias("merged"))
+    joined = (nodes.select("node", "first_id").join(labels, "node", "left")
+              .withColumn("label", F.coalesce("label", "node")).join(merged, "label", "left")
+              .withColumn("label", F.coalesce("merged", "label")))
     smallest = joined.groupBy("label").agg(F.min("first_id").alias("component_id"))
     named = joined.join(smallest, "label").select("node", "component_id")
     with_words = documents.where("node is not null").join(named, "node")
@@ -434,6 +450,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return with_words.select(*columns).union(without.select(*columns))
 
 
+def _lead_pairs(large: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set with two leads of its wide n-grams: the one most like it and one that many sets share.
+
+    One link joins a component, so a large group of near copies needs about two pairs a set.
+    Sets that these pairs leave apart are compared in full later.
+    """
+    met = (large.where("node != lead").select(F.col("node").alias("own"), "lead").distinct()
+           .join(nodes.alias("x"), F.col("own") == F.col("x.node")).join(nodes.alias("y"), F.col("lead") == F.col("y.node"))
+           .where(_may_link("x", "y")))
+    unlike = _differing("x", "y") / (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    chosen = met.groupBy("own").agg(F.min(F.struct(unlike.alias("by"), "lead"))["lead"].alias("nearest"),
+                                    F.min(F.struct(F.xxhash64("lead").alias("by"), "lead"))["lead"].alias("common"))
+    return chosen.select("own", F.explode(F.array("nearest", "common")).alias("lead")).select(
+        F.least("own", "lead").alias("a"), F.greatest("own", "lead").alias("b"))
+
+
 def _pairs_apart(large: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of sets that share a wide n-gram but lie in different components.
 

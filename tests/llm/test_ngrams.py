@@ -31,3 +31,15 @@ def test_each_distinct_word_is_hashed_once(monkeypatch):
     text = " ".join(f"word{i}" for i in range(1000)).encode()
     assert [len(s) for s in ngram_join.shingle_sets(pa.array([text] * 50, pa.binary()))] == [996] * 50
     assert len(hashed) == 1000
+
+
+def test_near_copies_meet_two_leads_each(spark, monkeypatch):
+    # made-up texts of 400 words; every copy has one word of its own
+    words = [f"w{i}" for i in range(400)]
+    texts = [(i, " ".join([*words[:5 * i], f"own{i}", *words[5 * i + 1:]])) for i in range(60)]
+    monkeypatch.setattr(ngram_join, "SMALL_TILE", 1)
+    compared, links = [], ngram_join._links
+    monkeypatch.setattr(ngram_join, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    found = ngram_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row.component_id for row in found} == {0}
+    assert sum(compared) <= 2 * len(texts)
