@@ -56,20 +56,21 @@ def fit_exponent(totals: DataFrame, budget: float, entropy: float = TARGET_ENTRO
     low, high, parts = 0.0, 1.0, 32
     for _ in range(4):
         grid = [low + (high - low) * i / parts for i in range(parts + 1)]
-        weight = [F.pow("share", F.lit(a)) for a in grid]
-        row = totals.agg(
-            F.count("*").alias("sources"),
-            F.array(*[F.sum(w) for w in weight]).alias("total"),
-            F.array(*[F.sum(w * F.log(w)) for w in weight]).alias("logs"),
-            F.array(*[F.max(w / F.col("share")) for w in weight]).alias("most")).first()
-        if not row.sources:
+        # exponents are rows, so every step has the same short plan and its code is compiled once
+        tested = totals.select("share", F.posexplode(F.array(*map(F.lit, grid))).alias("at", "exponent")).select(
+            "at", "share", F.pow("share", "exponent").alias("weight"))
+        sums = {row["at"]: row for row in tested.groupBy("at").agg(
+            F.count("*").alias("sources"), F.sum("weight").alias("total"),
+            F.sum(F.col("weight") * F.log("weight")).alias("logs"),
+            F.max(F.col("weight") / F.col("share")).alias("most")).collect()}
+        if not sums:
             return 1.0, 1.0
 
         def fits(i: int) -> tuple[bool, bool]:
-            total = row.total[i]
-            reached = math.log(total) - row.logs[i] / total
-            return (reached >= entropy * math.log(row.sources) - 1e-12,
-                    budget * row.most[i] / total <= repeats + 1e-9)
+            total = sums[i].total
+            reached = math.log(total) - sums[i].logs / total
+            return (reached >= entropy * math.log(sums[i].sources) - 1e-12,
+                    budget * sums[i].most / total <= repeats + 1e-9)
 
         # the largest exponent that is flat enough, unless that repeats a source too often
         flat = max((i for i in range(parts + 1) if fits(i)[0]), default=0)
@@ -77,7 +78,7 @@ def fit_exponent(totals: DataFrame, budget: float, entropy: float = TARGET_ENTRO
         chosen = max(flat, allowed)
         low, high = (grid[chosen], grid[min(parts, chosen + 1)]) if chosen == flat else (
             grid[max(0, chosen - 1)], grid[chosen])
-        best = grid[chosen], row.total[chosen]
+        best = grid[chosen], sums[chosen].total
     return best
 
 

@@ -340,7 +340,15 @@ def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, rounds:
                  for i, context in enumerate(contexts)]
     sites = ["more is available at example.com", "see us at www.example.org", "look at example.net", "online at example.co.uk"]
     examples += [(f"{context[-40:]} {sites[i % len(sites)]} and so on", []) for i, context in enumerate(contexts[::4])]
-    prepared = [([_segments(text, words) for words in _zones(text)], spans) for text, spans in examples]
+    known: dict[tuple[str, ...], tuple[str, ...]] = {}
+
+    def prepare(text: str) -> list[list]:
+        """Candidate segments of each zone; those with equal features share them, which takes far less memory."""
+        return [[[(first, start, end, known.setdefault(tuple(features), tuple(features)))
+                  for first, start, end, features in candidates] for candidates in _segments(text, words)]
+                for words in _zones(text)]
+
+    prepared = [(prepare(text), spans) for text, spans in examples]
     field = SpanField()
     for turn in range(rounds):
         for i in order.permutation(len(prepared)):

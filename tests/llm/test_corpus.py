@@ -239,3 +239,15 @@ def test_toxicity_learns_from_labels():
     toxic = np.arange(500) % 5 == 0
     model = toxicity.fit(rows[:400], toxicity.weak_grades(rows[:400], toxic[:400]))
     assert [bool(model.weights[r].sum() > model.cut) for r in rows[400:]] == toxic[400:].tolist()
+
+
+def test_another_mixture_needs_no_new_code(spark):
+    shares = [("a", 60, 0.6), ("b", 30, 0.3), ("c", 9, 0.09), ("d", 1, 0.01)]
+    totals = spark.createDataFrame(shares, "source string, tokens long, share double")
+    compiled = spark.sparkContext._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    exponent, total = mixing.fit_exponent(totals, 1.0, entropy=0.9, repeats=100.0)
+    before = compiled.getCount()
+    flatter, _ = mixing.fit_exponent(totals, 1.0, entropy=0.97, repeats=100.0)
+    assert compiled.getCount() == before
+    assert 0 < flatter < exponent < 1
+    assert total == pytest.approx(sum(share ** exponent for _, _, share in shares))
